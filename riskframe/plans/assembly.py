@@ -17,7 +17,7 @@ from riskframe.plans.bureau import bureau_block
 from riskframe.plans.credit_card import card_block
 from riskframe.plans.installments import installments_block
 from riskframe.plans.pos_cash import pos_block
-from riskframe.plans.previous import APPROVED, previous_block
+from riskframe.plans.previous import approved, previous_block
 from riskframe.session import scratch_path
 from riskframe.sources.sinks import read_back, replace_table
 from riskframe.sources.tables import read_table
@@ -177,7 +177,7 @@ def cross_ratio_features(spark: SparkSession, base: str) -> DataFrame:
         ("BUREAU_ACTIVE_", F.col("CREDIT_ACTIVE") == "Active", {"AMT_CREDIT_SUM": ["sum"]})])
     from riskframe.plans.previous import application_ratios
     prev = application_ratios(t["previous_application"])
-    appr = aggregate_segments_wide(prev, ID, [("APPROVED_", APPROVED, {
+    appr = aggregate_segments_wide(prev, ID, [("APPROVED_", approved(), {
         "AMT_CREDIT": ["min", "max", "mean"], "AMT_ANNUITY": ["max", "mean"],
         "CREDIT_TO_ANNUITY_RATIO": ["max", "mean"], "DAYS_DECISION": ["mean"]})])
     ins = t["installments_payments"].groupBy(ID).agg(

@@ -22,10 +22,11 @@ TREND_PERIODS = [12, 24, 60, 120]
 SIGNIFICANT_LATE_RATIO = 0.05
 DPD_THRESHOLDS = [7, 15]
 
-# Newest first, with the tie-breaks that make the order total.
-NEWEST_FIRST = [F.col("DAYS_INSTALMENT").desc_nulls_last(), F.col(LOAN).desc_nulls_last(),
-                F.col("NUM_INSTALMENT_NUMBER").desc_nulls_last(), F.col("DAYS_ENTRY_PAYMENT").desc_nulls_last(),
-                F.col("AMT_PAYMENT").desc_nulls_last()]
+def newest_first() -> list:
+    """Newest instalment first, with the tie-breaks that make the order total."""
+    return [F.col("DAYS_INSTALMENT").desc_nulls_last(), F.col(LOAN).desc_nulls_last(),
+            F.col("NUM_INSTALMENT_NUMBER").desc_nulls_last(), F.col("DAYS_ENTRY_PAYMENT").desc_nulls_last(),
+            F.col("AMT_PAYMENT").desc_nulls_last()]
 
 
 def payment_flags(pay: DataFrame) -> DataFrame:
@@ -67,7 +68,7 @@ def with_recent_loans(flags: DataFrame, months: list[int], day_col: str = "DAYS_
 
 def trends(flags: DataFrame, periods=TREND_PERIODS) -> DataFrame:
     """Least-squares slopes of DPD and over-payment over the newest rows."""
-    return trend_slopes(flags, ID, NEWEST_FIRST, ["DPD", "PAID_OVER_AMOUNT"], periods)
+    return trend_slopes(flags, ID, newest_first(), ["DPD", "PAID_OVER_AMOUNT"], periods)
 
 
 def last_loan_stats(flags: DataFrame) -> DataFrame:
@@ -110,6 +111,41 @@ def installments_block(pay: DataFrame) -> DataFrame:
             .join(last_loan_stats(flags), ID, "left"))
 
 
+TREND_SCHEMA = f"{ID} bigint, " + ", ".join(
+    f"{k}_TREND_{v} double" for k in TREND_PERIODS for v in ("DPD", "PAID_OVER_AMOUNT"))
+
+
+def trend_rows(group: "pd.DataFrame") -> "pd.DataFrame":
+    """User function for one applicant's newest rows (``_pos`` 1 = newest):
+    least-squares slopes of DPD and over-payment over the first k rows."""
+    import numpy as np
+    import pandas as pd
+    g = group.sort_values("_pos")
+    row = {ID: int(g[ID].iloc[0])}
+    for k in TREND_PERIODS:
+        win = g.iloc[:k]
+        x = np.arange(len(win), dtype=np.float64)
+        for v in ("DPD", "PAID_OVER_AMOUNT"):
+            y = win[v].to_numpy(dtype=np.float64, na_value=np.nan)
+            if np.isnan(y).any():
+                slope = None
+            elif len(y) == 1:
+                slope = 0.0
+            else:
+                xc = x - x.mean()
+                slope = float((xc * (y - y.mean())).sum() / (xc * xc).sum())
+            row[f"{k}_TREND_{v}"] = slope
+    return pd.DataFrame([row])
+
+
+def trends_with_user_function(flags: DataFrame, periods=TREND_PERIODS) -> DataFrame:
+    """The payment trends computed by a per-applicant Python function; each
+    group holds at most the newest ``max(periods)`` rows."""
+    from riskframe.operators.grouped import apply_per_group
+    return apply_per_group(flags, ID, trend_rows, TREND_SCHEMA, columns=["DPD", "PAID_OVER_AMOUNT"],
+                           order=newest_first(), newest=max(periods))
+
+
 # ---------------------------------------------------------------- jobs
 
 def _flags(spark, base):
@@ -150,5 +186,9 @@ def instalment_summary(spark: SparkSession, base: str) -> DataFrame:
     return flags.groupBy(ID).agg(*spec_aggregates(flags, spec, "INS_"))
 
 
+def per_group_user_function(spark: SparkSession, base: str) -> DataFrame:
+    return trends_with_user_function(_flags(spark, base))
+
+
 def installment_features(spark: SparkSession, base: str) -> DataFrame:
     return installments_block(read_table(spark, base, "installments_payments"))

@@ -28,8 +28,14 @@ LOAN_TYPE_SEGMENTS = {"Consumer": "Consumer loans", "Cash": "Cash loans"}
 # Periods, in months, of the recent-application blocks (a month is 30 days).
 PREVIOUS_PERIODS = [12, 24]
 
-APPROVED = F.col("NAME_CONTRACT_STATUS") == "Approved"
-REFUSED = F.col("NAME_CONTRACT_STATUS") == "Refused"
+
+
+def approved() -> F.Column:
+    return F.col("NAME_CONTRACT_STATUS") == "Approved"
+
+
+def refused() -> F.Column:
+    return F.col("NAME_CONTRACT_STATUS") == "Refused"
 
 
 def clean_previous(prev: DataFrame) -> DataFrame:
@@ -85,7 +91,7 @@ def previous_block(prev: DataFrame, pay: DataFrame, include_late: bool = False)
     raw_days = {c: f"_raw_{c}" for c in DAY_COLUMNS}
     df = application_ratios(prev).withColumns({v: F.col(k) for k, v in raw_days.items()})
     df = df.withColumn("_raw_DAYS_LAST_DUE_DIFF", F.col("DAYS_LAST_DUE_1ST_VERSION") - F.col("DAYS_LAST_DUE"))
-    active = APPROVED & (F.col("DAYS_LAST_DUE") == DAYS_SENTINEL)
+    active = approved() & (F.col("DAYS_LAST_DUE") == DAYS_SENTINEL)
     df = df.withColumn("_active", F.coalesce(active, F.lit(False)))
     model = fit_one_hot(df, CATEGORY_COLUMNS)
     df = model.transform(df, drop_source=False)
@@ -97,8 +103,8 @@ def previous_block(prev: DataFrame, pay: DataFrame, include_late: bool = False)
     blocks = [
         ("PREV_", None, overall),
         ("PREV_ACTIVE_", F.col("_active"), specs.PREVIOUS_ACTIVE_AGG, {"source": raw}),
-        ("APPROVED_", APPROVED, specs.PREVIOUS_APPROVED_AGG, {"source": raw}),
-        ("REFUSED_", REFUSED, specs.PREVIOUS_REFUSED_AGG),
+        ("APPROVED_", approved(), specs.PREVIOUS_APPROVED_AGG, {"source": raw}),
+        ("REFUSED_", refused(), specs.PREVIOUS_REFUSED_AGG),
     ]
     for name, ctype in LOAN_TYPE_SEGMENTS.items():
         blocks.append((f"PREV_{name}_", F.col("NAME_CONTRACT_TYPE") == ctype, specs.PREVIOUS_LOAN_TYPE_AGG))
@@ -144,7 +150,7 @@ def previous_application_ratios(spark: SparkSession, base: str) -> DataFrame:
 def active_loan_repayment(spark: SparkSession, base: str) -> DataFrame:
     prev = read_table(spark, base, "previous_application")
     pay = read_table(spark, base, "installments_payments")
-    active = prev.where(APPROVED & (F.col("DAYS_LAST_DUE") == DAYS_SENTINEL))
+    active = prev.where(approved() & (F.col("DAYS_LAST_DUE") == DAYS_SENTINEL))
     loans = active.join(pay.groupBy(LOAN).agg(
         F.coalesce(F.sum("AMT_INSTALMENT"), F.lit(0.0)).alias("AMT_INSTALMENT"),
         F.coalesce(F.sum("AMT_PAYMENT"), F.lit(0.0)).alias("AMT_PAYMENT")), LOAN, "left")
@@ -190,10 +196,10 @@ def late_previous_loans(spark: SparkSession, base: str) -> DataFrame:
 
 def approved_refused_summary(spark: SparkSession, base: str) -> DataFrame:
     prev = read_table(spark, base, "previous_application")
-    approved = {"SK_ID_PREV": ["nunique"], "AMT_CREDIT": ["max", "mean", "min"], "AMT_ANNUITY": ["mean"]}
-    refused = {"SK_ID_PREV": ["nunique"], "AMT_APPLICATION": ["max", "mean"], "DAYS_DECISION": ["min"]}
-    return aggregate_segments_wide(prev, ID, [("APPROVED_", APPROVED, approved),
-                                              ("REFUSED_", REFUSED, refused)], unique=[LOAN])
+    approved_spec = {"SK_ID_PREV": ["nunique"], "AMT_CREDIT": ["max", "mean", "min"], "AMT_ANNUITY": ["mean"]}
+    refused_spec = {"SK_ID_PREV": ["nunique"], "AMT_APPLICATION": ["max", "mean"], "DAYS_DECISION": ["min"]}
+    return aggregate_segments_wide(prev, ID, [("APPROVED_", approved(), approved_spec),
+                                              ("REFUSED_", refused(), refused_spec)], unique=[LOAN])
 
 
 def recent_previous_applications(spark: SparkSession, base: str) -> DataFrame:

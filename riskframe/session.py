@@ -60,3 +60,23 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if path.startswith("/") or path.startswith("file:"):
         os.makedirs(path.removeprefix("file:"), exist_ok=True)
     return path
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers (once per session):
+    zip it into the shared checkpoint folder and add it to the workers'
+    path, as ``--py-files`` would."""
+    sc = spark.sparkContext
+    if sc.getLocalProperty("riskframe.shipped") == "1" or getattr(sc, "_riskframe_shipped", False):
+        return
+    import shutil
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    local = target.removeprefix("file:")
+    if os.path.isdir(local):
+        archive = shutil.make_archive(os.path.join(local, "riskframe"), "zip", os.path.dirname(pkg), "riskframe")
+    else:
+        tmp = tempfile.mkdtemp(prefix="riskframe-zip-")
+        archive = shutil.make_archive(os.path.join(tmp, "riskframe"), "zip", os.path.dirname(pkg), "riskframe")
+    sc.addPyFile(archive)
+    sc._riskframe_shipped = True
