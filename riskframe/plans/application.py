@@ -216,3 +216,107 @@ def segment_default_rates(spark: SparkSession, base: str) -> DataFrame:
 
 def application_features(spark: SparkSession, base: str) -> DataFrame:
     return application_block(read_table(spark, base, "application_train"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+_CLEAN_APPLICATIONS = """
+SELECT * REPLACE (
+    CASE WHEN DAYS_EMPLOYED = 365243 THEN NULL ELSE DAYS_EMPLOYED END AS DAYS_EMPLOYED,
+    CASE WHEN DAYS_LAST_PHONE_CHANGE = 0 THEN NULL ELSE DAYS_LAST_PHONE_CHANGE END AS DAYS_LAST_PHONE_CHANGE)
+FROM application_train
+WHERE CODE_GENDER IS DISTINCT FROM 'XNA' AND AMT_INCOME_TOTAL < 20000000
+"""
+
+_AGE_BAND = """CAST(CASE WHEN -DAYS_BIRTH / 365.0 < 27 THEN 1 WHEN -DAYS_BIRTH / 365.0 < 40 THEN 2
+    WHEN -DAYS_BIRTH / 365.0 < 50 THEN 3 WHEN -DAYS_BIRTH / 365.0 < 65 THEN 4
+    WHEN -DAYS_BIRTH / 365.0 < 99 THEN 5 ELSE 0 END AS INTEGER)"""
+
+
+def _sql_ratio(num: str, den: str) -> str:
+    return f"CASE WHEN {den} = 0 THEN NULL ELSE {num} / {den} END"
+
+
+CLEANED_APPLICATIONS_SQL = f"""
+SELECT SK_ID_CURR, TARGET, CODE_GENDER, AMT_INCOME_TOTAL, DAYS_EMPLOYED, DAYS_LAST_PHONE_CHANGE
+FROM ({_CLEAN_APPLICATIONS})
+"""
+
+DOCUMENT_FLAG_STATS_SQL = f"""
+WITH f AS (
+    SELECT SK_ID_CURR, list_filter([{", ".join(DOCUMENT_FLAGS)}], lambda x: x IS NOT NULL) AS l
+    FROM application_train)
+SELECT SK_ID_CURR,
+       CAST(coalesce(list_sum(l), 0) AS BIGINT) AS DOCUMENT_COUNT,
+       CASE WHEN len(l) < 4 THEN NULL
+            WHEN list_aggregate(l, 'var_pop') = 0 THEN 0.0
+            ELSE list_aggregate(l, 'kurtosis') END AS NEW_DOC_KURT
+FROM f
+"""
+
+AGE_RANGE_SQL = f"SELECT SK_ID_CURR, {_AGE_BAND} AS AGE_RANGE FROM application_train"
+
+EXT_SOURCE_STATS_SQL = """
+WITH s AS (
+    SELECT SK_ID_CURR, EXT_SOURCE_1 AS s1, EXT_SOURCE_2 AS s2, EXT_SOURCE_3 AS s3,
+           list_filter([EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3], lambda x: x IS NOT NULL) AS l
+    FROM application_train)
+SELECT SK_ID_CURR, s1 * s2 * s3 AS EXT_SOURCES_PROD, 2 * s1 + s2 + 3 * s3 AS EXT_SOURCES_WEIGHTED,
+       list_min(l) AS EXT_SOURCES_MIN, list_max(l) AS EXT_SOURCES_MAX, list_avg(l) AS EXT_SOURCES_MEAN,
+       list_median(l) AS EXT_SOURCES_NANMEDIAN, list_var_pop(l) AS EXT_SOURCES_VAR
+FROM s
+"""
+
+APPLICATION_RATIOS_SQL = f"""
+SELECT SK_ID_CURR, {", ".join(f"{_sql_ratio(n, d)} AS {name}" for name, n, d in APPLICATION_RATIOS)}
+FROM ({_CLEAN_APPLICATIONS})
+"""
+
+_PEER_INPUTS = f"""
+SELECT *, {_AGE_BAND} AS AGE_RANGE,
+       list_avg(list_filter([EXT_SOURCE_1, EXT_SOURCE_2, EXT_SOURCE_3], lambda x: x IS NOT NULL)) AS EXT_SOURCES_MEAN,
+       {_sql_ratio("AMT_CREDIT", "AMT_ANNUITY")} AS CREDIT_TO_ANNUITY_RATIO
+FROM ({_CLEAN_APPLICATIONS})
+"""
+
+PEER_GROUP_STATS_SQL = f"""
+WITH a AS ({_PEER_INPUTS}),
+g AS (
+    SELECT ORGANIZATION_TYPE, NAME_EDUCATION_TYPE, OCCUPATION_TYPE, AGE_RANGE, CODE_GENDER,
+           median(EXT_SOURCES_MEAN) AS GROUP_EXT_SOURCES_MEDIAN, stddev_samp(EXT_SOURCES_MEAN) AS GROUP_EXT_SOURCES_STD,
+           avg(AMT_INCOME_TOTAL) AS GROUP_INCOME_MEAN, stddev_samp(AMT_INCOME_TOTAL) AS GROUP_INCOME_STD,
+           avg(CREDIT_TO_ANNUITY_RATIO) AS GROUP_CREDIT_TO_ANNUITY_MEAN,
+           stddev_samp(CREDIT_TO_ANNUITY_RATIO) AS GROUP_CREDIT_TO_ANNUITY_STD,
+           avg(AMT_CREDIT) AS GROUP_CREDIT_MEAN, avg(AMT_ANNUITY) AS GROUP_ANNUITY_MEAN,
+           stddev_samp(AMT_ANNUITY) AS GROUP_ANNUITY_STD
+    FROM a
+    WHERE ORGANIZATION_TYPE IS NOT NULL AND NAME_EDUCATION_TYPE IS NOT NULL AND OCCUPATION_TYPE IS NOT NULL
+      AND CODE_GENDER IS NOT NULL
+    GROUP BY ALL)
+SELECT a.SK_ID_CURR, g.* EXCLUDE (ORGANIZATION_TYPE, NAME_EDUCATION_TYPE, OCCUPATION_TYPE, AGE_RANGE, CODE_GENDER)
+FROM a LEFT JOIN g USING (ORGANIZATION_TYPE, NAME_EDUCATION_TYPE, OCCUPATION_TYPE, AGE_RANGE, CODE_GENDER)
+"""
+
+# Text columns of the application table, as the label codes cover them.
+APPLICATION_TEXT_COLUMNS = ["NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY",
+                            "NAME_TYPE_SUITE", "NAME_INCOME_TYPE", "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS",
+                            "OCCUPATION_TYPE", "WEEKDAY_APPR_PROCESS_START", "ORGANIZATION_TYPE"]
+
+LABEL_ENCODING_SQL = f"""
+WITH c AS (SELECT SK_ID_CURR, {", ".join(APPLICATION_TEXT_COLUMNS)} FROM ({_CLEAN_APPLICATIONS})),
+long AS (
+    FROM c UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(APPLICATION_TEXT_COLUMNS)}))),
+v AS (SELECT column_name, value, min(SK_ID_CURR) AS first_id, count(*) AS rows FROM long GROUP BY ALL)
+SELECT column_name, value,
+       CAST(CASE WHEN value IS NULL THEN -1
+            ELSE row_number() OVER (PARTITION BY column_name, value IS NULL ORDER BY first_id) - 1 END AS INTEGER) AS code,
+       rows
+FROM v
+"""
+
+SEGMENT_DEFAULT_RATES_SQL = f"""
+SELECT {_AGE_BAND} AS AGE_RANGE, CODE_GENDER, count(*) AS n, count(*) FILTER (WHERE TARGET = 1) AS defaults,
+       count(*) FILTER (WHERE TARGET = 1) / count(*) AS default_rate, avg(AMT_INCOME_TOTAL) AS mean_income
+FROM ({_CLEAN_APPLICATIONS})
+GROUP BY 1, 2
+"""

@@ -198,3 +198,121 @@ def bureau_last_overdue(spark: SparkSession, base: str) -> DataFrame:
 def bureau_features(spark: SparkSession, base: str) -> DataFrame:
     bureau, bb = _tables(spark, base)
     return bureau_block(bureau, bb)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+def _ieee(num: str, den: str) -> str:
+    return f"CASE WHEN {den} = 0 AND {num} = 0 THEN NULL ELSE {num} / {den} END"
+
+
+def _finite(expr: str) -> str:
+    return f"CASE WHEN isinf({expr}) OR isnan({expr}) THEN NULL ELSE {expr} END"
+
+
+_CREDIT_RATIOS = f"""
+SELECT *, DAYS_CREDIT_ENDDATE - DAYS_CREDIT AS CREDIT_DURATION,
+       DAYS_CREDIT_ENDDATE - DAYS_ENDDATE_FACT AS ENDDATE_DIF,
+       {_ieee("AMT_CREDIT_SUM", "AMT_CREDIT_SUM_DEBT")} AS DEBT_PERCENTAGE,
+       AMT_CREDIT_SUM - AMT_CREDIT_SUM_DEBT AS DEBT_CREDIT_DIFF,
+       {_ieee("AMT_CREDIT_SUM", "AMT_ANNUITY")} AS CREDIT_TO_ANNUITY_RATIO
+FROM bureau
+"""
+
+BUREAU_CREDIT_RATIOS_SQL = f"""
+SELECT SK_ID_BUREAU, SK_ID_CURR, CREDIT_DURATION, ENDDATE_DIF, DEBT_PERCENTAGE, DEBT_CREDIT_DIFF,
+       CREDIT_TO_ANNUITY_RATIO
+FROM ({_CREDIT_RATIOS})
+"""
+
+BUREAU_BALANCE_FEATURES_SQL = f"""
+SELECT SK_ID_BUREAU,
+       {", ".join(f"count(*) FILTER (WHERE STATUS = '{s}') / count(*) AS STATUS_{s}" for s in STATUS_CODES)},
+       min(MONTHS_BALANCE) AS MONTHS_BALANCE_MIN, max(MONTHS_BALANCE) AS MONTHS_BALANCE_MAX,
+       avg(MONTHS_BALANCE) AS MONTHS_BALANCE_MEAN, count(*) AS MONTHS_BALANCE_SIZE
+FROM bureau_balance GROUP BY SK_ID_BUREAU
+"""
+
+_STATUS_CREDITS = f"""
+SELECT c.*, bb.* EXCLUDE (SK_ID_BUREAU),
+       bb.STATUS_1 + bb.STATUS_2 + bb.STATUS_3 + bb.STATUS_4 + bb.STATUS_5 AS STATUS_12345
+FROM ({_CREDIT_RATIOS}) c LEFT JOIN ({BUREAU_BALANCE_FEATURES_SQL}) bb USING (SK_ID_BUREAU)
+"""
+
+BUREAU_STATUS_SHARES_SQL = f"""
+SELECT SK_ID_BUREAU, SK_ID_CURR, STATUS_0, STATUS_12345, STATUS_C, STATUS_X, MONTHS_BALANCE_SIZE,
+       MONTHS_BALANCE_MEAN
+FROM ({_STATUS_CREDITS})
+"""
+
+BUREAU_COHORT_MEANS_SQL = f"""
+SELECT MONTHS_BALANCE_SIZE, count(*) AS credits,
+       {", ".join(f"{_finite(f'avg({m})')} AS LL_{m}" for m in COHORT_MEASURES)}
+FROM ({_STATUS_CREDITS})
+WHERE MONTHS_BALANCE_SIZE IS NOT NULL
+GROUP BY MONTHS_BALANCE_SIZE
+"""
+
+BUREAU_HISTORY_SUMMARY_SQL = """
+WITH b AS (
+    SELECT SK_ID_CURR, count(*) AS BUREAU_CREDITS,
+           coalesce(sum(AMT_CREDIT_SUM), 0) AS BUREAU_AMT_CREDIT_SUM_SUM,
+           coalesce(sum(AMT_CREDIT_SUM_DEBT), 0) AS BUREAU_AMT_CREDIT_SUM_DEBT_SUM,
+           CASE WHEN count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') > 0
+                THEN count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') END AS BUREAU_ACTIVE_CREDITS,
+           CASE WHEN count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') > 0
+                THEN coalesce(sum(AMT_CREDIT_SUM) FILTER (WHERE CREDIT_ACTIVE = 'Active'), 0) END
+                AS BUREAU_ACTIVE_AMT_CREDIT_SUM_SUM,
+           CASE WHEN count(*) FILTER (WHERE DAYS_CREDIT >= -360) > 0
+                THEN count(*) FILTER (WHERE DAYS_CREDIT >= -360) END AS BUREAU_LAST12M_CREDITS,
+           CASE WHEN count(*) FILTER (WHERE DAYS_CREDIT >= -360) > 0
+                THEN coalesce(sum(AMT_CREDIT_SUM) FILTER (WHERE DAYS_CREDIT >= -360), 0) END
+                AS BUREAU_LAST12M_AMT_CREDIT_SUM_SUM
+    FROM bureau GROUP BY SK_ID_CURR)
+SELECT a.SK_ID_CURR, b.* EXCLUDE (SK_ID_CURR),
+       CASE WHEN BUREAU_AMT_CREDIT_SUM_SUM = 0 THEN NULL
+            ELSE BUREAU_AMT_CREDIT_SUM_DEBT_SUM / BUREAU_AMT_CREDIT_SUM_SUM END AS BUREAU_DEBT_OVER_CREDIT
+FROM application_train a LEFT JOIN b USING (SK_ID_CURR)
+"""
+
+BUREAU_LOAN_TYPE_AGGREGATES_SQL = f"""
+WITH c AS (
+    SELECT *, CASE CREDIT_TYPE {" ".join(f"WHEN '{t}' THEN '{n}'" for n, t in CREDIT_TYPE_SEGMENTS.items())}
+              END AS segment
+    FROM ({_CREDIT_RATIOS}))
+SELECT SK_ID_CURR, segment,
+       max(DAYS_CREDIT) AS DAYS_CREDIT_MAX, avg(DAYS_CREDIT) AS DAYS_CREDIT_MEAN,
+       max(AMT_CREDIT_MAX_OVERDUE) AS AMT_CREDIT_MAX_OVERDUE_MAX, avg(AMT_CREDIT_MAX_OVERDUE) AS AMT_CREDIT_MAX_OVERDUE_MEAN,
+       max(AMT_CREDIT_SUM) AS AMT_CREDIT_SUM_MAX, avg(AMT_CREDIT_SUM) AS AMT_CREDIT_SUM_MEAN,
+       max(AMT_CREDIT_SUM_DEBT) AS AMT_CREDIT_SUM_DEBT_MAX, avg(AMT_CREDIT_SUM_DEBT) AS AMT_CREDIT_SUM_DEBT_MEAN,
+       {_finite("avg(DEBT_PERCENTAGE)")} AS DEBT_PERCENTAGE_MEAN, avg(DEBT_CREDIT_DIFF) AS DEBT_CREDIT_DIFF_MEAN,
+       max(DAYS_CREDIT_ENDDATE) AS DAYS_CREDIT_ENDDATE_MAX
+FROM c WHERE segment IS NOT NULL GROUP BY SK_ID_CURR, segment
+"""
+
+BUREAU_ACTIVE_CLOSED_AGGREGATES_SQL = f"""
+WITH c AS (SELECT *, CREDIT_ACTIVE = 'Active' AS a, CREDIT_ACTIVE = 'Closed' AS z FROM ({_CREDIT_RATIOS}))
+SELECT SK_ID_CURR,
+       max(DAYS_CREDIT) FILTER (WHERE a) AS ACTIVE_DAYS_CREDIT_MAX,
+       avg(DAYS_CREDIT) FILTER (WHERE a) AS ACTIVE_DAYS_CREDIT_MEAN,
+       max(AMT_CREDIT_SUM) FILTER (WHERE a) AS ACTIVE_AMT_CREDIT_SUM_MAX,
+       CASE WHEN count(*) FILTER (WHERE a) > 0 THEN coalesce(sum(AMT_CREDIT_SUM) FILTER (WHERE a), 0) END
+           AS ACTIVE_AMT_CREDIT_SUM_SUM,
+       CASE WHEN count(*) FILTER (WHERE a) > 0 THEN coalesce(sum(AMT_CREDIT_SUM_DEBT) FILTER (WHERE a), 0) END
+           AS ACTIVE_AMT_CREDIT_SUM_DEBT_SUM,
+       min(DAYS_CREDIT_UPDATE) FILTER (WHERE a) AS ACTIVE_DAYS_CREDIT_UPDATE_MIN,
+       max(DAYS_CREDIT) FILTER (WHERE z) AS CLOSED_DAYS_CREDIT_MAX,
+       var_samp(DAYS_CREDIT) FILTER (WHERE z) AS CLOSED_DAYS_CREDIT_VAR,
+       max(AMT_CREDIT_SUM) FILTER (WHERE z) AS CLOSED_AMT_CREDIT_SUM_MAX,
+       CASE WHEN count(*) FILTER (WHERE z) > 0 THEN coalesce(sum(AMT_CREDIT_SUM) FILTER (WHERE z), 0) END
+           AS CLOSED_AMT_CREDIT_SUM_SUM,
+       avg(ENDDATE_DIF) FILTER (WHERE z) AS CLOSED_ENDDATE_DIF_MEAN
+FROM c GROUP BY SK_ID_CURR
+"""
+
+BUREAU_LAST_OVERDUE_SQL = """
+SELECT SK_ID_CURR,
+       first(AMT_CREDIT_MAX_OVERDUE ORDER BY DAYS_CREDIT DESC, SK_ID_BUREAU DESC)
+           FILTER (WHERE AMT_CREDIT_MAX_OVERDUE IS NOT NULL AND DAYS_CREDIT IS NOT NULL) AS AMT_CREDIT_MAX_OVERDUE
+FROM bureau GROUP BY SK_ID_CURR
+"""
