@@ -203,7 +203,7 @@ def bureau_features(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
 
 def _ieee(num: str, den: str) -> str:
-    return f"CASE WHEN {den} = 0 AND {num} = 0 THEN NULL ELSE {num} / {den} END"
+    return f"CASE WHEN ({den}) = 0 AND ({num}) = 0 THEN NULL ELSE ({num}) / ({den}) END"
 
 
 def _finite(expr: str) -> str:

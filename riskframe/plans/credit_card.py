@@ -85,3 +85,58 @@ def card_summary(spark: SparkSession, base: str) -> DataFrame:
 
 def credit_card_features(spark: SparkSession, base: str) -> DataFrame:
     return card_block(read_table(spark, base, "credit_card_balance"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+def _ieee(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 AND ({num}) = 0 THEN NULL ELSE ({num}) / ({den}) END"
+
+
+def _finite(expr: str) -> str:
+    return f"CASE WHEN isinf({expr}) OR isnan({expr}) THEN NULL ELSE {expr} END"
+
+
+_USAGE = f"""
+SELECT *, {_ieee("AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL")} AS LIMIT_USE,
+       {_ieee("AMT_PAYMENT_CURRENT", "AMT_INST_MIN_REGULARITY")} AS PAYMENT_DIV_MIN,
+       CASE WHEN SK_DPD > 0 THEN 1 ELSE 0 END AS LATE_PAYMENT,
+       {_ieee("AMT_DRAWINGS_ATM_CURRENT", "AMT_CREDIT_LIMIT_ACTUAL")} AS DRAWING_LIMIT_RATIO
+FROM credit_card_balance
+"""
+
+CARD_USAGE_RATIOS_SQL = f"""
+SELECT SK_ID_PREV, MONTHS_BALANCE, SK_ID_CURR, LIMIT_USE, PAYMENT_DIV_MIN, LATE_PAYMENT, DRAWING_LIMIT_RATIO
+FROM ({_USAGE})
+"""
+
+CARD_LATEST_MONTH_SQL = """
+WITH last AS (
+    SELECT SK_ID_PREV, first(AMT_BALANCE ORDER BY MONTHS_BALANCE DESC, AMT_BALANCE DESC) AS AMT_BALANCE,
+           first(SK_ID_CURR ORDER BY MONTHS_BALANCE DESC, AMT_BALANCE DESC) AS SK_ID_CURR
+    FROM credit_card_balance GROUP BY SK_ID_PREV)
+SELECT SK_ID_CURR, avg(AMT_BALANCE) AS CC_LAST_AMT_BALANCE_MEAN, max(AMT_BALANCE) AS CC_LAST_AMT_BALANCE_MAX
+FROM last GROUP BY SK_ID_CURR
+"""
+
+CARD_RECENT_ACTIVITY_SQL = f"""
+WITH u AS ({_USAGE}),
+latest AS (SELECT SK_ID_PREV, max(MONTHS_BALANCE) AS latest FROM u GROUP BY SK_ID_PREV)
+""" + " UNION ALL ".join(f"""
+SELECT SK_ID_CURR, CAST({m} AS INTEGER) AS months, avg(CNT_DRAWINGS_ATM_CURRENT) AS CNT_DRAWINGS_ATM_CURRENT_MEAN,
+       max(SK_DPD) AS SK_DPD_MAX, CAST(coalesce(sum(SK_DPD), 0) AS BIGINT) AS SK_DPD_SUM,
+       max(AMT_BALANCE) AS AMT_BALANCE_MAX, avg(AMT_BALANCE) AS AMT_BALANCE_MEAN,
+       {_finite("max(LIMIT_USE)")} AS LIMIT_USE_MAX, {_finite("avg(LIMIT_USE)")} AS LIMIT_USE_MEAN
+FROM u JOIN latest USING (SK_ID_PREV) WHERE latest >= -{m} GROUP BY SK_ID_CURR
+""" for m in CARD_PERIODS)
+
+CARD_SUMMARY_SQL = f"""
+SELECT SK_ID_CURR, min(MONTHS_BALANCE) AS CC_MONTHS_BALANCE_MIN, max(AMT_BALANCE) AS CC_AMT_BALANCE_MAX,
+       max(AMT_CREDIT_LIMIT_ACTUAL) AS CC_AMT_CREDIT_LIMIT_ACTUAL_MAX,
+       coalesce(sum(AMT_DRAWINGS_CURRENT), 0) AS CC_AMT_DRAWINGS_CURRENT_SUM,
+       var_samp(AMT_PAYMENT_TOTAL_CURRENT) AS CC_AMT_PAYMENT_TOTAL_CURRENT_VAR,
+       max(SK_DPD) AS CC_SK_DPD_MAX, avg(SK_DPD) AS CC_SK_DPD_MEAN,
+       CAST(coalesce(sum(LATE_PAYMENT), 0) AS BIGINT) AS CC_LATE_PAYMENT_SUM,
+       {_finite("avg(LIMIT_USE)")} AS CC_LIMIT_USE_MEAN, {_finite("min(PAYMENT_DIV_MIN)")} AS CC_PAYMENT_DIV_MIN_MIN
+FROM ({_USAGE}) GROUP BY SK_ID_CURR
+"""

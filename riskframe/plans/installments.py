@@ -192,3 +192,120 @@ def per_group_user_function(spark: SparkSession, base: str) -> DataFrame:
 
 def installment_features(spark: SparkSession, base: str) -> DataFrame:
     return installments_block(read_table(spark, base, "installments_payments"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+def _ieee(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 AND ({num}) = 0 THEN NULL ELSE ({num}) / ({den}) END"
+
+
+def _clip(expr: str) -> str:
+    return f"CASE WHEN ({expr}) <= 0 THEN 0.0 ELSE ({expr}) END"
+
+
+_PAYMENT_FLAGS = f"""
+WITH g AS (
+    SELECT *, coalesce(sum(AMT_PAYMENT) OVER (PARTITION BY SK_ID_PREV, NUM_INSTALMENT_NUMBER), 0)
+              AS AMT_PAYMENT_GROUPED
+    FROM installments_payments),
+d AS (
+    SELECT *, AMT_INSTALMENT - AMT_PAYMENT_GROUPED AS PAYMENT_DIFFERENCE,
+           {_ieee("AMT_INSTALMENT", "AMT_PAYMENT_GROUPED")} AS PAYMENT_RATIO,
+           AMT_PAYMENT - AMT_INSTALMENT AS PAID_OVER_AMOUNT,
+           {_clip("DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT")} AS DPD,
+           {_clip("DAYS_INSTALMENT - DAYS_ENTRY_PAYMENT")} AS DBD
+    FROM g),
+e AS (
+    SELECT *, CASE WHEN PAID_OVER_AMOUNT > 0 THEN 1 ELSE 0 END AS PAID_OVER,
+           CASE WHEN DBD > 0 THEN 1 ELSE 0 END AS LATE_PAYMENT
+    FROM d),
+f AS (
+    SELECT *, CASE WHEN LATE_PAYMENT = 1 THEN {_ieee("AMT_PAYMENT", "AMT_INSTALMENT")} ELSE 0.0 END
+              AS LATE_PAYMENT_RATIO
+    FROM e)
+SELECT *, CASE WHEN LATE_PAYMENT_RATIO > 0.05 THEN 1 ELSE 0 END AS SIGNIFICANT_LATE_PAYMENT,
+       CASE WHEN DPD >= 7 THEN 1 ELSE 0 END AS DPD_7, CASE WHEN DPD >= 15 THEN 1 ELSE 0 END AS DPD_15
+FROM f
+"""
+
+INSTALMENT_PAYMENT_FLAGS_SQL = f"""
+SELECT SK_ID_PREV, SK_ID_CURR, NUM_INSTALMENT_NUMBER, DAYS_INSTALMENT, DAYS_ENTRY_PAYMENT, AMT_INSTALMENT,
+       AMT_PAYMENT, AMT_PAYMENT_GROUPED, PAYMENT_DIFFERENCE, PAYMENT_RATIO, PAID_OVER_AMOUNT, PAID_OVER, DPD, DBD,
+       LATE_PAYMENT, LATE_PAYMENT_RATIO, SIGNIFICANT_LATE_PAYMENT, DPD_7, DPD_15
+FROM ({_PAYMENT_FLAGS})
+"""
+
+
+def _trend_sql(k: int, v: str) -> str:
+    return (f"CASE WHEN count(*) FILTER (WHERE x < {k} AND {v} IS NULL) > 0 THEN NULL "
+            f"WHEN count(*) FILTER (WHERE x < {k}) = 1 THEN 0.0 "
+            f"ELSE regr_slope({v}, x) FILTER (WHERE x < {k}) END AS \"{k}_TREND_{v}\"")
+
+
+INSTALMENT_TRENDS_SQL = f"""
+WITH r AS (
+    SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY DAYS_INSTALMENT DESC NULLS LAST,
+              SK_ID_PREV DESC NULLS LAST, NUM_INSTALMENT_NUMBER DESC NULLS LAST,
+              DAYS_ENTRY_PAYMENT DESC NULLS LAST, AMT_PAYMENT DESC NULLS LAST) - 1.0 AS x
+    FROM ({_PAYMENT_FLAGS}))
+SELECT SK_ID_CURR, {", ".join(_trend_sql(k, v) for k in TREND_PERIODS for v in ("DPD", "PAID_OVER_AMOUNT"))}
+FROM r GROUP BY SK_ID_CURR
+"""
+
+LAST_LOAN_INSTALMENT_STATS_SQL = f"""
+WITH f AS ({_PAYMENT_FLAGS}),
+last AS (SELECT SK_ID_CURR, first(SK_ID_PREV ORDER BY DAYS_INSTALMENT DESC, SK_ID_PREV DESC) AS SK_ID_PREV
+         FROM f GROUP BY SK_ID_CURR)
+SELECT SK_ID_CURR,
+       coalesce(sum(DPD), 0) AS LAST_LOAN_DPD_sum, avg(DPD) AS LAST_LOAN_DPD_mean, max(DPD) AS LAST_LOAN_DPD_max,
+       stddev_samp(DPD) AS LAST_LOAN_DPD_std,
+       count(LATE_PAYMENT) AS LAST_LOAN_LATE_PAYMENT_count, avg(LATE_PAYMENT) AS LAST_LOAN_LATE_PAYMENT_mean,
+       coalesce(sum(PAID_OVER_AMOUNT), 0) AS LAST_LOAN_PAID_OVER_AMOUNT_sum,
+       avg(PAID_OVER_AMOUNT) AS LAST_LOAN_PAID_OVER_AMOUNT_mean, max(PAID_OVER_AMOUNT) AS LAST_LOAN_PAID_OVER_AMOUNT_max,
+       min(PAID_OVER_AMOUNT) AS LAST_LOAN_PAID_OVER_AMOUNT_min, stddev_samp(PAID_OVER_AMOUNT) AS LAST_LOAN_PAID_OVER_AMOUNT_std,
+       count(PAID_OVER) AS LAST_LOAN_PAID_OVER_count, avg(PAID_OVER) AS LAST_LOAN_PAID_OVER_mean
+FROM f SEMI JOIN last USING (SK_ID_CURR, SK_ID_PREV)
+GROUP BY SK_ID_CURR
+"""
+
+INSTALMENT_GROUP_STATISTICS_SQL = f"""
+WITH f AS ({_PAYMENT_FLAGS}),
+m AS (SELECT SK_ID_CURR, avg(DPD) AS mu FROM f GROUP BY SK_ID_CURR),
+c AS (
+    SELECT f.SK_ID_CURR, DPD, avg(power(DPD - mu, 2)) OVER w AS m2, avg(power(DPD - mu, 3)) OVER w AS m3,
+           avg(power(DPD - mu, 4)) OVER w AS m4
+    FROM f JOIN m USING (SK_ID_CURR) WINDOW w AS (PARTITION BY f.SK_ID_CURR))
+SELECT SK_ID_CURR, coalesce(sum(DPD), 0) AS DPD_sum, avg(DPD) AS DPD_mean, max(DPD) AS DPD_max,
+       min(DPD) AS DPD_min, stddev_samp(DPD) AS DPD_std, count(DPD) AS DPD_count, median(DPD) AS DPD_median,
+       CASE WHEN count(*) FILTER (WHERE DPD IS NULL) > 0 OR any_value(m2) = 0 THEN NULL
+            ELSE any_value(m3) / power(any_value(m2), 1.5) END AS DPD_skew,
+       CASE WHEN count(*) FILTER (WHERE DPD IS NULL) > 0 OR any_value(m2) = 0 THEN NULL
+            ELSE any_value(m4) / power(any_value(m2), 2) - 3 END AS DPD_kurt,
+       CASE WHEN count(*) FILTER (WHERE DPD IS NULL) > 0 THEN NULL
+            ELSE quantile_cont(DPD, 0.75) - quantile_cont(DPD, 0.25) END AS DPD_iqr
+FROM c GROUP BY SK_ID_CURR
+"""
+
+_RECENT = f"""
+WITH f AS ({_PAYMENT_FLAGS}),
+latest AS (SELECT SK_ID_PREV, max(DAYS_INSTALMENT) AS latest FROM f GROUP BY SK_ID_PREV)
+"""
+
+RECENT_LOAN_INSTALMENTS_SQL = _RECENT + " UNION ALL ".join(f"""
+SELECT SK_ID_CURR, CAST({m} AS INTEGER) AS months, count(*) AS rows,
+       coalesce(sum(AMT_INSTALMENT), 0) AS AMT_INSTALMENT_SUM, coalesce(sum(AMT_PAYMENT), 0) AS AMT_PAYMENT_SUM,
+       min(AMT_PAYMENT) AS AMT_PAYMENT_MIN, max(DPD) AS DPD_MAX, avg(DPD) AS DPD_MEAN, var_samp(DPD) AS DPD_VAR,
+       avg(DBD) AS DBD_MEAN, avg(LATE_PAYMENT) AS LATE_PAYMENT_MEAN, avg(DPD_15) AS DPD_15_MEAN
+FROM f JOIN latest USING (SK_ID_PREV) WHERE latest >= -30 * {m} GROUP BY SK_ID_CURR
+""" for m in RECENT_PERIODS)
+
+INSTALMENT_SUMMARY_SQL = f"""
+SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV) AS INS_SK_ID_PREV_NUNIQUE, count(*) AS INS_SK_ID_PREV_SIZE,
+       max(DAYS_ENTRY_PAYMENT) AS INS_DAYS_ENTRY_PAYMENT_MAX, coalesce(sum(AMT_INSTALMENT), 0) AS INS_AMT_INSTALMENT_SUM,
+       min(AMT_PAYMENT) AS INS_AMT_PAYMENT_MIN, max(AMT_PAYMENT) AS INS_AMT_PAYMENT_MAX,
+       avg(AMT_PAYMENT) AS INS_AMT_PAYMENT_MEAN, max(DPD) AS INS_DPD_MAX, avg(DBD) AS INS_DBD_MEAN,
+       avg(PAID_OVER) AS INS_PAID_OVER_MEAN, CAST(coalesce(sum(LATE_PAYMENT), 0) AS BIGINT) AS INS_LATE_PAYMENT_SUM,
+       avg(SIGNIFICANT_LATE_PAYMENT) AS INS_SIGNIFICANT_LATE_PAYMENT_MEAN
+FROM ({_PAYMENT_FLAGS}) GROUP BY SK_ID_CURR
+"""

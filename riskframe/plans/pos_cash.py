@@ -105,3 +105,52 @@ def pos_status_shares(spark: SparkSession, base: str) -> DataFrame:
 
 def pos_cash_features(spark: SparkSession, base: str) -> DataFrame:
     return pos_block(read_table(spark, base, "pos_cash_balance"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+POS_LOAN_ROLLUP_SQL = """
+WITH loan AS (
+    SELECT SK_ID_PREV,
+           first(SK_ID_CURR ORDER BY MONTHS_BALANCE, CNT_INSTALMENT DESC NULLS FIRST) AS SK_ID_CURR,
+           avg(CASE WHEN NAME_CONTRACT_STATUS = 'Completed' THEN 1.0 ELSE 0.0 END) AS completed,
+           first(CNT_INSTALMENT ORDER BY MONTHS_BALANCE, CNT_INSTALMENT DESC)
+               FILTER (WHERE CNT_INSTALMENT IS NOT NULL) AS first_cnt,
+           first(CNT_INSTALMENT ORDER BY MONTHS_BALANCE DESC, CNT_INSTALMENT DESC)
+               FILTER (WHERE CNT_INSTALMENT IS NOT NULL) AS last_cnt,
+           first(CNT_INSTALMENT_FUTURE ORDER BY MONTHS_BALANCE DESC, CNT_INSTALMENT DESC NULLS LAST)
+               FILTER (WHERE CNT_INSTALMENT_FUTURE IS NOT NULL) AS remaining
+    FROM pos_cash_balance GROUP BY SK_ID_PREV)
+SELECT SK_ID_CURR,
+       coalesce(sum(completed), 0) AS POS_LOAN_COMPLETED_MEAN,
+       CAST(coalesce(sum(CASE WHEN first_cnt > last_cnt AND completed > 0 THEN 1 ELSE 0 END), 0) AS BIGINT)
+           AS POS_COMPLETED_BEFORE_MEAN,
+       coalesce(sum(remaining), 0) AS POS_REMAINING_INSTALMENTS,
+       coalesce(sum(CASE WHEN last_cnt = 0 THEN NULL ELSE remaining / last_cnt END), 0)
+           AS POS_REMAINING_INSTALMENTS_RATIO
+FROM loan GROUP BY SK_ID_CURR
+"""
+
+POS_RECENT_LOANS_LATE_SQL = """
+WITH loan AS (
+    SELECT SK_ID_PREV, count(*) FILTER (WHERE SK_DPD > 0) AS late_months,
+           first(SK_ID_CURR ORDER BY MONTHS_BALANCE DESC, SK_ID_CURR DESC) AS SK_ID_CURR
+    FROM pos_cash_balance GROUP BY SK_ID_PREV),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY SK_ID_CURR ORDER BY SK_ID_PREV DESC) AS rn FROM loan)
+SELECT SK_ID_CURR, avg(late_months) AS LATE_PAYMENT_SUM FROM ranked WHERE rn <= 3 GROUP BY SK_ID_CURR
+"""
+
+POS_STATUS_SHARES_SQL = """
+SELECT SK_ID_CURR, count(DISTINCT SK_ID_PREV) AS POS_SK_ID_PREV_NUNIQUE,
+       max(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MAX, min(MONTHS_BALANCE) AS POS_MONTHS_BALANCE_MIN,
+       count(*) AS POS_MONTHS_BALANCE_SIZE,
+       max(SK_DPD) AS POS_SK_DPD_MAX, avg(SK_DPD) AS POS_SK_DPD_MEAN, CAST(coalesce(sum(SK_DPD), 0) AS BIGINT) AS POS_SK_DPD_SUM,
+       var_samp(SK_DPD) AS POS_SK_DPD_VAR,
+       max(SK_DPD_DEF) AS POS_SK_DPD_DEF_MAX, avg(SK_DPD_DEF) AS POS_SK_DPD_DEF_MEAN,
+       CAST(coalesce(sum(SK_DPD_DEF), 0) AS BIGINT) AS POS_SK_DPD_DEF_SUM,
+       avg(CASE WHEN SK_DPD > 0 THEN 1.0 ELSE 0.0 END) AS POS_LATE_PAYMENT_MEAN,
+       avg(CASE WHEN NAME_CONTRACT_STATUS = 'Completed' THEN 1.0 ELSE 0.0 END) AS POS_COMPLETED_SHARE,
+       avg(CASE WHEN NAME_CONTRACT_STATUS = 'Active' THEN 1.0 ELSE 0.0 END) AS POS_ACTIVE_SHARE
+FROM pos_cash_balance GROUP BY SK_ID_CURR
+"""

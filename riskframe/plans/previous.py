@@ -237,3 +237,139 @@ def feature_name_sanitizing(spark: SparkSession, base: str) -> DataFrame:
 def previous_application_features(spark: SparkSession, base: str) -> DataFrame:
     return previous_block(read_table(spark, base, "previous_application"),
                           read_table(spark, base, "installments_payments"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+def _ieee(num: str, den: str) -> str:
+    return f"CASE WHEN ({den}) = 0 AND ({num}) = 0 THEN NULL ELSE ({num}) / ({den}) END"
+
+
+def _finite(expr: str) -> str:
+    return f"CASE WHEN isinf({expr}) OR isnan({expr}) THEN NULL ELSE {expr} END"
+
+
+def _share(cond: str) -> str:
+    return f"avg(CASE WHEN {cond} THEN 1.0 ELSE 0.0 END)"
+
+
+CLEANED_PREVIOUS_SQL = f"""
+SELECT SK_ID_PREV, SK_ID_CURR,
+       {", ".join(f"CASE WHEN {c} = 365243 THEN NULL ELSE {c} END AS {c}" for c in DAY_COLUMNS)},
+       CASE WHEN DAYS_LAST_DUE_1ST_VERSION = 365243 OR DAYS_LAST_DUE = 365243 THEN NULL
+            ELSE DAYS_LAST_DUE_1ST_VERSION - DAYS_LAST_DUE END AS DAYS_LAST_DUE_DIFF,
+       coalesce(DAYS_LAST_DUE = 365243, false) AS open_ended
+FROM previous_application
+"""
+
+_PREVIOUS_RATIOS = f"""
+SELECT *, AMT_APPLICATION - AMT_CREDIT AS APPLICATION_CREDIT_DIFF,
+       {_ieee("AMT_APPLICATION", "AMT_CREDIT")} AS APPLICATION_CREDIT_RATIO,
+       {_ieee("AMT_CREDIT", "AMT_ANNUITY")} AS CREDIT_TO_ANNUITY_RATIO,
+       {_ieee("AMT_DOWN_PAYMENT", "AMT_CREDIT")} AS DOWN_PAYMENT_TO_CREDIT,
+       {_ieee(f"({_ieee('AMT_ANNUITY * CNT_PAYMENT', 'AMT_CREDIT')}) - 1", "CNT_PAYMENT")} AS SIMPLE_INTERESTS
+FROM previous_application
+"""
+
+PREVIOUS_APPLICATION_RATIOS_SQL = f"""
+SELECT SK_ID_PREV, SK_ID_CURR, APPLICATION_CREDIT_DIFF, APPLICATION_CREDIT_RATIO, CREDIT_TO_ANNUITY_RATIO,
+       DOWN_PAYMENT_TO_CREDIT, SIMPLE_INTERESTS
+FROM ({_PREVIOUS_RATIOS})
+"""
+
+ACTIVE_LOAN_REPAYMENT_SQL = """
+WITH pay AS (
+    SELECT SK_ID_PREV, coalesce(sum(AMT_INSTALMENT), 0) AS AMT_INSTALMENT, coalesce(sum(AMT_PAYMENT), 0) AS AMT_PAYMENT
+    FROM installments_payments GROUP BY SK_ID_PREV),
+loans AS (
+    SELECT p.SK_ID_CURR, p.SK_ID_PREV, p.AMT_CREDIT, pay.AMT_INSTALMENT, pay.AMT_PAYMENT,
+           pay.AMT_INSTALMENT - pay.AMT_PAYMENT AS INSTALMENT_PAYMENT_DIFF,
+           p.AMT_CREDIT - pay.AMT_PAYMENT AS REMAINING_DEBT,
+           CASE WHEN p.AMT_CREDIT = 0 THEN NULL ELSE pay.AMT_PAYMENT / p.AMT_CREDIT END AS REPAYMENT_RATIO
+    FROM previous_application p LEFT JOIN pay USING (SK_ID_PREV)
+    WHERE p.NAME_CONTRACT_STATUS = 'Approved' AND p.DAYS_LAST_DUE = 365243),
+agg AS (
+    SELECT SK_ID_CURR, count(SK_ID_PREV) AS PREV_ACTIVE_SK_ID_PREV_NUNIQUE,
+           coalesce(sum(AMT_CREDIT), 0) AS PREV_ACTIVE_AMT_CREDIT_SUM,
+           coalesce(sum(AMT_PAYMENT), 0) AS PREV_ACTIVE_AMT_PAYMENT_SUM,
+           coalesce(sum(REMAINING_DEBT), 0) AS PREV_ACTIVE_REMAINING_DEBT_SUM,
+           avg(REPAYMENT_RATIO) AS PREV_ACTIVE_REPAYMENT_RATIO_MEAN,
+           avg(INSTALMENT_PAYMENT_DIFF) AS PREV_ACTIVE_INSTALMENT_PAYMENT_DIFF_MEAN
+    FROM loans GROUP BY SK_ID_CURR)
+SELECT *, CASE WHEN PREV_ACTIVE_AMT_CREDIT_SUM = 0 THEN NULL
+               ELSE PREV_ACTIVE_AMT_PAYMENT_SUM / PREV_ACTIVE_AMT_CREDIT_SUM END AS TOTAL_REPAYMENT_RATIO
+FROM agg
+"""
+
+PREVIOUS_CATEGORY_SHARES_SQL = f"""
+WITH long AS (
+    FROM (SELECT SK_ID_CURR, {", ".join(CATEGORY_COLUMNS)} FROM previous_application)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(CATEGORY_COLUMNS)}))),
+vocab AS (SELECT DISTINCT column_name, value FROM long WHERE value IS NOT NULL),
+apps AS (SELECT SK_ID_CURR, count(*) AS n FROM previous_application GROUP BY SK_ID_CURR),
+hits AS (SELECT SK_ID_CURR, column_name, value, count(*) AS k FROM long WHERE value IS NOT NULL GROUP BY ALL)
+SELECT apps.SK_ID_CURR, vocab.column_name, vocab.value, coalesce(hits.k, 0) / apps.n AS share
+FROM apps CROSS JOIN vocab
+LEFT JOIN hits ON hits.SK_ID_CURR IS NOT DISTINCT FROM apps.SK_ID_CURR AND hits.column_name = vocab.column_name
+              AND hits.value = vocab.value
+"""
+
+LATE_PREVIOUS_LOANS_SQL = f"""
+WITH late AS (
+    SELECT DISTINCT SK_ID_PREV FROM installments_payments WHERE DAYS_ENTRY_PAYMENT - DAYS_INSTALMENT > 0)
+SELECT SK_ID_CURR,
+       max(DAYS_DECISION) AS PREV_LATE_DAYS_DECISION_MAX, avg(DAYS_DECISION) AS PREV_LATE_DAYS_DECISION_MEAN,
+       min(DAYS_DECISION) AS PREV_LATE_DAYS_DECISION_MIN,
+       max(DAYS_LAST_DUE_1ST_VERSION) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MAX,
+       avg(DAYS_LAST_DUE_1ST_VERSION) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MEAN,
+       min(DAYS_LAST_DUE_1ST_VERSION) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MIN,
+       min(APPLICATION_CREDIT_DIFF) AS PREV_LATE_APPLICATION_CREDIT_DIFF_MIN,
+       {_share("NAME_CONTRACT_TYPE = 'Consumer loans'")} AS PREV_LATE_NAME_CONTRACT_TYPE_Consumer_loans_MEAN,
+       {_share("NAME_CONTRACT_TYPE = 'Cash loans'")} AS PREV_LATE_NAME_CONTRACT_TYPE_Cash_loans_MEAN,
+       {_share("NAME_CONTRACT_TYPE = 'Revolving loans'")} AS PREV_LATE_NAME_CONTRACT_TYPE_Revolving_loans_MEAN
+FROM ({_PREVIOUS_RATIOS}) p SEMI JOIN late USING (SK_ID_PREV)
+GROUP BY SK_ID_CURR
+"""
+
+APPROVED_REFUSED_SUMMARY_SQL = """
+WITH p AS (SELECT *, NAME_CONTRACT_STATUS = 'Approved' AS a, NAME_CONTRACT_STATUS = 'Refused' AS r
+           FROM previous_application)
+SELECT SK_ID_CURR,
+       CASE WHEN count(*) FILTER (WHERE a) > 0 THEN count(DISTINCT SK_ID_PREV) FILTER (WHERE a) END
+           AS APPROVED_SK_ID_PREV_NUNIQUE,
+       max(AMT_CREDIT) FILTER (WHERE a) AS APPROVED_AMT_CREDIT_MAX,
+       avg(AMT_CREDIT) FILTER (WHERE a) AS APPROVED_AMT_CREDIT_MEAN,
+       min(AMT_CREDIT) FILTER (WHERE a) AS APPROVED_AMT_CREDIT_MIN,
+       avg(AMT_ANNUITY) FILTER (WHERE a) AS APPROVED_AMT_ANNUITY_MEAN,
+       CASE WHEN count(*) FILTER (WHERE r) > 0 THEN count(DISTINCT SK_ID_PREV) FILTER (WHERE r) END
+           AS REFUSED_SK_ID_PREV_NUNIQUE,
+       max(AMT_APPLICATION) FILTER (WHERE r) AS REFUSED_AMT_APPLICATION_MAX,
+       avg(AMT_APPLICATION) FILTER (WHERE r) AS REFUSED_AMT_APPLICATION_MEAN,
+       min(DAYS_DECISION) FILTER (WHERE r) AS REFUSED_DAYS_DECISION_MIN
+FROM p GROUP BY SK_ID_CURR
+"""
+
+RECENT_PREVIOUS_APPLICATIONS_SQL = " UNION ALL ".join(f"""
+SELECT SK_ID_CURR, CAST({m} AS INTEGER) AS months, count(*) AS applications,
+       coalesce(sum(AMT_CREDIT), 0) AS AMT_CREDIT_SUM, max(AMT_ANNUITY) AS AMT_ANNUITY_MAX,
+       avg(AMT_ANNUITY) AS AMT_ANNUITY_MEAN, avg(DAYS_DECISION) AS DAYS_DECISION_MEAN,
+       min(DAYS_DECISION) AS DAYS_DECISION_MIN,
+       {_share("NAME_CONTRACT_TYPE = 'Consumer loans'")} AS CONSUMER_SHARE,
+       {_share("NAME_CONTRACT_TYPE = 'Cash loans'")} AS CASH_SHARE,
+       {_share("NAME_CONTRACT_TYPE = 'Revolving loans'")} AS REVOLVING_SHARE
+FROM previous_application WHERE DAYS_DECISION >= -30 * {m} GROUP BY SK_ID_CURR
+""" for m in PREVIOUS_PERIODS)
+
+PREVIOUS_LOAN_TYPE_AGGREGATES_SQL = f"""
+WITH p AS (SELECT *, CASE NAME_CONTRACT_TYPE WHEN 'Consumer loans' THEN 'Consumer'
+                          WHEN 'Cash loans' THEN 'Cash' END AS segment
+           FROM ({_PREVIOUS_RATIOS}))
+SELECT SK_ID_CURR, segment, coalesce(sum(AMT_CREDIT), 0) AS AMT_CREDIT_SUM,
+       max(AMT_ANNUITY) AS AMT_ANNUITY_MAX, avg(AMT_ANNUITY) AS AMT_ANNUITY_MEAN,
+       {_finite("avg(SIMPLE_INTERESTS)")} AS SIMPLE_INTERESTS_MEAN,
+       {_finite("var_samp(SIMPLE_INTERESTS)")} AS SIMPLE_INTERESTS_VAR,
+       {_finite("min(APPLICATION_CREDIT_RATIO)")} AS APPLICATION_CREDIT_RATIO_MIN,
+       {_finite("max(APPLICATION_CREDIT_RATIO)")} AS APPLICATION_CREDIT_RATIO_MAX,
+       max(DAYS_DECISION) AS DAYS_DECISION_MAX, avg(CNT_PAYMENT) AS CNT_PAYMENT_MEAN
+FROM p WHERE segment IS NOT NULL GROUP BY SK_ID_CURR, segment
+"""

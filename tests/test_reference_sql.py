@@ -9,7 +9,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
-from riskframe.plans import application, bureau
+from riskframe.plans import application, bureau, credit_card, installments, pos_cash, previous
 
 # (job, reference SQL, key columns)
 CASES = {
@@ -33,6 +33,39 @@ CASES = {
     "bureau_active_closed_aggregates": (bureau.bureau_active_closed_aggregates,
                                         bureau.BUREAU_ACTIVE_CLOSED_AGGREGATES_SQL, ["SK_ID_CURR"]),
     "bureau_last_overdue": (bureau.bureau_last_overdue, bureau.BUREAU_LAST_OVERDUE_SQL, ["SK_ID_CURR"]),
+    "previous_application_cleaning": (application.previous_application_cleaning, previous.CLEANED_PREVIOUS_SQL,
+                                      ["SK_ID_PREV"]),
+    "previous_application_ratios": (previous.previous_application_ratios, previous.PREVIOUS_APPLICATION_RATIOS_SQL,
+                                    ["SK_ID_PREV"]),
+    "active_loan_repayment": (previous.active_loan_repayment, previous.ACTIVE_LOAN_REPAYMENT_SQL, ["SK_ID_CURR"]),
+    "previous_category_shares": (previous.previous_category_shares, previous.PREVIOUS_CATEGORY_SHARES_SQL,
+                                 ["SK_ID_CURR", "column_name", "value"]),
+    "late_previous_loans": (previous.late_previous_loans, previous.LATE_PREVIOUS_LOANS_SQL, ["SK_ID_CURR"]),
+    "approved_refused_summary": (previous.approved_refused_summary, previous.APPROVED_REFUSED_SUMMARY_SQL,
+                                 ["SK_ID_CURR"]),
+    "recent_previous_applications": (previous.recent_previous_applications,
+                                     previous.RECENT_PREVIOUS_APPLICATIONS_SQL, ["SK_ID_CURR", "months"]),
+    "previous_loan_type_aggregates": (previous.previous_loan_type_aggregates,
+                                      previous.PREVIOUS_LOAN_TYPE_AGGREGATES_SQL, ["SK_ID_CURR", "segment"]),
+    "pos_loan_rollup": (pos_cash.pos_loan_rollup, pos_cash.POS_LOAN_ROLLUP_SQL, ["SK_ID_CURR"]),
+    "pos_recent_loans_late": (pos_cash.pos_recent_loans_late, pos_cash.POS_RECENT_LOANS_LATE_SQL, ["SK_ID_CURR"]),
+    "pos_status_shares": (pos_cash.pos_status_shares, pos_cash.POS_STATUS_SHARES_SQL, ["SK_ID_CURR"]),
+    "instalment_payment_flags": (installments.instalment_payment_flags, installments.INSTALMENT_PAYMENT_FLAGS_SQL,
+                                 None),
+    "instalment_trends": (installments.instalment_trends, installments.INSTALMENT_TRENDS_SQL, ["SK_ID_CURR"]),
+    "last_loan_instalment_stats": (installments.last_loan_instalment_stats,
+                                   installments.LAST_LOAN_INSTALMENT_STATS_SQL, ["SK_ID_CURR"]),
+    "instalment_group_statistics": (installments.instalment_group_statistics,
+                                    installments.INSTALMENT_GROUP_STATISTICS_SQL, ["SK_ID_CURR"]),
+    "recent_loan_instalments": (installments.recent_loan_instalments, installments.RECENT_LOAN_INSTALMENTS_SQL,
+                                ["SK_ID_CURR", "months"]),
+    "instalment_summary": (installments.instalment_summary, installments.INSTALMENT_SUMMARY_SQL, ["SK_ID_CURR"]),
+    "card_usage_ratios": (credit_card.card_usage_ratios, credit_card.CARD_USAGE_RATIOS_SQL,
+                          ["SK_ID_PREV", "MONTHS_BALANCE"]),
+    "card_latest_month": (credit_card.card_latest_month, credit_card.CARD_LATEST_MONTH_SQL, ["SK_ID_CURR"]),
+    "card_recent_activity": (credit_card.card_recent_activity, credit_card.CARD_RECENT_ACTIVITY_SQL,
+                             ["SK_ID_CURR", "months"]),
+    "card_summary": (credit_card.card_summary, credit_card.CARD_SUMMARY_SQL, ["SK_ID_CURR"]),
 }
 
 
