@@ -243,3 +243,62 @@ def extract_subset(spark: SparkSession, tables: dict[str, DataFrame], n: int, ou
 
 def debug_subset(spark: SparkSession, base: str, n: int = 30_000) -> DataFrame:
     return extract_subset(spark, _raw(spark, base), n, scratch_path(spark, "debug_subset"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+_HISTORY_COUNTS = f"""
+SELECT a.SK_ID_CURR,
+       {", ".join(f"coalesce((SELECT count(*) FROM {t} c WHERE c.SK_ID_CURR = a.SK_ID_CURR), 0) AS {n}"
+                  for t, n in [("bureau", "bureau_rows"), ("previous_application", "previous_rows"),
+                               ("pos_cash_balance", "pos_rows"), ("installments_payments", "instalment_rows"),
+                               ("credit_card_balance", "card_rows")])}
+FROM application_train a
+"""
+
+APPLICANT_HISTORY_COUNTS_SQL = f"""
+SELECT *, bureau_rows = 0 AND previous_rows = 0 AND pos_rows = 0 AND instalment_rows = 0 AND card_rows = 0
+          AS no_history
+FROM ({_HISTORY_COUNTS})
+"""
+
+ORPHAN_CHILD_ROWS_SQL = " UNION ALL ".join(
+    f"""SELECT '{child}' AS table_name, count(*) AS rows,
+       count(*) FILTER (WHERE c.{key} IS NULL OR c.{key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL))
+           AS orphan_rows,
+       count(DISTINCT c.{key}) FILTER (WHERE c.{key} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL))
+           AS orphan_keys
+FROM {child} c"""
+    for child, parent, key in [(t, "application_train", "SK_ID_CURR") for t in CHILD_TABLES]
+    + [("bureau_balance", "bureau", "SK_ID_BUREAU")])
+
+CREDIT_TO_INCOME_EXPOSURE_SQL = """
+WITH a AS (SELECT * FROM application_train
+           WHERE CODE_GENDER IS DISTINCT FROM 'XNA' AND AMT_INCOME_TOTAL < 20000000),
+b AS (SELECT SK_ID_CURR, avg(AMT_CREDIT_SUM) AS mean_credit,
+             CASE WHEN count(*) FILTER (WHERE CREDIT_ACTIVE = 'Active') > 0
+                  THEN coalesce(sum(AMT_CREDIT_SUM) FILTER (WHERE CREDIT_ACTIVE = 'Active'), 0) END AS active_sum
+      FROM bureau GROUP BY SK_ID_CURR),
+p AS (SELECT SK_ID_CURR, min(AMT_CREDIT) AS mn, max(AMT_CREDIT) AS mx, avg(AMT_CREDIT) AS av
+      FROM previous_application WHERE NAME_CONTRACT_STATUS = 'Approved' GROUP BY SK_ID_CURR)
+SELECT a.SK_ID_CURR,
+       CASE WHEN a.AMT_INCOME_TOTAL = 0 THEN NULL ELSE b.mean_credit / a.AMT_INCOME_TOTAL END AS BUREAU_INCOME_CREDIT_RATIO,
+       CASE WHEN a.AMT_INCOME_TOTAL = 0 THEN NULL ELSE b.active_sum / a.AMT_INCOME_TOTAL END
+           AS BUREAU_ACTIVE_CREDIT_TO_INCOME_RATIO,
+       CASE WHEN a.AMT_CREDIT = 0 THEN NULL ELSE p.mn / a.AMT_CREDIT END AS CURRENT_TO_APPROVED_CREDIT_MIN_RATIO,
+       CASE WHEN a.AMT_CREDIT = 0 THEN NULL ELSE p.mx / a.AMT_CREDIT END AS CURRENT_TO_APPROVED_CREDIT_MAX_RATIO,
+       CASE WHEN a.AMT_CREDIT = 0 THEN NULL ELSE p.av / a.AMT_CREDIT END AS CURRENT_TO_APPROVED_CREDIT_MEAN_RATIO
+FROM a LEFT JOIN b USING (SK_ID_CURR) LEFT JOIN p USING (SK_ID_CURR)
+"""
+
+DEBUG_SUBSET_SQL = """
+WITH kept AS (SELECT SK_ID_CURR FROM application_train ORDER BY SK_ID_CURR LIMIT 30000),
+credits AS (SELECT SK_ID_BUREAU FROM bureau SEMI JOIN kept USING (SK_ID_CURR))
+SELECT 'application_train' AS table_name, (SELECT count(*) FROM application_train SEMI JOIN kept USING (SK_ID_CURR)) AS rows
+UNION ALL SELECT 'bureau', (SELECT count(*) FROM bureau SEMI JOIN kept USING (SK_ID_CURR))
+UNION ALL SELECT 'bureau_balance', (SELECT count(*) FROM bureau_balance SEMI JOIN credits USING (SK_ID_BUREAU))
+UNION ALL SELECT 'previous_application', (SELECT count(*) FROM previous_application SEMI JOIN kept USING (SK_ID_CURR))
+UNION ALL SELECT 'pos_cash_balance', (SELECT count(*) FROM pos_cash_balance SEMI JOIN kept USING (SK_ID_CURR))
+UNION ALL SELECT 'installments_payments', (SELECT count(*) FROM installments_payments SEMI JOIN kept USING (SK_ID_CURR))
+UNION ALL SELECT 'credit_card_balance', (SELECT count(*) FROM credit_card_balance SEMI JOIN kept USING (SK_ID_CURR))
+"""

@@ -166,3 +166,21 @@ def id_distribution(spark: SparkSession, base: str, bins: int = 20) -> DataFrame
 
 def seeded_sample_job(spark: SparkSession, base: str, n: int = 1000, seed: int = 42) -> DataFrame:
     return seeded_sample(read_table(spark, base, "application_train"), [ID], n, seed)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+DRIFT_SPLIT_SQL = """
+WITH r AS (SELECT SK_ID_CURR, row_number() OVER (ORDER BY SK_ID_CURR) AS rn, count(*) OVER () AS n
+           FROM application_train)
+SELECT SK_ID_CURR, CASE WHEN rn <= floor(0.7 * n) THEN 'reference' ELSE 'current' END AS side FROM r
+"""
+
+ID_DISTRIBUTION_SQL = f"""
+WITH s AS ({DRIFT_SPLIT_SQL}),
+e AS (SELECT min(SK_ID_CURR) AS lo, max(SK_ID_CURR) AS hi FROM application_train),
+b AS (SELECT side, lo, (hi - lo) / 20.0 AS w,
+             CAST(CASE WHEN hi = lo THEN 1 ELSE least(((SK_ID_CURR - lo) * 20) // (hi - lo) + 1, 20) END AS INTEGER) AS bin
+      FROM s CROSS JOIN e)
+SELECT side, bin, lo + (bin - 1) * w AS bin_low, lo + bin * w AS bin_high, count(*) AS n FROM b GROUP BY side, bin, lo, w
+"""

@@ -131,6 +131,13 @@ def histogram(pred: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
                     (F.col("bin") / F.lit(float(bins))).alias("bin_high"), "n"))
 
 
+def round_half_even(col: str, digits: int) -> F.Column:
+    """Round the binary value to ``digits`` decimals, exact halves to even
+    (``bround`` would round the shortest decimal text instead)."""
+    scale = float(10 ** digits)
+    return F.rint(F.col(col) * scale) / scale
+
+
 def history(logs: DataFrame, n: int = NEWEST_REQUESTS) -> DataFrame:
     """The newest log rows, ranked and formatted for the monitoring page."""
     order = [F.col("requested_at").desc(), F.col("sk_id_curr").desc(), F.col("inference_time_ms").desc(),
@@ -139,7 +146,7 @@ def history(logs: DataFrame, n: int = NEWEST_REQUESTS) -> DataFrame:
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))  # n rows
     return ranked.select("rank", F.col("username").alias("utilisateur"), "sk_id_curr",
                          F.col("requested_at").alias("date_heure"),
-                         F.bround("inference_time_ms", 2).alias("temps_ms"),
+                         round_half_even("inference_time_ms", 2).alias("temps_ms"),
                          F.when(F.col("found"), F.lit(FOUND_MARK)).otherwise(F.lit(NOT_FOUND_MARK))
                          .alias("client_trouve"))
 
@@ -220,3 +227,113 @@ def user_activity_report(spark: SparkSession, base: str) -> DataFrame:
 
 def latency_percentiles_approx(spark: SparkSession, base: str) -> DataFrame:
     return latency_percentiles(read_table(spark, base, "prediction_logs"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+_DECISION_EXPR = "CASE WHEN proba_class_1 >= 0.0913 THEN 1 WHEN proba_class_1 IS NOT NULL THEN 0 END"
+_LABEL_EXPR = f"CASE {_DECISION_EXPR} WHEN 1 THEN 'Défaut' WHEN 0 THEN 'Remboursé' END"
+
+SCORE_DECISIONS_SQL = f"""
+SELECT sk_id_curr, proba_class_1, predicted_class, {_DECISION_EXPR} AS decision, {_LABEL_EXPR} AS risk_label,
+       ({_DECISION_EXPR}) IS DISTINCT FROM predicted_class AS disagrees
+FROM predictions
+"""
+
+SCORE_OUTCOME_TABLE_SQL = f"""
+WITH c AS (
+    SELECT {_DECISION_EXPR} AS decision, true_class, count(*) AS n, avg(proba_class_1) AS mean_score
+    FROM predictions WHERE true_class IS NOT NULL AND proba_class_1 IS NOT NULL GROUP BY 1, 2)
+SELECT decision, true_class, n, n / sum(n) OVER () AS share, mean_score FROM c
+"""
+
+SCORE_PARITY_SQL = """
+WITH j AS (
+    SELECT a.sk_id_curr AS ida, b.sk_id_curr AS idb, abs(a.proba_class_0 - b.proba_class_0) AS d0,
+           abs(a.proba_class_1 - b.proba_class_1) AS d1, a.predicted_class AS la, b.predicted_class AS lb
+    FROM predictions a FULL OUTER JOIN exported_predictions b ON a.sk_id_curr = b.sk_id_curr)
+SELECT count(*) FILTER (WHERE ida IS NOT NULL AND idb IS NOT NULL) AS matched,
+       count(*) FILTER (WHERE idb IS NULL) AS only_first, count(*) FILTER (WHERE ida IS NULL) AS only_second,
+       max(d0) AS max_abs_diff_0, max(d1) AS max_abs_diff_1, count(*) FILTER (WHERE d1 > 1e-5) AS n_over,
+       count(*) FILTER (WHERE ida IS NOT NULL AND idb IS NOT NULL AND la IS DISTINCT FROM lb) AS label_mismatches,
+       count(*) FILTER (WHERE ida IS NOT NULL AND idb IS NOT NULL) > 0 AND coalesce(max(d1) < 1e-5, false) AS parity
+FROM j
+"""
+
+# White space stripped from typed ids: Unicode separators and the ASCII
+# control range 0x09-0x0D and 0x1C-0x1F, plus NEL (U+0085).
+_STRIPPED = r"""regexp_replace(sk_id_text, '^[\s\pZ\x{0B}\x{85}\x{1C}-\x{1F}]+|[\s\pZ\x{0B}\x{85}\x{1C}-\x{1F}]+$', '', 'g')"""
+
+_VALIDATED = f"""
+WITH s AS (SELECT *, {_STRIPPED} AS t FROM lookup_requests),
+d AS (SELECT *, regexp_replace(t, '^0+', '') AS digits FROM s)
+SELECT *,
+       CASE WHEN sk_id_text IS NULL OR length(t) = 0 THEN 'empty'
+            WHEN NOT regexp_full_match(t, '[0-9]+') THEN 'not_digits'
+            WHEN length(digits) > 10 OR (length(digits) = 10 AND digits > '2147483647') THEN 'too_large' END AS reason
+FROM d
+"""
+
+REQUEST_VALIDATION_SQL = f"""
+SELECT request_id, sk_id_text, reason IS NULL AS valid,
+       CASE WHEN reason IS NULL THEN CAST(CASE WHEN digits = '' THEN '0' ELSE digits END AS INTEGER) END AS sk_id_curr,
+       reason
+FROM ({_VALIDATED})
+"""
+
+SCORE_LOOKUP_SQL = f"""
+WITH v AS (
+    SELECT *, CAST(CASE WHEN digits = '' THEN '0' ELSE digits END AS INTEGER) AS sk_id_curr
+    FROM ({_VALIDATED}) WHERE reason IS NULL)
+SELECT v.request_id, v.user_id, v.username, v.sk_id_curr, v.inference_time_ms, p.sk_id_curr IS NOT NULL AS found,
+       p.proba_class_1, CASE WHEN p.proba_class_1 >= 0.0913 THEN 1 WHEN p.proba_class_1 IS NOT NULL THEN 0 END
+       AS predicted_class, v.requested_at
+FROM v LEFT JOIN predictions p ON p.sk_id_curr = v.sk_id_curr
+"""
+
+MONITORING_METRICS_SQL = """
+WITH w AS (
+    SELECT * FROM prediction_logs WHERE found
+    ORDER BY requested_at DESC, sk_id_curr DESC, inference_time_ms DESC LIMIT 50),
+j AS (SELECT p.proba_class_1 FROM w JOIN predictions p ON p.sk_id_curr = w.sk_id_curr)
+SELECT coalesce((SELECT 100.0 * avg(CASE WHEN proba_class_1 >= 0.0913 THEN 1.0 ELSE 0.0 END) FROM j), 0.0) AS taux_defaut,
+       coalesce((SELECT avg(proba_class_1) FROM j), 0.0) AS score_moyen,
+       coalesce((SELECT avg(inference_time_ms) FROM w), 0.0) AS temps_moyen,
+       (SELECT count(*) FROM j) AS n_clients
+"""
+
+SCORE_HISTOGRAM_SQL = """
+WITH s AS (SELECT proba_class_1 AS p FROM predictions WHERE proba_class_1 BETWEEN 0 AND 1),
+b AS (SELECT p, CAST(least(greatest(floor(p * 50) + 1, 1), 50) AS INTEGER) AS g FROM s),
+c AS (SELECT p, CASE WHEN p < (g - 1) / 50.0 THEN g - 1 WHEN p >= g / 50.0 THEN g + 1 ELSE g END AS k FROM b)
+SELECT CAST(least(greatest(k, 1), 50) AS INTEGER) AS bin,
+       CASE WHEN p >= 0.0913 THEN 'Défaut' ELSE 'Remboursé' END AS risk_label,
+       (least(greatest(k, 1), 50) - 1) / 50.0 AS bin_low, least(greatest(k, 1), 50) / 50.0 AS bin_high, count(*) AS n
+FROM c GROUP BY ALL
+"""
+
+REQUEST_HISTORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY requested_at DESC, sk_id_curr DESC, inference_time_ms DESC, username) AS INTEGER)
+           AS rank,
+       username AS utilisateur, sk_id_curr, requested_at AS date_heure, round_even(inference_time_ms, 2) AS temps_ms,
+       CASE WHEN found THEN '✓' ELSE '✗' END AS client_trouve
+FROM prediction_logs
+ORDER BY requested_at DESC, sk_id_curr DESC, inference_time_ms DESC, username LIMIT 50
+"""
+
+USER_ACTIVITY_REPORT_SQL = """
+SELECT user_id, min(username) AS username, count(*) AS requests, count(*) FILTER (WHERE found) AS found_requests,
+       count(*) FILTER (WHERE found) / count(*) AS found_share, count(DISTINCT sk_id_curr) AS distinct_applicants,
+       avg(inference_time_ms) AS mean_ms, max(inference_time_ms) AS max_ms, min(requested_at) AS first_at,
+       max(requested_at) AS last_at
+FROM prediction_logs GROUP BY user_id
+"""
+
+HOURLY_REQUEST_METRICS_SQL = """
+SELECT date_trunc('hour', requested_at) AS hour, count(*) AS requests, count(*) FILTER (WHERE found) AS found_requests,
+       avg(inference_time_ms) AS mean_ms, max(inference_time_ms) AS max_ms,
+       CASE WHEN count(*) FILTER (WHERE found) > 0
+            THEN count(*) FILTER (WHERE found AND proba_class_1 >= 0.0913) / count(*) FILTER (WHERE found) END
+           AS default_share
+FROM prediction_logs GROUP BY 1
+"""

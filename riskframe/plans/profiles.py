@@ -31,3 +31,26 @@ def quasi_constant_pruning(spark: SparkSession, base: str) -> DataFrame:
 
 def schema_narrowing(spark: SparkSession, base: str) -> DataFrame:
     return narrow_types(read_table(spark, base, "application_train"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)
+
+_LONG_APPLICATIONS = """
+WITH c AS (SELECT COLUMNS(*)::VARCHAR FROM application_train),
+long AS (SELECT column_name, CASE WHEN value = 'nan' THEN NULL ELSE value END AS value
+         FROM c UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*))))
+"""
+
+SPARSE_COLUMN_PRUNING_SQL = _LONG_APPLICATIONS + """
+SELECT column_name, avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) AS null_share,
+       avg(CASE WHEN value IS NULL THEN 1.0 ELSE 0.0 END) > 0.4 AS dropped
+FROM long GROUP BY column_name
+"""
+
+QUASI_CONSTANT_PRUNING_SQL = _LONG_APPLICATIONS + """
+, counts AS (SELECT column_name, value, count(*) AS k FROM long GROUP BY ALL),
+n AS (SELECT count(*) AS n FROM application_train)
+SELECT column_name, max(k) / any_value(n) AS top_share,
+       max(k) / any_value(n) >= 0.99 AND column_name NOT IN ('SK_ID_CURR', 'TARGET') AS dropped
+FROM counts CROSS JOIN n GROUP BY column_name
+"""

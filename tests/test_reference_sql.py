@@ -9,7 +9,9 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.conftest import data_dir, duck
 
-from riskframe.plans import application, bureau, credit_card, installments, pos_cash, previous
+from riskframe.plans import (application, assembly, bureau, credit_card, drift, installments, monitoring, pos_cash,
+                             previous, profiles)
+from riskframe.streaming import request_log
 
 # (job, reference SQL, key columns)
 CASES = {
@@ -66,6 +68,29 @@ CASES = {
     "card_recent_activity": (credit_card.card_recent_activity, credit_card.CARD_RECENT_ACTIVITY_SQL,
                              ["SK_ID_CURR", "months"]),
     "card_summary": (credit_card.card_summary, credit_card.CARD_SUMMARY_SQL, ["SK_ID_CURR"]),
+    "score_decisions": (monitoring.score_decisions, monitoring.SCORE_DECISIONS_SQL, ["sk_id_curr"]),
+    "score_outcome_table": (monitoring.score_outcome_table, monitoring.SCORE_OUTCOME_TABLE_SQL,
+                            ["decision", "true_class"]),
+    "score_parity": (monitoring.score_parity, monitoring.SCORE_PARITY_SQL, None),
+    "request_validation": (monitoring.request_validation, monitoring.REQUEST_VALIDATION_SQL, ["request_id"]),
+    "score_lookup": (monitoring.score_lookup, monitoring.SCORE_LOOKUP_SQL, ["request_id"]),
+    "monitoring_metrics": (monitoring.monitoring_metrics, monitoring.MONITORING_METRICS_SQL, None),
+    "score_histogram": (monitoring.score_histogram, monitoring.SCORE_HISTOGRAM_SQL, ["bin", "risk_label"]),
+    "request_history": (monitoring.request_history, monitoring.REQUEST_HISTORY_SQL, ["rank"]),
+    "user_activity_report": (monitoring.user_activity_report, monitoring.USER_ACTIVITY_REPORT_SQL, ["user_id"]),
+    "stream_request_metrics": (request_log.stream_request_metrics, monitoring.HOURLY_REQUEST_METRICS_SQL, ["hour"]),
+    "stream_score_lookup": (request_log.stream_score_lookup, monitoring.SCORE_LOOKUP_SQL, ["request_id"]),
+    "drift_split": (drift.drift_split, drift.DRIFT_SPLIT_SQL, ["SK_ID_CURR"]),
+    "id_distribution": (drift.id_distribution, drift.ID_DISTRIBUTION_SQL, ["side", "bin"]),
+    "sparse_column_pruning": (profiles.sparse_column_pruning, profiles.SPARSE_COLUMN_PRUNING_SQL, ["column_name"]),
+    "quasi_constant_pruning": (profiles.quasi_constant_pruning, profiles.QUASI_CONSTANT_PRUNING_SQL,
+                               ["column_name"]),
+    "applicant_history_counts": (assembly.applicant_history_counts, assembly.APPLICANT_HISTORY_COUNTS_SQL,
+                                 ["SK_ID_CURR"]),
+    "orphan_child_rows": (assembly.orphan_child_rows, assembly.ORPHAN_CHILD_ROWS_SQL, ["table_name"]),
+    "credit_to_income_exposure": (assembly.credit_to_income_exposure, assembly.CREDIT_TO_INCOME_EXPOSURE_SQL,
+                                  ["SK_ID_CURR"]),
+    "debug_subset": (assembly.debug_subset, assembly.DEBUG_SUBSET_SQL, ["table_name"]),
 }
 
 
