@@ -1,8 +1,9 @@
 """Column profiles that decide pruning and storage types: missing shares,
 the share of the most frequent value, and the narrowest numeric type.
 
-Each profile is one distributed aggregate whose result has one row per
-column (a schema-sized table), never per data row.
+Each profile is one or two distributed aggregates whose result is a single
+schema-sized row, collected to build a small per-column table; no data row
+reaches the driver.
 """
 
 from __future__ import annotations
@@ -11,8 +12,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ByteType, DoubleType, FloatType, FractionalType, IntegerType, IntegralType,
-                               LongType, NumericType, ShortType, StringType)
+from pyspark.sql.types import DoubleType, FloatType, FractionalType, IntegralType, NumericType
 
 FLOAT32_MAX = 3.4028235e38
 # Integer storage types from narrowest to widest, with their bounds.
@@ -27,18 +27,51 @@ def _missing(f) -> F.Column:
     return c.isNull()
 
 
+def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
+    """Rows, and missing rows per column (null, or NaN for floating columns),
+    from one aggregate whose result is a single schema-sized row."""
+    fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
+    row = df.agg(F.count(F.lit(1)).alias("_n"),
+                 *[F.count_if(_missing(f)).alias(f"_{i}") for i, f in enumerate(fields)]).first()
+    return row["_n"], {f.name: row[f"_{i}"] for i, f in enumerate(fields)}
+
+
 def null_shares(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """``column_name, null_share``: missing (null, or NaN for floating
     columns) rows over all rows, for every column of the schema."""
-    fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
-    spark = df.sparkSession
-    if not fields:
-        return spark.createDataFrame([], "column_name string, null_share double")
-    total = F.count(F.lit(1))
-    wide = df.agg(*[(F.count_if(_missing(f)) / total).alias(f"_{i}") for i, f in enumerate(fields)])
-    cells = F.array(*[F.struct(F.lit(f.name).alias("column_name"), F.col(f"_{i}").cast("double").alias("null_share"))
-                      for i, f in enumerate(fields)])
-    return wide.select(F.inline(cells))
+    n, counts = null_counts(df, columns)
+    rows = [(c, (k / n) if n else None) for c, k in counts.items()]
+    return df.sparkSession.createDataFrame(rows, "column_name string, null_share double")
+
+
+def quasi_constant_columns(df: DataFrame, threshold: float, columns: Sequence[str] | None = None,
+                           protected: Iterable[str] = ()) -> list[str]:
+    """Columns whose most frequent value (missing counted as one value)
+    covers at least ``threshold`` of the rows - decided exactly in two cheap
+    passes: ``freqItems`` proposes every value that could be that frequent,
+    then one aggregate counts the candidates and the missing rows exactly."""
+    cols = [c for c in (columns or df.columns) if c not in set(protected)]
+    if not cols:
+        return []
+    support = max(1e-4, threshold - 0.01)
+    cand = df.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(cols)]) \
+        .freqItems([f"_{i}" for i in range(len(cols))], support).first()
+    types = {f.name: f for f in df.schema.fields}
+    aggs, slots = [F.count(F.lit(1)).alias("_n")], []
+    for i, c in enumerate(cols):
+        aggs.append(F.count_if(_missing(types[c])).alias(f"_m{i}"))
+        vals = [v for v in (cand[f"_{i}_freqItems"] or []) if v is not None and not (isinstance(v, float) and v != v)]
+        for j, v in enumerate(vals):
+            aggs.append(F.count_if(F.col(f"`{c}`") == F.lit(v)).alias(f"_c{i}_{j}"))
+        slots.append(len(vals))
+    row = df.agg(*aggs).first()
+    n = row["_n"]
+    out = []
+    for i, c in enumerate(cols):
+        top = max([row[f"_m{i}"]] + [row[f"_c{i}_{j}"] for j in range(slots[i])])
+        if n and top / n >= threshold:
+            out.append(c)
+    return out
 
 
 def top_value_shares(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -98,23 +131,19 @@ def narrow_types(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
         if isinstance(f.dataType, FractionalType):
             c = F.when(~F.isnan(c), c)
         aggs += [F.min(c).cast("double").alias(f"_min{i}"), F.max(c).cast("double").alias(f"_max{i}")]
-    wide = df.agg(*aggs)
+    row = df.agg(*aggs).first()
     rows = []
     for i, f in enumerate(fields):
-        lo, hi = F.col(f"_min{i}"), F.col(f"_max{i}")
+        lo, hi = row[f"_min{i}"], row[f"_max{i}"]
         src = f.dataType.simpleString()
-        if isinstance(f.dataType, IntegralType):
-            choice = None
-            for name, low, high in INTEGER_TYPES:
-                cond = (lo > F.lit(low)) & (hi < F.lit(high))
-                choice = F.when(cond, F.lit(name)) if choice is None else choice.when(cond, F.lit(name))
-            choice = choice.otherwise(F.lit(src))
+        if lo is None:
+            choice = src
+        elif isinstance(f.dataType, IntegralType):
+            choice = next((name for name, low, high in INTEGER_TYPES if lo > low and hi < high), src)
         else:
-            choice = F.when((lo > -FLOAT32_MAX) & (hi < FLOAT32_MAX), F.lit("float")).otherwise(F.lit("double"))
-        choice = F.when(lo.isNull(), F.lit(src)).otherwise(choice)
-        rows.append(F.struct(F.lit(f.name).alias("column_name"), F.lit(src).alias("source_type"),
-                             lo.alias("min_value"), hi.alias("max_value"), choice.alias("narrow_type")))
-    return wide.select(F.inline(F.array(*rows)))
+            choice = "float" if (lo > -FLOAT32_MAX and hi < FLOAT32_MAX) else "double"
+        rows.append((f.name, src, lo, hi, choice))
+    return spark.createDataFrame(rows, schema)
 
 
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:

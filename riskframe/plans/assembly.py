@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import safe_divide
 from riskframe.functions.text import sanitize_names
-from riskframe.operators.profiling import (apply_types, clear_nonfinite_columns, narrow_types, null_shares,
-                                           top_value_shares)
+from riskframe.operators.profiling import (apply_types, clear_nonfinite_columns, narrow_types, null_counts,
+                                           quasi_constant_columns)
 from riskframe.operators.selection import kth_smallest
 from riskframe.plans.application import application_block, clean_applications
 from riskframe.plans.bureau import bureau_block
@@ -70,15 +70,6 @@ def cross_ratios(df: DataFrame) -> DataFrame:
                            if num in df.columns and den in df.columns})
 
 
-def sparse_columns(shares: DataFrame) -> list[str]:
-    return [r["column_name"] for r in shares.where(F.col("null_share") > SPARSE_LIMIT).collect()]
-
-
-def quasi_constant_columns(shares: DataFrame, protected=PROTECTED) -> list[str]:
-    return [r["column_name"] for r in shares.where(F.col("top_share") >= QUASI_CONSTANT_LIMIT).collect()
-            if r["column_name"] not in protected]
-
-
 def assemble(app: DataFrame, bureau: DataFrame, bb: DataFrame, prev: DataFrame, pos: DataFrame,
              pay: DataFrame, cc: DataFrame) -> DataFrame:
     """One row per cleaned application, left-joined to the five child blocks
@@ -113,9 +104,10 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
     extra = {k: v for k, v in extra.items() if all(c in df.columns for c in _inputs(k))}
     drop: list[str] = []
     if prune:
-        drop = sparse_columns(null_shares(df))
+        n, missing = null_counts(df)
+        drop = [c for c, k in missing.items() if n and k / n > SPARSE_LIMIT]
         kept = [c for c in df.columns if c not in drop]
-        drop += quasi_constant_columns(top_value_shares(df, kept))
+        drop += quasi_constant_columns(df, QUASI_CONSTANT_LIMIT, kept, protected=PROTECTED)
     out = df.withColumns(extra).drop(*drop)
     return out.drop(*[c for c in FINAL_DROP_COLUMNS if c in out.columns])
 
