@@ -46,12 +46,25 @@ def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = _BUCKETS, small
             seen += r["n"]
 
 
+_TOP_K_LIMIT = 100_000
+
+
 def seeded_sample(df: DataFrame, keys: Sequence[str], n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` distinct rows, each equally likely, chosen by
     the hash of the row key and the seed, so the choice does not depend on
-    partitioning.  Plans as a per-task top-n followed by one merge."""
-    h = F.xxhash64(*[F.col(k) for k in keys], F.lit(seed))
-    return (df.withColumn("_sample_hash", h)
-            .orderBy("_sample_hash", *keys)
-            .limit(n)
-            .drop("_sample_hash"))
+    partitioning.
+
+    A small n plans as a per-task top-n and one merge.  A large n would make
+    that buffer huge, so the n-th smallest hash is found exactly (histogram
+    narrowing) and rows are kept by comparison with it."""
+    hashed = df.withColumn("_sample_hash", F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)))
+    if n <= _TOP_K_LIMIT:
+        return hashed.orderBy("_sample_hash", *keys).limit(n).drop("_sample_hash")
+    total = df.count()
+    if n >= total:
+        return df
+    cut = kth_smallest(hashed, "_sample_hash", n)
+    below = hashed.where(F.col("_sample_hash") < F.lit(cut))
+    need = n - below.count()
+    at_cut = hashed.where(F.col("_sample_hash") == F.lit(cut)).orderBy(*keys).limit(need)
+    return below.unionByName(at_cut).drop("_sample_hash")
