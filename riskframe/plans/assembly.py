@@ -218,9 +218,10 @@ def extract_subset(spark: SparkSession, tables: dict[str, DataFrame], n: int, ou
     ids = kept.select(ID)
     parts = {"application_train": kept}
     for c in CHILD_TABLES:
-        parts[c] = tables[c].join(ids, ID, "left_semi")
+        parts[c] = tables[c].join(ids, ID, "left_semi").select(*tables[c].columns)
     credits = parts["bureau"].select("SK_ID_BUREAU").where(F.col("SK_ID_BUREAU").isNotNull())
-    parts["bureau_balance"] = tables["bureau_balance"].join(credits, "SK_ID_BUREAU", "left_semi")
+    parts["bureau_balance"] = (tables["bureau_balance"].join(credits, "SK_ID_BUREAU", "left_semi")
+                               .select(*tables["bureau_balance"].columns))
     counts = []
     for name in RAW_TABLES:
         path = f"{out_dir}/{name}.parquet"
