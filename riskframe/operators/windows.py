@@ -46,7 +46,8 @@ def group_stats_joined(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column
         c = F.col(k).isNotNull()
         complete = c if complete is None else complete & c
     stats = df.where(complete).groupBy(*keys).agg(*aggs)
-    return df.join(stats, keys, "left")
+    added = [c for c in stats.columns if c not in keys]
+    return df.join(stats, keys, "left").select(*df.columns, *added)
 
 
 def trend_slopes(df: DataFrame, key: str, order: Sequence[Column], values: Sequence[str],
