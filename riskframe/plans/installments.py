@@ -120,22 +120,21 @@ def trend_rows(group: "pd.DataFrame") -> "pd.DataFrame":
     least-squares slopes of DPD and over-payment over the first k rows."""
     import numpy as np
     import pandas as pd
-    g = group.sort_values("_pos")
-    row = {ID: int(g[ID].iloc[0])}
+    order = np.argsort(group["_pos"].to_numpy(), kind="stable")
+    values = {v: group[v].to_numpy(dtype=np.float64, na_value=np.nan)[order] for v in ("DPD", "PAID_OVER_AMOUNT")}
+    row = {ID: [int(group[ID].iloc[0])]}
     for k in TREND_PERIODS:
-        win = g.iloc[:k]
-        x = np.arange(len(win), dtype=np.float64)
-        for v in ("DPD", "PAID_OVER_AMOUNT"):
-            y = win[v].to_numpy(dtype=np.float64, na_value=np.nan)
+        for v, y_all in values.items():
+            y = y_all[:k]
             if np.isnan(y).any():
                 slope = None
             elif len(y) == 1:
                 slope = 0.0
             else:
-                xc = x - x.mean()
+                xc = np.arange(len(y), dtype=np.float64) - (len(y) - 1) / 2.0
                 slope = float((xc * (y - y.mean())).sum() / (xc * xc).sum())
-            row[f"{k}_TREND_{v}"] = slope
-    return pd.DataFrame([row])
+            row[f"{k}_TREND_{v}"] = [slope]
+    return pd.DataFrame(row)
 
 
 def trends_with_user_function(flags: DataFrame, periods=TREND_PERIODS) -> DataFrame:
