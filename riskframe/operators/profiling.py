@@ -44,34 +44,61 @@ def null_shares(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return df.sparkSession.createDataFrame(rows, "column_name string, null_share double")
 
 
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 1000) -> dict:
+    """One aggregate pass: row count, missing rows per column, and for each
+    numeric column an approximate median (rank error about n / accuracy)."""
+    fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    for i, f in enumerate(fields):
+        aggs.append(F.count_if(_missing(f)).alias(f"_m{i}"))
+        if isinstance(f.dataType, NumericType):
+            c = F.col(f"`{f.name}`")
+            if isinstance(f.dataType, FractionalType):
+                c = F.when(~F.isnan(c), c)
+            aggs.append(F.percentile_approx(c, 0.5, accuracy).alias(f"_q{i}"))
+    row = df.agg(*aggs).first()
+    return {"rows": row["_n"],
+            "missing": {f.name: row[f"_m{i}"] for i, f in enumerate(fields)},
+            "median": {f.name: row[f"_q{i}"] for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)}}
+
+
 def quasi_constant_columns(df: DataFrame, threshold: float, columns: Sequence[str] | None = None,
-                           protected: Iterable[str] = ()) -> list[str]:
+                           protected: Iterable[str] = (), profile: dict | None = None) -> list[str]:
     """Columns whose most frequent value (missing counted as one value)
-    covers at least ``threshold`` of the rows - decided exactly in two cheap
-    passes: ``freqItems`` proposes every value that could be that frequent,
-    then one aggregate counts the candidates and the missing rows exactly."""
+    covers at least ``threshold`` of the rows, decided exactly.
+
+    A value covering at least half of the rows is the median of the column,
+    so the approximate median (rank error far below the margin) is the only
+    candidate a numeric column can have; text columns take their candidates
+    from ``freqItems``.  One more aggregate counts the candidates exactly."""
     cols = [c for c in (columns or df.columns) if c not in set(protected)]
     if not cols:
         return []
-    support = max(1e-4, threshold - 0.01)
-    cand = df.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(cols)]) \
-        .freqItems([f"_{i}" for i in range(len(cols))], support).first()
+    profile = profile or column_profile(df, cols)
     types = {f.name: f for f in df.schema.fields}
-    aggs, slots = [F.count(F.lit(1)).alias("_n")], []
+    text = [c for c in cols if not isinstance(types[c].dataType, NumericType)]
+    candidates: dict[str, list] = {c: [] for c in cols}
+    for c in cols:
+        v = profile["median"].get(c)
+        if v is not None:
+            candidates[c].append(v)
+    if text:
+        support = max(1e-4, threshold - 0.01)
+        freq = df.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(text)]) \
+            .freqItems([f"_{i}" for i in range(len(text))], support).first()
+        for i, c in enumerate(text):
+            candidates[c] += [v for v in (freq[f"_{i}_freqItems"] or []) if v is not None]
+    aggs, slots = [], []
     for i, c in enumerate(cols):
-        aggs.append(F.count_if(_missing(types[c])).alias(f"_m{i}"))
-        vals = [v for v in (cand[f"_{i}_freqItems"] or []) if v is not None and not (isinstance(v, float) and v != v)]
-        for j, v in enumerate(vals):
+        for j, v in enumerate(candidates[c]):
             aggs.append(F.count_if(F.col(f"`{c}`") == F.lit(v)).alias(f"_c{i}_{j}"))
-        slots.append(len(vals))
-    row = df.agg(*aggs).first()
-    n = row["_n"]
-    out = []
-    for i, c in enumerate(cols):
-        top = max([row[f"_m{i}"]] + [row[f"_c{i}_{j}"] for j in range(slots[i])])
-        if n and top / n >= threshold:
-            out.append(c)
-    return out
+            slots.append((c, f"_c{i}_{j}"))
+    hits = df.agg(*aggs).first() if aggs else None
+    n = profile["rows"]
+    top = {c: profile["missing"][c] for c in cols}
+    for c, name in slots:
+        top[c] = max(top[c], hits[name])
+    return [c for c in cols if n and top[c] / n >= threshold]
 
 
 def top_value_shares(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -152,16 +179,18 @@ def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
                        for c in df.columns])
 
 
-def clear_nonfinite_columns(df: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Clear NaN and infinities in every floating column, in one projection.
-    Returns the new frame and the floating columns touched."""
+def clear_nonfinite_columns(df: DataFrame, rename: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
+    """Clear NaN and infinities in every floating column, in one projection
+    that can also rename the columns.  Returns the new frame and the
+    floating columns touched."""
     floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    names = list(rename) if rename is not None else df.columns
     inf = float("inf")
     cols = []
-    for c in df.columns:
+    for c, name in zip(df.columns, names):
+        x = F.col(f"`{c}`")
         if c in floating:
-            x = F.col(f"`{c}`")
-            cols.append(F.when(F.isnan(x) | (F.abs(x) == F.lit(inf)), F.lit(None)).otherwise(x).alias(c))
+            cols.append(F.when(F.isnan(x) | (F.abs(x) == F.lit(inf)), F.lit(None)).otherwise(x).alias(name))
         else:
-            cols.append(F.col(f"`{c}`"))
+            cols.append(x.alias(name))
     return df.select(*cols), floating

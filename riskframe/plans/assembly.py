@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import safe_divide
 from riskframe.functions.text import sanitize_names
-from riskframe.operators.profiling import (apply_types, clear_nonfinite_columns, narrow_types, null_counts,
+from riskframe.operators.profiling import (apply_types, clear_nonfinite_columns, column_profile, narrow_types,
                                            quasi_constant_columns)
 from riskframe.operators.selection import kth_smallest
 from riskframe.plans.application import application_block, clean_applications
@@ -89,12 +89,11 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
     The wide table is materialised once (a reliable checkpoint in the shared
     checkpoint folder) so that the profiles and the final projection do not
     recompute the joins."""
-    df, _ = clear_nonfinite_columns(wide)
+    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns))
     if narrow:
         types = {r["column_name"]: r["narrow_type"] for r in narrow_types(df).collect()
                  if r["narrow_type"] != r["source_type"]}
         df = apply_types(df, types)
-    df = df.toDF(*sanitize_names(df.columns))
     checkpoint_root_ready(spark)
     df = df.checkpoint(eager=True)
     extra = {
@@ -104,10 +103,11 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
     extra = {k: v for k, v in extra.items() if all(c in df.columns for c in _inputs(k))}
     drop: list[str] = []
     if prune:
-        n, missing = null_counts(df)
-        drop = [c for c, k in missing.items() if n and k / n > SPARSE_LIMIT]
+        profile = column_profile(df)
+        n = profile["rows"]
+        drop = [c for c, k in profile["missing"].items() if n and k / n > SPARSE_LIMIT]
         kept = [c for c in df.columns if c not in drop]
-        drop += quasi_constant_columns(df, QUASI_CONSTANT_LIMIT, kept, protected=PROTECTED)
+        drop += quasi_constant_columns(df, QUASI_CONSTANT_LIMIT, kept, protected=PROTECTED, profile=profile)
     out = df.withColumns(extra).drop(*drop)
     return out.drop(*[c for c in FINAL_DROP_COLUMNS if c in out.columns])
 

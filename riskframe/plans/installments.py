@@ -73,8 +73,11 @@ def trends(flags: DataFrame, periods=TREND_PERIODS) -> DataFrame:
 
 def last_loan_stats(flags: DataFrame) -> DataFrame:
     """Thirteen statistics over the rows of the loan holding the applicant's
-    newest instalment (ties to the larger loan id)."""
-    last = flags.groupBy(ID).agg(F.max(F.struct("DAYS_INSTALMENT", LOAN))[LOAN].alias(LOAN))
+    newest instalment (ties to the larger loan id).  The newest day per
+    (applicant, loan) is a hash aggregate, so the struct maximum that picks
+    the loan runs over one row per loan, not per payment."""
+    per_loan = flags.groupBy(ID, LOAN).agg(F.max("DAYS_INSTALMENT").alias("_newest"))
+    last = per_loan.groupBy(ID).agg(F.max(F.struct("_newest", LOAN))[LOAN].alias(LOAN))
     rows = flags.join(last, [ID, LOAN], "left_semi")
     spec = {"DPD": ["sum", "mean", "max", "std"], "LATE_PAYMENT": ["count", "mean"],
             "PAID_OVER_AMOUNT": ["sum", "mean", "max", "min", "std"], "PAID_OVER": ["count", "mean"]}

@@ -100,9 +100,12 @@ def newest_found(logs: DataFrame, n: int = NEWEST_REQUESTS) -> DataFrame:
 def dashboard_metrics(logs: DataFrame, pred: DataFrame, n: int = NEWEST_REQUESTS) -> DataFrame:
     """Default rate (percent), mean stored score, mean latency and matched
     request count over the newest found lookups (a top-n per task, then one
-    merge); scores are pre-aggregated per id before the join."""
+    merge); only the scores of the window's ids are read and aggregated."""
     window = newest_found(logs, n)
-    per_id = pred.groupBy(F.col("sk_id_curr").cast("bigint").alias("_id")).agg(
+    # the window holds at most n rows, so its ids are a broadcast of proven size
+    ids = F.broadcast(window.select(F.col("sk_id_curr").cast("bigint").alias("_id")).distinct())
+    wanted = pred.join(ids, pred["sk_id_curr"].cast("bigint") == ids["_id"], "left_semi")
+    per_id = wanted.groupBy(F.col("sk_id_curr").cast("bigint").alias("_id")).agg(
         F.count(F.lit(1)).alias("_pairs"),
         F.count_if(F.col("proba_class_1") >= DECISION_THRESHOLD).alias("_defaults"),
         F.sum("proba_class_1").alias("_score"))
