@@ -98,3 +98,28 @@ def running_totals(df: DataFrame, group: str, order: str, values: Sequence[str],
     joined = local.join(offsets, ["_part", group], "left")
     return joined.select(*[c for c in df.columns],
                          *[(F.col(f"_local_{v}") + F.col(f"_off_{v}")).alias(f"cum_{v}") for v in values])
+
+
+def exact_group_median(df: DataFrame, keys: Sequence[str], value: str, name: str = "median") -> DataFrame:
+    """Exact median of ``value`` per group (middle two averaged), one row per
+    group with at least one non-missing value.
+
+    Values are counted per (group, value) with partial aggregation, cumulative
+    counts come from range-partitioned running totals, and each group's
+    middle ranks are located with plain aggregates - so no group's values
+    are ever buffered in a single task, however large the group."""
+    keys = list(keys)
+    cond = F.col(value).isNotNull()
+    for k in keys:
+        cond = cond & F.col(k).isNotNull()
+    v = F.col(value).cast("double")
+    rows = df.where(cond).select(F.struct(*keys).alias("_g"), v.alias("_v"))
+    counts = rows.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+    totals = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
+    cum = running_totals(counts, "_g", "_v", ["_c"]).join(totals, "_g")
+    lower = F.floor((F.col("_n") + 1) / 2)
+    upper = F.floor(F.col("_n") / 2) + 1
+    med = cum.groupBy("_g").agg(
+        F.min(F.when(F.col("cum__c") >= lower, F.col("_v"))).alias("_lo"),
+        F.min(F.when(F.col("cum__c") >= upper, F.col("_v"))).alias("_hi"))
+    return med.select(*[F.col("_g")[k].alias(k) for k in keys], ((F.col("_lo") + F.col("_hi")) / 2).alias(name))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import null_if, safe_divide
 from riskframe.functions.rowwise import age_band, row_excess_kurtosis, row_nan_stats, row_sum_present
 from riskframe.operators.encoding import apply_label_codes, fitted_label_codes, label_codes, string_columns
-from riskframe.operators.windows import group_stats_joined
+from riskframe.operators.windows import exact_group_median, group_stats_joined
 from riskframe.sources.tables import read_table
 
 ID = "SK_ID_CURR"
@@ -124,14 +124,24 @@ PEER_STATISTICS = [
 
 
 def add_peer_statistics(df: DataFrame, keys=PEER_KEYS, approx: bool = False) -> DataFrame:
-    """Nine statistics of each applicant's peer group, joined back to each row."""
-    aggs = []
-    for name, fn, col in PEER_STATISTICS:
-        if approx and fn is F.median:
-            aggs.append(F.percentile_approx(col, 0.5, 10000).alias(name))
-        else:
-            aggs.append(fn(col).alias(name))
-    return group_stats_joined(df, keys, aggs)
+    """Nine statistics of each applicant's peer group, joined back to each row.
+
+    Means and standard deviations are one partial aggregate.  The exact
+    median comes from value counts and distributed running totals, so a peer
+    group holding a large share of all applicants is never gathered in one
+    task; ``approx`` uses a mergeable quantile sketch instead."""
+    keys = list(keys)
+    aggs = [fn(col).alias(name) for name, fn, col in PEER_STATISTICS if fn is not F.median]
+    if approx:
+        aggs += [F.percentile_approx(col, 0.5, 10000).alias(name)
+                 for name, fn, col in PEER_STATISTICS if fn is F.median]
+        out = group_stats_joined(df, keys, aggs)
+    else:
+        out = group_stats_joined(df, keys, aggs)
+        for name, fn, col in PEER_STATISTICS:
+            if fn is F.median:
+                out = out.join(exact_group_median(df, keys, col, name), keys, "left").select(*out.columns, name)
+    return out.select(*df.columns, *[name for name, _, _ in PEER_STATISTICS])
 
 
 def application_block(app: DataFrame) -> DataFrame:
