@@ -11,14 +11,15 @@ from riskframe.functions.numeric import safe_divide
 from riskframe.functions.text import sanitize_names
 from riskframe.operators.profiling import (apply_types, clear_nonfinite_columns, column_profile, narrow_types,
                                            quasi_constant_columns)
+from riskframe.operators.aggregates import aggregate_segments_wide
 from riskframe.operators.selection import kth_smallest
 from riskframe.plans.application import application_block, clean_applications
 from riskframe.plans.bureau import bureau_block
 from riskframe.plans.credit_card import card_block
 from riskframe.plans.installments import installments_block
 from riskframe.plans.pos_cash import pos_block
-from riskframe.plans.previous import approved, previous_block
-from riskframe.session import scratch_path
+from riskframe.plans.previous import application_ratios, approved, previous_block
+from riskframe.session import checkpoint_root, scratch_path
 from riskframe.sources.sinks import read_back, replace_table
 from riskframe.sources.tables import read_table
 
@@ -94,32 +95,43 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
         types = {r["column_name"]: r["narrow_type"] for r in narrow_types(df).collect()
                  if r["narrow_type"] != r["source_type"]}
         df = apply_types(df, types)
-    checkpoint_root_ready(spark)
+    checkpoint_root(spark)
     df = df.checkpoint(eager=True)
-    extra = {
-        "ANNUITY_CREDIT_RATIO": safe_divide("GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN"),
-        "DEF_ESCALATION": F.col("DEF_60_CNT_SOCIAL_CIRCLE") - F.col("DEF_30_CNT_SOCIAL_CIRCLE"),
-    }
-    extra = {k: v for k, v in extra.items() if all(c in df.columns for c in _inputs(k))}
+    extra = {}
+    if {"GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN"} <= set(df.columns):
+        extra["ANNUITY_CREDIT_RATIO"] = safe_divide("GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN")
+    if {"DEF_60_CNT_SOCIAL_CIRCLE", "DEF_30_CNT_SOCIAL_CIRCLE"} <= set(df.columns):
+        extra["DEF_ESCALATION"] = F.col("DEF_60_CNT_SOCIAL_CIRCLE") - F.col("DEF_30_CNT_SOCIAL_CIRCLE")
     drop: list[str] = []
     if prune:
-        profile = column_profile(df)
-        n = profile["rows"]
-        drop = [c for c, k in profile["missing"].items() if n and k / n > SPARSE_LIMIT]
-        kept = [c for c in df.columns if c not in drop]
-        drop += quasi_constant_columns(df, QUASI_CONSTANT_LIMIT, kept, protected=PROTECTED, profile=profile)
+        sparse, quasi, _ = pruning_decisions(df)
+        drop = sparse + quasi
     out = df.withColumns(extra).drop(*drop)
     return out.drop(*[c for c in FINAL_DROP_COLUMNS if c in out.columns])
 
 
-def _inputs(name):
-    return {"ANNUITY_CREDIT_RATIO": ["GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN"],
-            "DEF_ESCALATION": ["DEF_60_CNT_SOCIAL_CIRCLE", "DEF_30_CNT_SOCIAL_CIRCLE"]}[name]
+def pruning_decisions(df: DataFrame) -> tuple[list[str], list[str], dict]:
+    """Columns dropped as sparse (more than 40 % missing) and, among the rest,
+    as quasi-constant (one value on at least 99 % of rows), with the profile
+    they were decided from."""
+    profile = column_profile(df)
+    n = profile["rows"]
+    sparse = [c for c, k in profile["missing"].items() if n and k / n > SPARSE_LIMIT]
+    kept = [c for c in df.columns if c not in sparse]
+    quasi = quasi_constant_columns(df, QUASI_CONSTANT_LIMIT, kept, protected=PROTECTED, profile=profile)
+    return sparse, quasi, profile
 
 
-def checkpoint_root_ready(spark: SparkSession) -> None:
-    from riskframe.session import checkpoint_root
+def pruning_report(spark: SparkSession, wide: DataFrame) -> DataFrame:
+    """Per column of the assembled table (cleared and renamed as the build
+    does): missing share and which pruning rule drops it."""
+    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns))
     checkpoint_root(spark)
+    df = df.checkpoint(eager=True)
+    sparse, quasi, profile = pruning_decisions(df)
+    n = profile["rows"]
+    rows = [(c, (profile["missing"][c] / n) if n else None, c in sparse, c in quasi) for c in df.columns]
+    return spark.createDataFrame(rows, "column_name string, null_share double, sparse boolean, quasi_constant boolean")
 
 
 def history_counts(app: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
@@ -160,14 +172,12 @@ def _raw(spark, base):
 def cross_ratio_features(spark: SparkSession, base: str) -> DataFrame:
     """The cross ratios per cleaned application, from the bureau,
     approved-loan and instalment aggregates they need."""
-    from riskframe.operators.aggregates import aggregate_segments_wide
     t = _raw(spark, base)
     app = clean_applications(t["application_train"]).withColumn(
         "CREDIT_TO_ANNUITY_RATIO", safe_divide("AMT_CREDIT", "AMT_ANNUITY"))
     bur = aggregate_segments_wide(t["bureau"], ID, [
         ("BUREAU_", None, {"AMT_CREDIT_SUM": ["mean"], "DAYS_CREDIT": ["mean"]}),
         ("BUREAU_ACTIVE_", F.col("CREDIT_ACTIVE") == "Active", {"AMT_CREDIT_SUM": ["sum"]})])
-    from riskframe.plans.previous import application_ratios
     prev = application_ratios(t["previous_application"])
     appr = aggregate_segments_wide(prev, ID, [("APPROVED_", approved(), {
         "AMT_CREDIT": ["min", "max", "mean"], "AMT_ANNUITY": ["max", "mean"],
@@ -193,6 +203,15 @@ def feature_table_build(spark: SparkSession, base: str, narrow: bool = False, pr
     return finish(spark, wide, narrow=narrow, prune=prune)
 
 
+def feature_pruning_report(spark: SparkSession, base: str) -> DataFrame:
+    """Which columns of the assembled feature table the build keeps, and why
+    the others go: the pruning rules applied to the unpruned table."""
+    t = _raw(spark, base)
+    wide = assemble(t["application_train"], t["bureau"], t["bureau_balance"], t["previous_application"],
+                    t["pos_cash_balance"], t["installments_payments"], t["credit_card_balance"])
+    return pruning_report(spark, wide)
+
+
 def applicant_history_counts(spark: SparkSession, base: str) -> DataFrame:
     t = _raw(spark, base)
     return history_counts(t["application_train"], t)

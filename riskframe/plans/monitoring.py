@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.text import id_from_text, id_text_reason
 from riskframe.session import scratch_path
-from riskframe.sources.sinks import append_table, read_back, replace_table
+from riskframe.sources.sinks import append_table, replace_table
 from riskframe.sources.tables import read_table
 
 # Served decision: default when the stored probability reaches this threshold.
@@ -83,10 +83,10 @@ def validate_requests(requests: DataFrame) -> DataFrame:
 def lookups(requests: DataFrame, pred: DataFrame) -> DataFrame:
     """Valid lookups joined to the stored scores, with the served decision;
     unknown ids are kept with a null score."""
-    valid = validate_requests(requests).where("valid")
-    scores = pred.select(F.col("sk_id_curr").cast("int").alias("sk_id_curr"), "proba_class_1",
+    valid = validate_requests(requests).where("valid").withColumn("_id", F.col("sk_id_curr").cast("bigint"))
+    scores = pred.select(F.col("sk_id_curr").cast("bigint").alias("_id"), "proba_class_1",
                          F.lit(True).alias("_found"))
-    j = valid.join(scores, "sk_id_curr", "left")
+    j = valid.join(scores, "_id", "left")
     return j.select("request_id", "user_id", "username", "sk_id_curr", "inference_time_ms",
                     F.coalesce("_found", F.lit(False)).alias("found"), "proba_class_1",
                     decision("proba_class_1").alias("predicted_class"), "requested_at")

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.functions.numeric import finite_or_null, ieee_divide, null_if, safe_divide
+from riskframe.functions.numeric import ieee_divide, null_if, safe_divide
 from riskframe.functions.text import sanitize_names
 from riskframe.operators.aggregates import aggregate_segments_long, aggregate_segments_wide
 from riskframe.operators.encoding import fit_one_hot

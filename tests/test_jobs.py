@@ -9,10 +9,9 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
-from tests.conftest import data_dir, duck
+from tests.conftest import data_dir
 
 from riskframe.operators.encoding import fit_one_hot
 from riskframe.operators.profiling import quasi_constant_columns, top_value_shares
@@ -253,3 +252,14 @@ def test_no_python_worker_in_native_plans(spark):
     for job in (installments.instalment_trends, assembly.cross_ratio_features, monitoring.monitoring_metrics):
         plan = job(spark, base)._jdf.queryExecution().executedPlan().toString()
         assert "Python" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_pruning_report_explains_the_built_table(spark):
+    base = data_dir("odd")
+    report = assembly.feature_pruning_report(spark, base).toPandas()
+    built = set(assembly.feature_table_build(spark, base).columns)
+    dropped = set(report.loc[report["sparse"] | report["quasi_constant"], "column_name"])
+    kept = set(report["column_name"]) - dropped - set(assembly.FINAL_DROP_COLUMNS)
+    assert kept == built - {"ANNUITY_CREDIT_RATIO", "DEF_ESCALATION"}
+    assert (report.loc[report["sparse"], "null_share"] > 0.4).all()
+    assert not report.loc[report["column_name"].isin(["SK_ID_CURR", "TARGET"]), "quasi_constant"].any()

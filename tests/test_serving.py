@@ -7,10 +7,9 @@ import os
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
-from tests.conftest import data_dir, duck
+from tests.conftest import data_dir
 
 from riskframe.plans import assembly, monitoring
 from riskframe.plans.scoring import score_and_store, score_table
