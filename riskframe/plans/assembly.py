@@ -151,16 +151,19 @@ def history_counts(app: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_counts(parent: DataFrame, child: DataFrame, key: str, name: str) -> DataFrame:
-    """Child rows whose key is missing or absent from the parent: one left
-    join against the parent's distinct keys and one aggregate."""
+    """Child rows whose key is missing or absent from the parent.  The child
+    is first reduced to one row per key (partial aggregation), so the join
+    with the parent's distinct keys moves keys, not rows."""
     keys = parent.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_known", F.lit(True))
-    tagged = child.select(key).join(keys, key, "left")
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    tagged = per_key.join(keys, key, "left")
     orphan = F.col("_known").isNull()
     return tagged.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(orphan).alias("orphan_rows"),
-        F.count_distinct(F.when(orphan, F.col(key))).alias("orphan_keys"),
-    ).select(F.lit(name).alias("table_name"), "rows", "orphan_rows", "orphan_keys")
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("rows"),
+        F.coalesce(F.sum(F.when(orphan, F.col("_rows"))), F.lit(0)).alias("orphan_rows"),
+        F.count_if(orphan & F.col(key).isNotNull()).alias("orphan_keys"),
+    ).select(F.lit(name).alias("table_name"), F.col("rows").cast("bigint"), F.col("orphan_rows").cast("bigint"),
+             "orphan_keys")
 
 
 # ---------------------------------------------------------------- jobs
@@ -237,7 +240,8 @@ def extract_subset(spark: SparkSession, tables: dict[str, DataFrame], n: int, ou
     ids = kept.select(ID)
     parts = {"application_train": kept}
     for c in CHILD_TABLES:
-        parts[c] = tables[c].join(ids, ID, "left_semi").select(*tables[c].columns)
+        child = tables[c] if cut is None else tables[c].where(F.col(ID) <= F.lit(cut))  # pruned at the scan
+        parts[c] = child.join(ids, ID, "left_semi").select(*tables[c].columns)
     credits = parts["bureau"].select("SK_ID_BUREAU").where(F.col("SK_ID_BUREAU").isNotNull())
     parts["bureau_balance"] = (tables["bureau_balance"].join(credits, "SK_ID_BUREAU", "left_semi")
                                .select(*tables["bureau_balance"].columns))
