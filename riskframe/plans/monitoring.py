@@ -118,11 +118,15 @@ def dashboard_metrics(logs: DataFrame, pred: DataFrame, n: int = NEWEST_REQUESTS
         pairs.cast("bigint").alias("n_clients"))
 
 
-def histogram(pred: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
+def histogram(pred: DataFrame, bins: int = HISTOGRAM_BINS, input_limit: int | None = None) -> DataFrame:
     """Scores per (bin, risk label) over equal-width bins on [0, 1]; the
-    edge comparisons are exact so a score on an edge opens the next bin."""
+    edge comparisons are exact so a score on an edge opens the next bin.
+    ``input_limit`` reproduces the dashboard's optional unordered cap on the
+    scores read; by default every score counts."""
     p = F.col("proba_class_1")
     rows = pred.where((p >= 0) & (p <= 1))
+    if input_limit is not None:
+        rows = rows.limit(input_limit)
     guess = F.floor(p * bins).cast("int") + 1
     low = (guess - 1) / F.lit(float(bins))
     high = guess / F.lit(float(bins))

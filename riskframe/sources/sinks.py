@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Text timestamps keep microseconds, so a table survives a CSV round trip.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Drop and rewrite the table at ``path`` (the stored predictions, a feature table)."""
     writer = df.write.mode("overwrite").format(fmt)
     if fmt == "csv":
-        writer = writer.option("header", True)
+        writer = writer.options(header=True, timestampNTZFormat=TIMESTAMP_FORMAT, timestampFormat=TIMESTAMP_FORMAT)
     writer.save(path)
 
 

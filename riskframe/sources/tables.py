@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a CSV file with a header row and a declared schema."""
-    return spark.read.csv(path, header=True, schema=schema, mode="PERMISSIVE")
+def read_csv_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Read a CSV file with a header row and a declared schema (a StructType,
+    or the name of a source table whose schema is declared in ``schemas``)."""
+    if isinstance(schema, str):
+        from riskframe.sources.schemas import SCHEMAS
+        schema = SCHEMAS[schema]
+    from riskframe.sources.sinks import TIMESTAMP_FORMAT
+    return (spark.read.schema(schema)
+            .options(header=True, mode="PERMISSIVE", enforceSchema=False,
+                     timestampNTZFormat=TIMESTAMP_FORMAT, timestampFormat=TIMESTAMP_FORMAT)
+            .csv(path))
