@@ -14,7 +14,9 @@ def build_session(master: str | None = None, app_name: str = "riskframe",
     """Return a session with the settings the jobs rely on.
 
     AQE stays on so that joins against small aggregates become broadcasts only
-    after their real size is known, and skewed partitions are split at run time.
+    after their real size is known, skewed partitions are split at run time,
+    and a generous ``shuffle_partitions`` is coalesced to partitions of about
+    128 MB.  Scans split Parquet into 256 MB partitions.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -23,6 +25,8 @@ def build_session(master: str | None = None, app_name: str = "riskframe",
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+               .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(128 * 1024 * 1024))
+               .config("spark.sql.files.maxPartitionBytes", str(256 * 1024 * 1024))
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
                .config("spark.ui.enabled", "false"))
