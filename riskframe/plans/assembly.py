@@ -90,7 +90,7 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
     The wide table is materialised once (a reliable checkpoint in the shared
     checkpoint folder) so that the profiles and the final projection do not
     recompute the joins."""
-    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns))
+    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns, case_insensitive=True))
     if narrow:
         types = {r["column_name"]: r["narrow_type"] for r in narrow_types(df).collect()
                  if r["narrow_type"] != r["source_type"]}
@@ -125,7 +125,7 @@ def pruning_decisions(df: DataFrame) -> tuple[list[str], list[str], dict]:
 def pruning_report(spark: SparkSession, wide: DataFrame) -> DataFrame:
     """Per column of the assembled table (cleared and renamed as the build
     does): missing share and which pruning rule drops it."""
-    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns))
+    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns, case_insensitive=True))
     checkpoint_root(spark)
     df = df.checkpoint(eager=True)
     sparse, quasi, profile = pruning_decisions(df)

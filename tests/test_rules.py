@@ -94,3 +94,5 @@ def test_name_cleaning_and_collisions():
     # the source's scheme would give a, a_1, a_1; counting up keeps every name unique
     assert sanitize_names(["a", "a", "a_1"]) == ["a", "a_1", "a_1_1"]
     assert sanitize_names(["x y", "x_y", "x-y"]) == ["x_y", "x_y_1", "x_y_2"]
+    assert sanitize_names(["A b", "a_B"]) == ["A_b", "a_B"]
+    assert sanitize_names(["A b", "a_B"], case_insensitive=True) == ["A_b", "a_B_1"]
