@@ -135,14 +135,18 @@ def pruning_report(spark: SparkSession, wide: DataFrame) -> DataFrame:
 
 
 def history_counts(app: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
-    """Rows each child table holds per applicant (0 when none); each count is
-    a partial aggregate joined to the applicants."""
-    out = app.select(ID)
+    """Rows each child table holds per applicant (0 when none).  The child
+    keys are tagged with their table and unioned, so one partial aggregate
+    and one join to the applicants cover all five tables."""
     names = {"bureau": "bureau_rows", "previous_application": "previous_rows", "pos_cash_balance": "pos_rows",
              "installments_payments": "instalment_rows", "credit_card_balance": "card_rows"}
-    for table, col in names.items():
-        counts = children[table].groupBy(ID).agg(F.count(F.lit(1)).alias(col))
-        out = out.join(counts, ID, "left").withColumn(col, F.coalesce(F.col(col), F.lit(0)).cast("bigint"))
+    keys = None
+    for i, table in enumerate(names):
+        part = children[table].select(ID, F.lit(i).alias("_t"))
+        keys = part if keys is None else keys.unionByName(part)
+    counts = keys.groupBy(ID).agg(*[F.count_if(F.col("_t") == i).alias(col) for i, col in enumerate(names.values())])
+    out = app.select(ID).join(counts, ID, "left").select(
+        ID, *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in names.values()])
     none = None
     for col in names.values():
         c = F.col(col) == 0
