@@ -149,13 +149,14 @@ def application_block(app: DataFrame) -> DataFrame:
     band, external-score statistics, ratios, peer statistics, label codes and
     the drop list, in that order."""
     text_cols = string_columns(app)
-    df = clean_applications(app)
-    df = df.withColumns(document_stats_columns(df))
+    clean = clean_applications(app)
+    # the codes depend only on the cleaned rows, so fit them before enrichment
+    codes = fitted_label_codes(label_codes(clean, text_cols, ID))
+    df = clean.withColumns(document_stats_columns(clean))
     df = df.withColumn("AGE_RANGE", age_band("DAYS_BIRTH"))
     df = df.withColumns(ext_source_columns())
     df = df.withColumns(ratio_columns())
     df = add_peer_statistics(df)
-    codes = fitted_label_codes(label_codes(df, text_cols, ID))
     df = apply_label_codes(df, codes, text_cols)
     return df.drop(*[c for c in APPLICATION_DROP_COLUMNS if c in df.columns])
 

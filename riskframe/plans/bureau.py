@@ -81,7 +81,7 @@ def cohort_means(credits: DataFrame) -> DataFrame:
 def enriched_credits(bureau: DataFrame, bb: DataFrame) -> DataFrame:
     """Credits with ratios, one-hot categories, status shares and cohort means."""
     credits = credit_ratios(bureau)
-    model = fit_one_hot(credits, ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"])
+    model = fit_one_hot(bureau, ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"])
     credits = model.transform(credits, drop_source=False)
     credits = with_status_shares(credits, bb)
     cohorts = cohort_means(credits).drop("credits")
