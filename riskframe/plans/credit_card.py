@@ -19,7 +19,7 @@ CARD_PERIODS = [12, 24, 48]
 
 def usage_ratios(cc: DataFrame) -> DataFrame:
     """Limit use, payment over minimum due, late flag and ATM drawings over
-    limit, with IEEE division; the source's AMT_RECIVABLE is renamed."""
+    limit, with IEEE division; the input's misspelt AMT_RECIVABLE is renamed."""
     out = cc.withColumnsRenamed({"AMT_RECIVABLE": "AMT_RECEIVABLE"}) if "AMT_RECIVABLE" in cc.columns else cc
     return out.withColumns({
         "LIMIT_USE": ieee_divide("AMT_BALANCE", "AMT_CREDIT_LIMIT_ACTUAL"),

@@ -258,7 +258,7 @@ CREDIT_CARD_AGG = {
     "LATE_PAYMENT": ["max", "sum"],
 }
 
-# Cards active in the last 12, 24 or 48 months (prefix INS_<k>M_, as named in the source).
+# Cards active in the last 12, 24 or 48 months (prefix INS_<k>M_, the name the feature table has always used).
 CREDIT_CARD_TIME_AGG = {
     "CNT_DRAWINGS_ATM_CURRENT": ["mean"],
     "SK_DPD": ["max", "sum"],

@@ -91,7 +91,7 @@ def test_name_cleaning_and_collisions():
     assert clean_name("NAME_TYPE_SUITE_Spouse, partner") == "NAME_TYPE_SUITE_Spouse_partner"
     assert clean_name("___") == "feature"
     assert clean_name("CODE_Café") == "CODE_Caf"
-    # the source's scheme would give a, a_1, a_1; counting up keeps every name unique
+    # a plain suffix scheme would give a, a_1, a_1; counting up keeps every name unique
     assert sanitize_names(["a", "a", "a_1"]) == ["a", "a_1", "a_1_1"]
     assert sanitize_names(["x y", "x_y", "x-y"]) == ["x_y", "x_y_1", "x_y_2"]
     assert sanitize_names(["A b", "a_B"]) == ["A_b", "a_B"]

@@ -1,4 +1,4 @@
-"""Scoring contract with a stub model, lookups with logging, the quarantine
+"""Scoring output with a stub model, lookups with logging, the quarantine
 table, dashboard edge cases and the debugging extract."""
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def _features(spark, with_target=True):
     return df if with_target else df.drop("TARGET")
 
 
-def test_stub_model_scores_follow_the_output_contract(spark):
+def test_stub_model_scores_have_the_output_columns(spark):
     out = score_table(_features(spark), StubModel()).orderBy("sk_id_curr").collect()
     assert [r["predicted_class"] for r in out] == [0, 1, 0]
     assert [r["proba_class_1"] for r in out] == [0.2, 0.7, 0.1]
