@@ -4,6 +4,8 @@ a coherent debugging extract."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ from riskframe.session import checkpoint_root, scratch_path
 from riskframe.sources.sinks import read_back, replace_table
 from riskframe.sources.tables import read_table
 
+LOG = logging.getLogger(__name__)
+
 ID = "SK_ID_CURR"
 TARGET = "TARGET"
 RAW_TABLES = ["application_train", "bureau", "bureau_balance", "previous_application",
@@ -90,13 +94,15 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
     The wide table is materialised once (a reliable checkpoint in the shared
     checkpoint folder) so that the profiles and the final projection do not
     recompute the joins."""
-    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns, case_insensitive=True))
+    observed, observation = observe_nonfinite(wide)
+    df, _ = clear_nonfinite_columns(observed, rename=sanitize_names(wide.columns, case_insensitive=True))
     if narrow:
         types = {r["column_name"]: r["narrow_type"] for r in narrow_types(df).collect()
                  if r["narrow_type"] != r["source_type"]}
         df = apply_types(df, types)
     checkpoint_root(spark)
     df = df.checkpoint(eager=True)
+    LOG.info("feature table: %s infinite or NaN cells cleared", observation.get.get("nonfinite_cells"))
     extra = {}
     if {"GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN"} <= set(df.columns):
         extra["ANNUITY_CREDIT_RATIO"] = safe_divide("GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN")
@@ -110,6 +116,21 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
     return out.drop(*[c for c in FINAL_DROP_COLUMNS if c in out.columns])
 
 
+def observe_nonfinite(df: DataFrame):
+    """Attach an observation counting the infinite or NaN cells of the
+    floating columns; it is filled by the first action on the frame, at no
+    extra pass."""
+    from pyspark.sql import Observation
+    from pyspark.sql.types import DoubleType, FloatType
+    terms = [F.when(F.isnan(F.col(f"`{f.name}`")) | (F.abs(F.col(f"`{f.name}`")) == F.lit(float("inf"))), 1)
+             .otherwise(0) for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    while len(terms) > 1:  # a balanced sum keeps the expression shallow
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    obs = Observation("cleared")
+    total = terms[0] if terms else F.lit(0)
+    return df.observe(obs, F.sum(total).alias("nonfinite_cells")), obs
+
+
 def pruning_decisions(df: DataFrame) -> tuple[list[str], list[str], dict]:
     """Columns dropped as sparse (more than 40 % missing) and, among the rest,
     as quasi-constant (one value on at least 99 % of rows), with the profile

@@ -263,3 +263,23 @@ def test_pruning_report_explains_the_built_table(spark):
     assert kept == built - {"ANNUITY_CREDIT_RATIO", "DEF_ESCALATION"}
     assert (report.loc[report["sparse"], "null_share"] > 0.4).all()
     assert not report.loc[report["column_name"].isin(["SK_ID_CURR", "TARGET"]), "quasi_constant"].any()
+
+
+def test_block_feature_counts(spark):
+    from riskframe.plans import bureau, previous
+    base = data_dir("sf0.1")
+    b = bureau.bureau_features(spark, base)
+    assert len(b.columns) == 1 + 155
+    p = previous.previous_application_features(spark, base)
+    shares = [c for c in p.columns if c.startswith("PREV_") and c.endswith("_MEAN")
+              and any(c.startswith(f"PREV_{k}_") for k in previous.CATEGORY_COLUMNS)]
+    assert len(p.columns) - 1 - len(shares) == 172
+
+
+def test_cleared_cells_are_counted(spark):
+    # made-up rows with three non-finite cells
+    df = spark.createDataFrame([(float("inf"), 1.0, 1), (float("nan"), float("-inf"), 2), (2.0, None, 3)],
+                               "a double, b double, c int")
+    observed, obs = assembly.observe_nonfinite(df)
+    observed.write.format("noop").mode("overwrite").save()
+    assert obs.get["nonfinite_cells"] == 3
