@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -50,19 +51,16 @@ class _Slots(dict):
 
 
 class TokenCache:
-    """Token ids of text chunks, each distinct chunk encoded once.
+    """Token ids of text chunks, each frequent chunk encoded once.
 
     Corpora repeat words, so encoding a chunk once and copying its ids is
-    several times faster than encoding whole texts.  ``limit`` bounds the
-    number of remembered chunks, hence the memory of a worker; beyond it the
-    cache starts anew, which changes nothing but the time taken.
+    several times faster than encoding whole texts.  The first ``limit`` chunks
+    are remembered, which bounds the memory of a worker and has room for all
+    frequent ones; others are encoded wherever they occur.
     """
 
-    def __init__(self, encode_batch: Callable[[list[str]], Iterable[list[int]]], limit: int = 400_000) -> None:
+    def __init__(self, encode_batch: Callable[[list[str]], Iterable[list[int]]], limit: int = 800_000) -> None:
         self._encode, self._limit = encode_batch, limit
-        self._clear()
-
-    def _clear(self) -> None:
         self._slots = _Slots()
         self._ids = np.empty(1 << 16, np.uint32)
         self._start = np.zeros(1 << 14, np.int64)
@@ -81,20 +79,19 @@ class TokenCache:
         fresh = self._slots.fresh
         encoded = [np.asarray(ids, np.uint32) for ids in self._encode(fresh)]
         counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        first, total = len(self._slots) - len(fresh), int(counts.sum())
-        self._ids = self._grown(self._ids, self._used + total)
+        first, end = len(self._slots) - len(fresh), self._used + int(counts.sum())
+        self._ids = self._grown(self._ids, end)
         self._start = self._grown(self._start, len(self._slots))
         self._count = self._grown(self._count, len(self._slots))
-        self._ids[self._used:self._used + total] = np.concatenate(encoded)
+        self._ids[self._used:end] = np.concatenate(encoded)
         self._start[first:len(self._slots)] = self._used + np.cumsum(counts) - counts
         self._count[first:len(self._slots)] = counts
-        self._used += total
-        fresh.clear()
+        if len(self._slots) <= self._limit:
+            self._used = end
+            fresh.clear()
 
     def encode(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all chunks in order, and how many each chunk has."""
-        if len(self._slots) > self._limit:
-            self._clear()
         slots = np.fromiter(map(self._slots.__getitem__, chunks), np.int64, len(chunks))
         if self._slots.fresh:
             self._learn()
@@ -102,18 +99,53 @@ class TokenCache:
         ends = np.cumsum(counts)
         total = int(ends[-1]) if len(ends) else 0
         where = np.repeat(self._start[slots] - ends + counts, counts) + np.arange(total)
+        for chunk in self._slots.fresh:  # beyond the limit: their slots are free again
+            del self._slots[chunk]
+        self._slots.fresh.clear()
         return self._ids[where], counts
 
 
-def library_cache(path: str) -> TokenCache:
-    """A cache over a ``tokenizers`` vocabulary file.  Strings of special
-    tokens inside a text are ordinary text."""
+#: How byte-level vocabularies write bytes: printable ones as they are, the others from code point 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
+@cache
+def library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
+    """Encode chunks with a byte-level ``tokenizers`` vocabulary file.  Strings
+    of special tokens inside a text are ordinary text.
+
+    A word of plain letters is one unit to the vocabulary's split pattern, so it
+    goes to the merge rules directly, which halves its time."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
-    return TokenCache(lambda texts: (e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+    merge, lower_case = tokenizer.model.tokenize, tokenizer.normalizer is not None
+
+    def encode(texts: list[str]) -> list[list[int]]:
+        out: list[list[int]] = []
+        others = []
+        for k, text in enumerate(texts):
+            word = text[1:] if text[:1] == " " else text
+            if word.isalpha() and max(word) < "\u0100":
+                written = (word.lower() if lower_case else text).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                out.append([t.id for t in merge(written)])
+            else:
+                out.append([])
+                others.append(k)
+        for k, e in zip(others, tokenizer.encode_batch_fast([texts[k] for k in others], add_special_tokens=False)):
+            out[k] = e.ids
+        return out
+
+    return encode
+
+
+@cache
+def library_cache(path: str) -> TokenCache:
+    """The cache of this process over a vocabulary file; later tasks go on with it."""
+    return TokenCache(library_encoder(path))
 
 
 def map_texts(documents: DataFrame, begin: Callable[[], Callable[[list[bytes]], list[pa.Array]]], schema: str,

@@ -85,13 +85,13 @@ def fertility_verdicts(documents: DataFrame, vocabulary: str) -> DataFrame:
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in SLACK]
     bands = (measured.groupBy("lang", "length_class").agg(F.count("*").alias("members"), *quartiles)
              .where(F.col("members") >= MIN_GROUP))
-    outside = F.lit(False)
+    outside = F.lit(False)  # of the bands there are at most some twenty per language, so they are broadcast
     for measure, slack in SLACK.items():
         low, high = F.col(f"{measure}_band")[0], F.col(f"{measure}_band")[1]
         reach = REACH * (high - low) + slack
         outside |= F.coalesce(~F.col(measure).between(low - reach, high + reach), F.lit(False))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measured.join(bands, ["lang", "length_class"], "left").select(
+    return measured.join(F.broadcast(bands), ["lang", "length_class"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & ~outside).alias("kept"), "chars_per_token", "byte_share", "entropy")
 

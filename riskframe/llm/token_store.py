@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.common import WHITE, library_cache, read_documents, vocabulary_path
+from riskframe.llm.common import WHITE, library_cache, library_encoder, read_documents, vocabulary_path
 from riskframe.session import scratch_path
 
 SCALE_BITS = 20
@@ -40,6 +41,8 @@ LANES = 512
 BLOCK = 1 << 18
 CHECKPOINT = 256
 END_ID = 2
+#: Distinct chunks that a task counts before it hands them on.
+HELD_CHUNKS = 400_000
 _LOW = np.uint64(1 << 31)
 #: White space opens a chunk: no token of a byte-level vocabulary spans the place before it.
 _CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
@@ -162,19 +165,35 @@ def _encoder(vocabulary: str, end_id: int):
 
 
 def token_counts(documents: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """(token, n): how often each id occurs in all texts."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total = _encoder(vocabulary, end_id), np.zeros(1 << 16, np.int64)
+    """(token, n): how often each id occurs in all texts.  Chunks of text are
+    counted first, so each distinct one is encoded once."""
+    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: Counter[str] = Counter()
+
+        def rows() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["chunk", "n"])
+
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                found = np.bincount(encode(text))
-                if len(found) > len(total):
-                    total = np.append(total, np.zeros(len(found) - len(total), np.int64))
-                total[:len(found)] += found
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int64()), pa.array(total[seen], pa.int64())], ["token", "n"])
-
-    return documents.select("text").mapInArrow(count, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+                found.update(_CHUNK.findall(text or ""))
+                found[""] += 1  # the end of a text
+                if len(found) > HELD_CHUNKS:
+                    yield rows()
+                    found.clear()
+        yield rows()
+
+    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, total = library_encoder(vocabulary), Counter()
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            encoded = [ids if text else [end_id] for text, ids in zip(texts, encode(texts))]
+            times = np.repeat(batch.column(1).to_numpy(), [len(ids) for ids in encoded])
+            ids, place = np.unique(np.array([i for ids in encoded for i in ids], np.int64), return_inverse=True)
+            total.update(dict(zip(ids.tolist(), np.bincount(place, times, len(ids)).astype(np.int64).tolist())))
+        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array(total.values(), pa.int64())], ["token", "n"])
+
+    counted = documents.select("text").mapInArrow(chunks, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
+    return counted.mapInArrow(tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
 
 
 def write_store(documents: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:

@@ -38,7 +38,7 @@ def test_cuts_cost_no_more_than_the_best_of_all_choices():
 
 def test_every_token_lies_in_one_piece(spark):
     # Made-up texts: missing, empty, odd white space, one far longer than the settling horizon.
-    texts = [None, "", "One. Two! Three?\x1cx 漢字。 <|endoftext|>", "no stop " * 9000, "A sentence of words. " * 80_000] + ["Some words here. And more."] * 900
+    texts = [None, "", "One. Two! Three?\x1cx 漢字。 <|endoftext|> Été ŒUVRE Straße ΣΑΣ İx ª", "no stop " * 9000, "A sentence of words. " * 80_000] + ["Some words here. And more."] * 900
     rows = [(k if k else None, t, 1) for k, t in enumerate(texts)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, length int").repartition(5)
     got = packing.pack_documents(docs, VOCABULARY).toPandas()

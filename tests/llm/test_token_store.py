@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskframe.llm import token_store as ts
-from riskframe.llm.common import library_cache, vocabulary_path
+from riskframe.llm.common import TokenCache, library_cache, library_encoder, vocabulary_path
 from riskframe.session import scratch_path
 
 VOCABULARY = vocabulary_path("byte_bpe_50k.json")
@@ -31,14 +31,15 @@ def plain_ids(text):
 def test_cached_encoding_equals_the_library_on_random_text():
     encode = ts._encoder(VOCABULARY, ts.END_ID)
     rng = random.Random(3)
-    for text in [*ODD, *("".join(rng.choices("ab1'! \n\t\xa0 é\x1c\x85.", k=60)) for _ in range(300))]:
+    for text in [*ODD, *("".join(rng.choices("ab1'! \n\t\xa0 é\x1c\x85.", k=60)) for _ in range(300)),
+                 *(" ".join("".join(rng.choices("abtheingÉéßñªœΣс", k=rng.randint(1, 12))) for _ in range(8)) for _ in range(300))]:
         assert encode(text).tolist() == plain_ids(text), repr(text)
 
 
-def test_cache_starts_anew_beyond_its_limit():
-    cache, small = library_cache(VOCABULARY), library_cache(VOCABULARY)
+def test_cache_beyond_its_limit():
+    cache, small = library_cache(VOCABULARY), TokenCache(library_encoder(VOCABULARY))
     small._limit = 2
-    for words in (["a", " bc", " de"], [" fg", "a"], [], [" bc", " bc"]):
+    for words in (["a", " bc", " de"], [" fg", "a"], [], [" bc", " bc"], [" xy zz", "a", " xy zz"], [" new", " de"]):
         assert cache.encode(words)[0].tolist() == small.encode(words)[0].tolist()
 
 
