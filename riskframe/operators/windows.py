@@ -79,14 +79,15 @@ def running_totals(df: DataFrame, group: str, order: str, values: Sequence[str],
     ``order`` (which must be unique within a group), computed without putting
     a whole group into one task.
 
-    The rows are range-partitioned on ``(group, order)``; each partition
-    computes local running sums, partition totals per group give offsets, and
-    the offsets (one row per partition and group) are joined back.
+    Quantiles of ``order`` over all rows, fixed once as literals, cut each group
+    into parts of bounded size; each part computes local running sums, part
+    totals give offsets, and the offsets are joined back.  ``order`` is numeric.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(parts, group, order)
-              .withColumn("_part", F.spark_partition_id()))
+    edges = sorted(set(df.select(F.col(order).cast("double").alias("_order")).approxQuantile("_order", [k / parts for k in range(1, parts)], 0.25 / parts)))
+    part = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge <= F.col(order))) if edges else F.lit(0)
+    ranged = df.withColumn("_part", part)
     w_local = (Window.partitionBy("_part", group).orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(v).over(w_local).alias(f"_local_{v}") for v in values])

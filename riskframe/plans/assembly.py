@@ -87,8 +87,8 @@ def assemble(app: DataFrame, bureau: DataFrame, bb: DataFrame, prev: DataFrame,
     return cross_ratios(df)
 
 
-def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bool = True) -> DataFrame:
-    """Clear infinities, optionally narrow types, sanitize names, then drop
+def finish(spark: SparkSession, wide: DataFrame, narrow: bool = True, prune: bool = True) -> DataFrame:
+    """Clear infinities, sanitize names, narrow types, then drop
     sparse and quasi-constant columns and add the last two features.
 
     The wide table is materialised once (a reliable checkpoint in the shared
@@ -96,10 +96,6 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
     recompute the joins."""
     observed, observation = observe_nonfinite(wide)
     df, _ = clear_nonfinite_columns(observed, rename=sanitize_names(wide.columns, case_insensitive=True))
-    if narrow:
-        types = {r["column_name"]: r["narrow_type"] for r in narrow_types(df).collect()
-                 if r["narrow_type"] != r["source_type"]}
-        df = apply_types(df, types)
     checkpoint_root(spark)
     df = df.checkpoint(eager=True)
     LOG.info("feature table: %s infinite or NaN cells cleared", observation.get.get("nonfinite_cells"))
@@ -113,6 +109,10 @@ def finish(spark: SparkSession, wide: DataFrame, narrow: bool = False, prune: bo
         sparse, quasi, _ = pruning_decisions(df)
         drop = sparse + quasi
     out = df.withColumns(extra).drop(*drop)
+    if narrow:
+        types = {r["column_name"]: r["narrow_type"] for r in narrow_types(out).collect()
+                 if r["narrow_type"] != r["source_type"]}
+        out = apply_types(out, types)
     return out.drop(*[c for c in FINAL_DROP_COLUMNS if c in out.columns])
 
 
@@ -224,7 +224,7 @@ def credit_to_income_exposure(spark: SparkSession, base: str) -> DataFrame:
         "CURRENT_TO_APPROVED_CREDIT_MEAN_RATIO")
 
 
-def feature_table_build(spark: SparkSession, base: str, narrow: bool = False, prune: bool = True) -> DataFrame:
+def feature_table_build(spark: SparkSession, base: str, narrow: bool = True, prune: bool = True) -> DataFrame:
     t = _raw(spark, base)
     wide = assemble(t["application_train"], t["bureau"], t["bureau_balance"], t["previous_application"],
                     t["pos_cash_balance"], t["installments_payments"], t["credit_card_balance"])

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.operators.encoding import dummy_counts, fit_one_hot
+from riskframe.operators.encoding import dummy_counts
 from riskframe.plans.previous import CATEGORY_COLUMNS
 from riskframe.sources.tables import read_table
 
@@ -23,6 +23,6 @@ def one_hot_encoding(spark: SparkSession, base: str) -> DataFrame:
     out = None
     for table, cols in ONE_HOT_COLUMNS.items():
         df = read_table(spark, base, table)
-        part = dummy_counts(df, fit_one_hot(df, cols), table)
+        part = dummy_counts(df, cols, table)
         out = part if out is None else out.unionByName(part)
     return out

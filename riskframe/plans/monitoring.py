@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.functions.text import id_from_text, id_text_reason
-from riskframe.session import scratch_path
+from riskframe.session import checkpoint_root, scratch_path
 from riskframe.sources.sinks import append_table, replace_table
 from riskframe.sources.tables import read_table
 
@@ -118,15 +118,11 @@ def dashboard_metrics(logs: DataFrame, pred: DataFrame, n: int = NEWEST_REQUESTS
         pairs.cast("bigint").alias("n_clients"))
 
 
-def histogram(pred: DataFrame, bins: int = HISTOGRAM_BINS, input_limit: int | None = None) -> DataFrame:
+def histogram(pred: DataFrame, bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Scores per (bin, risk label) over equal-width bins on [0, 1]; the
-    edge comparisons are exact so a score on an edge opens the next bin.
-    ``input_limit`` reproduces the dashboard's optional unordered cap on the
-    scores read; by default every score counts."""
+    edge comparisons are exact so a score on an edge opens the next bin.  Every score counts."""
     p = F.col("proba_class_1")
     rows = pred.where((p >= 0) & (p <= 1))
-    if input_limit is not None:
-        rows = rows.limit(input_limit)
     guess = F.floor(p * bins).cast("int") + 1
     low = (guess - 1) / F.lit(float(bins))
     high = guess / F.lit(float(bins))
@@ -209,9 +205,10 @@ def request_validation(spark: SparkSession, base: str, quarantine: str | None =
 
 def score_lookup(spark: SparkSession, base: str, log_path: str | None = None) -> DataFrame:
     """Serve the typed lookups and append one request-log row per valid
-    request (unknown ids with a null score); invalid text is not logged."""
+    request (unknown ids with a null score); invalid text is not logged.
+    Without ``log_path`` all runs append to one log below the checkpoint folder."""
     result = lookups(read_table(spark, base, "lookup_requests"), read_table(spark, base, "predictions"))
-    log_path = log_path or scratch_path(spark, "prediction_logs")
+    log_path = log_path or f"{checkpoint_root(spark)}/prediction_logs"
     append_table(result.select(*LOG_COLUMNS), log_path)
     return result
 

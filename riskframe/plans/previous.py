@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import ieee_divide, null_if, safe_divide
 from riskframe.functions.text import sanitize_names
 from riskframe.operators.aggregates import aggregate_segments_long, aggregate_segments_wide
-from riskframe.operators.encoding import fit_one_hot
+from riskframe.operators.encoding import category_values, fit_one_hot
 from riskframe.plans import specs
 from riskframe.sources.tables import read_table
 
@@ -122,21 +122,15 @@ def category_shares_long(prev: DataFrame, columns=CATEGORY_COLUMNS) -> DataFrame
     holding that value (rows with a missing value stay in the denominator),
     for every value the column takes anywhere.
 
-    The vocabulary is fitted first (bounded by the categories), the shares
-    are one wide aggregate, and the wide row is unpivoted to long form."""
-    model = fit_one_hot(prev, columns)
-    aggs, names = [], []
-    for c, vals in model.vocabulary.items():
-        for i, v in enumerate(vals):
-            name = f"_s_{len(names)}"
-            aggs.append(F.avg(F.when(F.col(c) == v, 1.0).otherwise(0.0)).alias(name))
-            names.append((name, c, v))
-    if not names:
-        return prev.sparkSession.createDataFrame([], f"{ID} bigint, column_name string, value string, share double")
-    wide = prev.groupBy(ID).agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.lit(v).alias("value"), F.col(n).alias("share"))
-                      for n, c, v in names])
-    return wide.select(ID, F.inline(cells))
+    Shares are counted in long form.  The values are gathered in one row, from
+    which every applicant gets one row per value, as the result asks for."""
+    values = category_values(prev, columns).agg(F.collect_set(F.struct("column_name", "value")).alias("_values"))
+    rows = prev.groupBy(ID).agg(F.count(F.lit(1)).alias("_rows"))
+    grid = rows.crossJoin(F.broadcast(values)).select(F.col(ID), "_rows", F.inline("_values"))
+    held = (prev.select(F.col(ID).alias("_id"), *[F.col(c).cast("string") for c in columns]).unpivot("_id", list(columns), "_column", "_value")
+            .where(F.col("_value").isNotNull()).groupBy("_id", "_column", "_value").agg(F.count(F.lit(1)).alias("_held")))
+    same = F.col(ID).eqNullSafe(F.col("_id")) & (F.col("column_name") == F.col("_column")) & (F.col("value") == F.col("_value"))
+    return grid.join(held, same, "left").select(ID, "column_name", "value", (F.coalesce("_held", F.lit(0)) / F.col("_rows")).alias("share"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -236,7 +230,7 @@ def feature_name_sanitizing(spark: SparkSession, base: str) -> DataFrame:
 
 def previous_application_features(spark: SparkSession, base: str) -> DataFrame:
     return previous_block(read_table(spark, base, "previous_application"),
-                          read_table(spark, base, "installments_payments"))
+                          read_table(spark, base, "installments_payments"), include_late=True)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)

@@ -17,6 +17,7 @@ from riskframe.operators.encoding import fit_one_hot
 from riskframe.operators.profiling import quasi_constant_columns, top_value_shares
 from riskframe.operators.selection import kth_smallest
 from riskframe.operators.windows import running_totals
+from riskframe.plans.previous import category_shares_long
 from riskframe.plans import application, assembly, drift, installments, monitoring, previous, profiles
 from riskframe.sources.tables import read_table
 
@@ -151,14 +152,31 @@ def test_kth_smallest_matches_sorting(spark):
     assert kth_smallest(df, "v", 3201) is None
 
 
-def test_running_totals_match_cumulative_sums(spark):
+@pytest.mark.parametrize("reuse", ["true", "false"])
+def test_running_totals_match_cumulative_sums(spark, reuse):
     rng = np.random.default_rng(3)
-    pdf = pd.DataFrame({"g": rng.choice(["a", "b", "c"], 500), "o": rng.permutation(500).astype(float),
-                        "x": rng.integers(0, 9, 500)})
-    got = running_totals(spark.createDataFrame(pdf), "g", "o", ["x"], partitions=7).toPandas()
+    n = 300_000
+    pdf = pd.DataFrame({"g": rng.choice(["a", "b", "c"], n, p=[0.8, 0.1, 0.1]), "o": rng.permutation(n).astype(float), "x": rng.integers(0, 9, n)})
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", reuse)
+    try:
+        got = running_totals(spark.createDataFrame(pdf).repartition(8), "g", "o", ["x"], partitions=7).toPandas()
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
     want = pdf.sort_values(["g", "o"]).assign(cum_x=lambda d: d.groupby("g")["x"].cumsum())
     m = got.merge(want, on=["g", "o"])
-    assert len(m) == 500 and (m["cum_x_x"] == m["cum_x_y"]).all()
+    assert len(m) == n and (m["cum_x_x"] == m["cum_x_y"]).all()
+
+
+def test_category_encoders_take_many_values_and_values_that_differ_in_case(spark):
+    values = [f"v{k}" for k in range(10_050)]
+    many = spark.createDataFrame([(k, v) for k, v in enumerate(values)], "SK_ID_CURR long, c string")
+    assert fit_one_hot(many, ["c"]).vocabulary == {"c": sorted(values)}
+    few = spark.createDataFrame([(1, "Mobile"), (1, "mobile"), (1, None), (2, "mobile"), (None, "x")], "SK_ID_CURR long, c string")
+    assert [tuple(r) for r in fit_one_hot(few, ["c"]).transform(few).orderBy("SK_ID_CURR").drop("SK_ID_CURR").collect()].count((0, 1, 0)) == 2
+    shares = {(r[0], r[2]): round(r[3], 4) for r in category_shares_long(few, ["c"]).collect()}
+    assert shares == {(1, "Mobile"): 0.3333, (1, "mobile"): 0.3333, (1, "x"): 0.0, (2, "Mobile"): 0.0, (2, "mobile"): 1.0, (2, "x"): 0.0,
+                      (None, "Mobile"): 0.0, (None, "mobile"): 0.0, (None, "x"): 1.0}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -273,7 +291,8 @@ def test_block_feature_counts(spark):
     p = previous.previous_application_features(spark, base)
     shares = [c for c in p.columns if c.startswith("PREV_") and c.endswith("_MEAN")
               and any(c.startswith(f"PREV_{k}_") for k in previous.CATEGORY_COLUMNS)]
-    assert len(p.columns) - 1 - len(shares) == 172
+    assert len(p.columns) - 1 - len(shares) == 182
+    assert sum(c.startswith("PREV_LATE_") for c in p.columns) == 10
 
 
 def test_cleared_cells_are_counted(spark):
