@@ -1,30 +1,29 @@
 """Compressed token-id store: static range asymmetric numeral system (rANS).
 
-One frequency table for the whole corpus is shared by all blocks.  A block
+Each frequency table is shared by a group of up to ``GROUP`` blocks.  A block
 codes up to ``BLOCK`` ids over ``LANES`` interleaved coder states, so encoding
-and decoding advance all lanes with one vector operation.  Each block decodes
-without any other, carries a checksum of its ids and, every ``CHECKPOINT``
-steps, the coder states and stream position from which decoding can start
-inside the block.
-
-A store is a folder with two Parquet tables, written by Spark so that lost
-tasks are repeated safely:
-
-* ``frequencies``: token, frequency (the frequencies sum to ``2**SCALE_BITS``);
-* ``blocks``: shard, block, n_tokens, lanes, states (at each checkpoint, 8-byte
-  little-endian per lane), positions (stream word of each checkpoint), stream
-  (4-byte words), ids_crc32, and ``pieces``: per document with ids in the block
-  its doc_id, first id in the shard, ids here and ids that follow in later
-  blocks.
-
-Shards are ranges of ascending doc_id; shard and block order is corpus order.
+and decoding advance all lanes with one vector operation.  Given its table, each
+block decodes without any other, carries a checksum of its ids and, every
+``CHECKPOINT`` steps, the coder states and stream position from which decoding
+can start inside the block.
+
+A store is a Parquet table, written by Spark so that lost tasks are repeated
+safely, with one row per group: shard, group, tokens and frequencies (4-byte
+little-endian integers; the frequencies sum to ``2**SCALE_BITS``), and
+``blocks``, each with n_tokens, lanes, states (at each checkpoint, 8-byte
+little-endian per lane), positions (stream word of each checkpoint), stream
+(4-byte words), ids_crc32, and ``pieces``: per document with ids in the block its
+doc_id, first id in the shard, ids here and ids that follow in later blocks.
+
+Shards are ranges of ascending doc_id; shard, group and block order is corpus
+order.  Every text is encoded once, in the task that writes it, so neither the
+driver nor a task holds more than one group and one text.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,23 +31,26 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskframe.llm.common import WHITE, library_cache, library_encoder, read_documents, vocabulary_path
+from riskframe.llm.common import WHITE, library_cache, read_documents, vocabulary_path
 from riskframe.session import scratch_path
 
 SCALE_BITS = 20
 LANES = 512
 BLOCK = 1 << 18
+GROUP = 8
 CHECKPOINT = 256
 END_ID = 2
-#: Distinct chunks that a task counts before it hands them on.
-HELD_CHUNKS = 400_000
 _LOW = np.uint64(1 << 31)
 #: White space opens a chunk: no token of a byte-level vocabulary spans the place before it.
 _CHUNK = re.compile(f"[{WHITE}]*[^{WHITE}]+|[{WHITE}]+")
 
-_BLOCKS = ("shard int, block int, n_tokens int, lanes int, states binary, positions array<int>, stream binary, "
-           "ids_crc32 long, pieces array<struct<doc_id:long,start:long,length:int,after:long>>")
+_PIECE = pa.struct([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32()), ("after", pa.int64())])
+_BLOCK = pa.struct([("n_tokens", pa.int32()), ("lanes", pa.int32()), ("states", pa.binary()), ("positions", pa.list_(pa.int32())),
+                    ("stream", pa.binary()), ("ids_crc32", pa.int64()), ("pieces", pa.list_(_PIECE))])
+_GROUPS = pa.schema([("shard", pa.int32()), ("group", pa.int32()), ("tokens", pa.binary()), ("frequencies", pa.binary()), ("blocks", pa.list_(_BLOCK))])
+_STORE = from_arrow_schema(_GROUPS)
 
 
 def scaled_frequencies(counts: np.ndarray) -> np.ndarray:
@@ -164,73 +166,52 @@ def _encoder(vocabulary: str, end_id: int):
     return encode
 
 
-def token_counts(documents: DataFrame, vocabulary: str, end_id: int = END_ID) -> DataFrame:
-    """(token, n): how often each id occurs in all texts.  Chunks of text are
-    counted first, so each distinct one is encoded once."""
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: Counter[str] = Counter()
-
-        def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(found, pa.string()), pa.array(found.values(), pa.int64())], ["chunk", "n"])
-
-        for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found.update(_CHUNK.findall(text or ""))
-                found[""] += 1  # the end of a text
-                if len(found) > HELD_CHUNKS:
-                    yield rows()
-                    found.clear()
-        yield rows()
-
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, total = library_encoder(vocabulary), Counter()
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            encoded = [ids if text else [end_id] for text, ids in zip(texts, encode(texts))]
-            times = np.repeat(batch.column(1).to_numpy(), [len(ids) for ids in encoded])
-            ids, place = np.unique(np.array([i for ids in encoded for i in ids], np.int64), return_inverse=True)
-            total.update(dict(zip(ids.tolist(), np.bincount(place, times, len(ids)).astype(np.int64).tolist())))
-        yield pa.RecordBatch.from_arrays([pa.array(total, pa.int64()), pa.array(total.values(), pa.int64())], ["token", "n"])
-
-    counted = documents.select("text").mapInArrow(chunks, "chunk string, n long").groupBy("chunk").agg(F.sum("n").alias("n"))
-    return counted.mapInArrow(tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
+def _coded_group(blocks: list[tuple[np.ndarray, list[dict]]]) -> dict:
+    """The frequency table of some blocks' ids, and the blocks coded with it."""
+    counts = np.bincount(np.concatenate([ids for ids, _ in blocks]))
+    frequency = scaled_frequencies(counts)
+    tokens, table = np.flatnonzero(frequency), frequency.astype(np.uint64)
+    start = np.cumsum(table) - table
+    coded = []
+    for ids, pieces in blocks:
+        lanes = max(1, min(LANES, len(ids) // 64))
+        states, positions, stream = encode_block(ids, table, start, lanes)
+        coded.append({"n_tokens": len(ids), "lanes": lanes, "states": states, "positions": positions, "stream": stream,
+                      "ids_crc32": zlib.crc32(ids.astype("<u4")), "pieces": pieces})
+    return {"tokens": tokens.astype("<u4").tobytes(), "frequencies": frequency[tokens].astype("<u4").tobytes(), "blocks": coded}
+
+
+def decoded_blocks(group: dict) -> Iterator[tuple[bytes, list[dict]]]:
+    """The ids of each block of a group as little-endian unsigned 32-bit
+    integers, and its pieces.  Raises ValueError where a checksum differs."""
+    tokens, shares = (np.frombuffer(group[name], "<u4").astype(np.int64) for name in ("tokens", "frequencies"))
+    frequency = np.zeros(int(tokens.max(initial=0)) + 1, np.uint64)
+    frequency[tokens] = shares
+    start = np.cumsum(frequency) - frequency
+    symbol = np.repeat(tokens.astype(np.uint32), shares)
+    for number, b in enumerate(group["blocks"]):
+        ids = decode_block(b["states"], b["positions"], b["stream"], b["n_tokens"], b["lanes"], frequency, start, symbol)
+        data = ids.astype("<u4").tobytes()
+        if zlib.crc32(data) != b["ids_crc32"]:
+            raise ValueError(f"damaged block {number} in group {group['group']} of shard {group['shard']}")
+        yield data, b["pieces"]
 
 
 def write_store(documents: DataFrame, path: str, vocabulary: str, end_id: int = END_ID) -> None:
     """Encode every whole text, each followed by ``end_id``, in ascending
     doc_id order (equal ids by text, missing ids first), into a store at
     ``path``.  Other columns are ignored; a missing text counts as empty."""
-    spark = documents.sparkSession
-    # One row per vocabulary entry: bounded by the vocabulary, not by the corpus.
-    found = token_counts(documents, vocabulary, end_id).toPandas()
-    counts = np.zeros(int(found["token"].max()) + 1 if len(found) else end_id + 1, np.int64)
-    counts[found["token"].to_numpy(np.int64)] = found["n"].to_numpy(np.int64)
-    frequency = scaled_frequencies(counts)
-    spark.createDataFrame([(int(t), int(frequency[t])) for t in np.flatnonzero(frequency)],
-                          "token long, frequency long").coalesce(1).write.parquet(f"{path}/frequencies")
-    table = spark.sparkContext.broadcast(frequency.astype(np.uint64))
-
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard = _encoder(vocabulary, end_id), TaskContext.get().partitionId()
-        frequencies = table.value
-        starts = np.cumsum(frequencies) - frequencies
-        schema = pa.schema([("shard", pa.int32()), ("block", pa.int32()), ("n_tokens", pa.int32()), ("lanes", pa.int32()),
-                            ("states", pa.binary()), ("positions", pa.list_(pa.int32())), ("stream", pa.binary()),
-                            ("ids_crc32", pa.int64()), ("pieces", pa.list_(pa.struct([
-                                ("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa.int32()), ("after", pa.int64())])))])
+        blocks: list[tuple[np.ndarray, list[dict]]] = []
         held: list[np.ndarray] = []
         pieces: list[dict] = []
-        room, block, begun = BLOCK, 0, 0
+        room, group, begun = BLOCK, 0, 0
 
         def flush() -> pa.RecordBatch:
-            ids = np.concatenate(held)
-            lanes = max(1, min(LANES, len(ids) // 64))
-            states, positions, stream = encode_block(ids, frequencies, starts, lanes)
-            row = {"shard": shard, "block": block, "n_tokens": len(ids), "lanes": lanes, "states": states, "positions": positions,
-                   "stream": stream, "ids_crc32": zlib.crc32(ids.astype("<u4")), "pieces": list(pieces)}
-            held.clear()
-            pieces.clear()
-            return pa.RecordBatch.from_pylist([row], schema)
+            row = {"shard": shard, "group": group, **_coded_group(blocks)}
+            blocks.clear()
+            return pa.RecordBatch.from_pylist([row], _GROUPS)
 
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
@@ -243,51 +224,48 @@ def write_store(documents: DataFrame, path: str, vocabulary: str, end_id: int =
                     pieces.append({"doc_id": doc_id, "start": begun, "length": len(part), "after": len(ids) - done})
                     room -= len(part)
                     if not room:
-                        yield flush()
-                        room, block = BLOCK, block + 1
+                        blocks.append((np.concatenate(held), pieces))
+                        held, pieces, room = [], [], BLOCK
+                        if len(blocks) == GROUP:
+                            yield flush()
+                            group += 1
                 begun += len(ids)
         if held:
+            blocks.append((np.concatenate(held), pieces))
+        if blocks:
             yield flush()
 
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    ordered.mapInArrow(pack, _BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(pack, _STORE).write.parquet(path)
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
     """Per document, from the decoded blocks: doc_id, start (ids of all
     documents before it), n_tokens and ids_crc32 (of the ids as little-endian
-    unsigned 32-bit integers).  Blocks decode independently; a block whose ids
-    don't match its checksum raises ValueError."""
-    # One row per vocabulary entry, and below one per shard: both bounded.
-    rows = spark.read.parquet(f"{path}/frequencies").toPandas()
-    frequency = np.zeros(int(rows["token"].max()) + 1 if len(rows) else 1, np.uint64)
-    frequency[rows["token"].to_numpy(np.int64)] = rows["frequency"].to_numpy(np.uint64)
-    table = spark.sparkContext.broadcast(frequency)
-    blocks = spark.read.schema(_BLOCKS).parquet(f"{path}/blocks")
+    unsigned 32-bit integers).  A block whose ids don't match its checksum
+    raises ValueError."""
+    groups = spark.read.schema(_STORE).parquet(path)
     sizes, before = [], 0
-    for shard, n in sorted(map(tuple, blocks.groupBy("shard").agg(F.sum("n_tokens")).collect())):
+    lengths = groups.select("shard", F.explode("blocks.n_tokens").alias("n")).groupBy("shard").agg(F.sum("n"))
+    for shard, n in sorted(map(tuple, lengths.collect())):  # one row per shard
         sizes.append((shard, before))
         before += n
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        frequencies = table.value
-        starts = np.cumsum(frequencies) - frequencies
-        symbol = np.repeat(np.arange(len(frequencies), dtype=np.uint32), frequencies.astype(np.int64))
         for batch in batches:
-            for b in batch.to_pylist():
-                ids = decode_block(b["states"], b["positions"], b["stream"], b["n_tokens"], b["lanes"], frequencies, starts, symbol)
-                data = ids.astype("<u4").tobytes()
-                if zlib.crc32(data) != b["ids_crc32"]:
-                    raise ValueError(f"damaged block {b['block']} of shard {b['shard']}")
-                at, out = 0, []
-                for p in b["pieces"]:
-                    crc = zlib.crc32(data[4 * at:4 * (at + p["length"])])
-                    out.append((b["shard"], p["doc_id"], p["start"], p["length"], shifted_crc32(crc, 4 * p["after"])))
-                    at += p["length"]
+            for k in range(batch.num_rows):
+                group = batch.slice(k, 1).to_pylist()[0]
+                out = []
+                for data, pieces in decoded_blocks(group):
+                    at = 0
+                    for p in pieces:
+                        crc = zlib.crc32(data[at:at + 4 * p["length"]])
+                        out.append((group["shard"], p["doc_id"], p["start"], p["length"], shifted_crc32(crc, 4 * p["after"])))
+                        at += 4 * p["length"]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out), (
                     pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64()))], ["shard", "doc_id", "start", "length", "crc"])
 
-    parts = blocks.mapInArrow(decode, "shard int, doc_id long, start long, length long, crc long")
+    parts = groups.mapInArrow(decode, "shard int, doc_id long, start long, length long, crc long")
     shards = F.broadcast(spark.createDataFrame(sizes, "shard int, before long"))
     return (parts.groupBy("shard", "start").agg(F.min("doc_id").alias("doc_id"), F.sum("length").alias("n_tokens"),
                                                 F.bit_xor("crc").alias("ids_crc32"))
@@ -297,6 +275,6 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, base: str) -> DataFrame:
     """Encode all documents into a new store below the checkpoint folder and
     report each document's place and checksum as read back from it."""
-    path = scratch_path(spark, "token-store")
+    path = f"{scratch_path(spark, 'token-store')}/ids"
     write_store(read_documents(spark, base), path, vocabulary_path("byte_bpe_50k.json"))
     return read_store(spark, path)

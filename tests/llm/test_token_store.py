@@ -65,10 +65,22 @@ def test_parts_of_a_checksum():
     assert zlib.crc32(data) == ts.shifted_crc32(zlib.crc32(data[:321]), 679) ^ zlib.crc32(data[321:])
 
 
-def test_store_round_trip_with_documents_over_several_blocks(spark, monkeypatch):
-    rows = [(7 * k % 31, t, k) for k, t in enumerate(ODD)] + [(None, "no id", 1), (3, "repeated id", 1)]
+def test_blocks_of_a_group_share_a_table_and_damage_is_noticed():
+    rng = np.random.default_rng(5)
+    blocks = [(np.minimum(rng.zipf(1.3, n), 40_000).astype(np.uint32), [{"length": n}]) for n in (70_000, 1, 3_000)]
+    group = {"shard": 0, "group": 0, **ts._coded_group(blocks)}
+    assert [(np.frombuffer(data, "<u4").tolist(), pieces) for data, pieces in ts.decoded_blocks(group)] == [
+        (ids.tolist(), pieces) for ids, pieces in blocks]
+    group["blocks"][2]["ids_crc32"] ^= 1
+    with pytest.raises(ValueError, match="block 2"):
+        list(ts.decoded_blocks(group))
+
+
+def test_store_round_trip_with_documents_over_several_blocks(spark):
+    rows = [(7 * k % 31, t, k) for k, t in enumerate(ODD)] + [(None, "no id", 1), (3, "repeated id", 1),
+                                                                (9, " a" * (ts.BLOCK * ts.GROUP + 9), 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, start int")
-    path = scratch_path(spark, "store")
+    path = f"{scratch_path(spark, 'store')}/ids"
     ts.write_store(docs, path, VOCABULARY)
     got = sorted((r.start, r.doc_id, r.n_tokens, r.ids_crc32) for r in ts.read_store(spark, path).collect())
     expected, start = [], 0
@@ -80,6 +92,6 @@ def test_store_round_trip_with_documents_over_several_blocks(spark, monkeypatch)
 
 
 def test_empty_table(spark):
-    path = scratch_path(spark, "store")
+    path = f"{scratch_path(spark, 'store')}/ids"
     ts.write_store(spark.createDataFrame([], "doc_id long, text string"), path, VOCABULARY)
     assert ts.read_store(spark, path).count() == 0
