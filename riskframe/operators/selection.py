@@ -1,9 +1,8 @@
 """Row selection: exact order statistics, seeded samples and key subsets.
 
 ``kth_smallest`` finds an exact order statistic without a global sort or a
-global window: it narrows a histogram of the column over a few passes (each
-a distributed aggregate with a bounded result) until the bucket that holds
-rank k is small enough to read in order.
+global window: it narrows a histogram of the column over a few passes, each a
+distributed aggregate with a bounded result, until one value is left.
 """
 
 from __future__ import annotations
@@ -12,41 +11,32 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 _BUCKETS = 4096
-_SMALL = 100_000
 
 
-def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = _BUCKETS, small: int = _SMALL):
-    """The k-th smallest non-null value of ``col`` (1-based, duplicates
-    counted), or None when the column has fewer than k values."""
-    c = F.col(col)
-    rows = df.where(c.isNotNull()).select(c.alias("v"))
+def kth_smallest(df: DataFrame, col: str, k: int, buckets: int = _BUCKETS):
+    """The k-th smallest non-null value of a column of finite numbers (1-based,
+    duplicates counted), or None when it has fewer than k values."""
+    rows = df.where(F.col(col).isNotNull()).select(F.col(col).alias("v"))
+    exact = "decimal(38,0)" if isinstance(rows.schema["v"].dataType, IntegralType) else "double"  # differences of longs overflow
     lo, hi, n = rows.agg(F.min("v"), F.max("v"), F.count("v")).first()
     if n == 0 or k < 1 or k > n:
         return None
-    while True:
-        scope = rows.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        if lo == hi:
-            return lo
-        if n <= small:
-            return scope.orderBy("v").limit(k).select(F.max("v")).first()[0]
-        width = (float(hi) - float(lo)) / buckets
-        b = F.least(F.floor((F.col("v").cast("double") - F.lit(float(lo))) / F.lit(width)),
-                    F.lit(buckets - 1))
-        hist = (scope.groupBy(b.alias("b"))
+    while lo != hi:
+        # The ends fall into the first and the last bucket, so every pass narrows the range.
+        share = (F.col("v").cast(exact) - F.lit(lo).cast(exact)).cast("double") / F.lit(float(hi - lo))
+        hist = (rows.where(F.col("v").between(lo, hi))
+                .groupBy(F.least(F.floor(share * buckets), F.lit(buckets - 1)).alias("b"))
                 .agg(F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
-                .orderBy("b").collect())
-        seen = 0
+                .orderBy("b").collect())  # one row per bucket
         for r in hist:
-            if seen + r["n"] >= k:
-                k -= seen
-                lo, hi, n = r["lo"], r["hi"], r["n"]
+            if k <= r["n"]:
+                lo, hi = r["lo"], r["hi"]
                 break
-            seen += r["n"]
-
-
-_TOP_K_LIMIT = 100_000
+            k -= r["n"]
+    return lo
 
 
 def seeded_sample(df: DataFrame, keys: Sequence[str], n: int, seed: int = 42) -> DataFrame:
@@ -54,12 +44,11 @@ def seeded_sample(df: DataFrame, keys: Sequence[str], n: int, seed: int = 42) ->
     the hash of the row key and the seed, so the choice does not depend on
     partitioning.
 
-    A small n plans as a per-task top-n and one merge.  A large n would make
-    that buffer huge, so the n-th smallest hash is found exactly (histogram
-    narrowing) and rows are kept by comparison with it."""
+    The n-th smallest hash is found exactly and rows are kept by comparison
+    with it, so no task holds or sorts the sample, whatever its size."""
+    if n <= 0:
+        return df.limit(0)
     hashed = df.withColumn("_sample_hash", F.xxhash64(*[F.col(k) for k in keys], F.lit(seed)))
-    if n <= _TOP_K_LIMIT:
-        return hashed.orderBy("_sample_hash", *keys).limit(n).drop("_sample_hash")
     total = df.count()
     if n >= total:
         return df

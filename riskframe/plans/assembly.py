@@ -75,18 +75,46 @@ def cross_ratios(df: DataFrame) -> DataFrame:
                            if num in df.columns and den in df.columns})
 
 
-def assemble(app: DataFrame, bureau: DataFrame, bb: DataFrame, prev: DataFrame, pos: DataFrame,
-             pay: DataFrame, cc: DataFrame) -> DataFrame:
-    """One row per cleaned application, left-joined to the five child blocks
-    (each aggregated to one row per applicant before joining), with the
-    cross ratios."""
-    df = application_block(app)
-    for block in (bureau_block(bureau, bb), previous_block(prev, pay), pos_block(pos),
-                  installments_block(pay), card_block(cc)):
+def feature_blocks(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The features that each source gives, one row per applicant in each
+    block, from the raw tables by name."""
+    pay = t["installments_payments"]
+    return {
+        "application": application_block(t["application_train"]),
+        "bureau": bureau_block(t["bureau"], t["bureau_balance"]),
+        "previous": previous_block(t["previous_application"], pay),
+        "pos": pos_block(t["pos_cash_balance"]),
+        "instalments": installments_block(pay),
+        "cards": card_block(t["credit_card_balance"]),
+    }
+
+
+def join_blocks(blocks: dict[str, DataFrame]) -> DataFrame:
+    """One row per cleaned application, left-joined to the other blocks, with
+    the cross ratios."""
+    df, *others = blocks.values()
+    for block in others:
         df = df.join(block, ID, "left")
     return cross_ratios(df)
 
 
+def assemble(t: dict[str, DataFrame]) -> DataFrame:
+    """The feature table before names are cleaned and columns are dropped."""
+    return join_blocks(feature_blocks(t))
+
+
+def table_shape(spark: SparkSession, blocks: dict[str, DataFrame]) -> DataFrame:
+    """Per block, how many features it gives to the table and their cleaned
+    names in table order.  Only schemas are read here, and no row is joined."""
+    wide = join_blocks(blocks)
+    clean = dict(zip(wide.columns, sanitize_names(wide.columns, case_insensitive=True)))
+    names = {block: [c for c in df.columns if c not in PROTECTED] for block, df in blocks.items()}
+    given = {c for columns in names.values() for c in columns}
+    names["cross_ratios"] = [c for c in wide.columns if c not in given and c not in PROTECTED]
+    rows = [(block, len(columns), [clean[c] for c in columns]) for block, columns in names.items()]
+    return spark.createDataFrame(rows, "block string, features bigint, feature_names array<string>")
+
+
 def finish(spark: SparkSession, wide: DataFrame, narrow: bool = True, prune: bool = True) -> DataFrame:
     """Clear infinities, sanitize names, narrow types, then drop
     sparse and quasi-constant columns and add the last two features.
@@ -226,17 +254,22 @@ def credit_to_income_exposure(spark: SparkSession, base: str) -> DataFrame:
 
 def feature_table_build(spark: SparkSession, base: str, narrow: bool = True, prune: bool = True) -> DataFrame:
     t = _raw(spark, base)
-    wide = assemble(t["application_train"], t["bureau"], t["bureau_balance"], t["previous_application"],
-                    t["pos_cash_balance"], t["installments_payments"], t["credit_card_balance"])
+    wide = assemble(t)
     return finish(spark, wide, narrow=narrow, prune=prune)
 
 
+def feature_table_shape(spark: SparkSession, base: str) -> DataFrame:
+    """The features that each source gives to the assembled table, before
+    sparse and quasi-constant ones are dropped: the input schema to pin for a
+    model."""
+    return table_shape(spark, feature_blocks(_raw(spark, base)))
+
+
 def feature_pruning_report(spark: SparkSession, base: str) -> DataFrame:
     """Which columns of the assembled feature table the build keeps, and why
     the others go: the pruning rules applied to the unpruned table."""
     t = _raw(spark, base)
-    wide = assemble(t["application_train"], t["bureau"], t["bureau_balance"], t["previous_application"],
-                    t["pos_cash_balance"], t["installments_payments"], t["credit_card_balance"])
+    wide = assemble(t)
     return pruning_report(spark, wide)
 
 

@@ -148,7 +148,7 @@ def test_kth_smallest_matches_sorting(spark):
     df = spark.createDataFrame([(int(v),) for v in vals], "v bigint")
     ordered = sorted(vals)
     for k in [1, 2, 1500, 3199, 3200]:
-        assert kth_smallest(df, "v", k, buckets=16, small=100) == ordered[k - 1]
+        assert kth_smallest(df, "v", k, buckets=16) == ordered[k - 1]
     assert kth_smallest(df, "v", 3201) is None
 
 
@@ -283,6 +283,23 @@ def test_pruning_report_explains_the_built_table(spark):
     assert not report.loc[report["column_name"].isin(["SK_ID_CURR", "TARGET"]), "quasi_constant"].any()
 
 
+def test_table_shape_names_every_feature_once(spark):
+    base = data_dir("odd")
+    shape = {r.block: r for r in assembly.feature_table_shape(spark, base).collect()}
+    statuses = set(pd.read_parquet(f"{base}/pos_cash_balance.parquet")["NAME_CONTRACT_STATUS"].dropna()) - {"Canceled", "Amortized debt", "XNA"}
+    assert {b: r.features for b, r in shape.items() if b != "previous"} == {
+        "application": 62, "bureau": 155, "pos": 17 + len(statuses), "instalments": 100, "cards": 58, "cross_ratios": 16}
+    names = [n for r in shape.values() for n in r.feature_names]
+    assert len(names) == len(set(names)) == sum(r.features for r in shape.values())
+    assert all(n.replace("_", "").isalnum() for n in names)
+
+
+def test_kth_smallest_of_values_across_the_long_range(spark):
+    ends = [-2 ** 63, -2 ** 63 + 1, -1, 0, 0, 2 ** 62 + 1, 2 ** 62 + 2, 2 ** 63 - 2, 2 ** 63 - 1]
+    df = spark.createDataFrame([(v,) for v in ends], "v long")
+    assert [kth_smallest(df, "v", k, buckets=4) for k in range(1, len(ends) + 1)] == ends
+
+
 def test_block_feature_counts(spark):
     from riskframe.plans import bureau, previous
     base = data_dir("sf0.1")
