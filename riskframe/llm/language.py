@@ -2,8 +2,9 @@
 
 For each language a suffix automaton holds all substrings of a sample of
 labelled text.  A new text is cut greedily into the longest phrases that occur
-in the sample; the language whose sample needs the fewest phrases, weighed by
-the cost of pointing into a sample of its size, wins.  Many stretches of text
+in the sample.  A phrase costs a pointer into a sample of its size, and one of a
+single letter what naming a letter costs, which is the same for every language,
+so a small sample is no cheaper; the language with the least cost wins.  Many stretches of text
 are parsed side by side, one character a step.
 """
 
@@ -93,9 +94,20 @@ class CrossParser:
             table[:, self.end] = np.arange(len(table))  # padding leaves the state as it is
             self.tables.append(np.where(table < 0, -1, table * self.width).ravel())
             self.bits.append(np.log2(len(text) + 2))
+        self.letter_bits = np.log2(self.end)
 
     def phrases(self, texts: list[np.ndarray]) -> np.ndarray:
         """Phrases of each text (rows) for each language (columns)."""
+        return self._parse(texts)[0]
+
+    def costs(self, texts: list[np.ndarray]) -> np.ndarray:
+        """Bits that each text (rows) takes for each language (columns)."""
+        _, begun, longer = self._parse(texts)
+        return longer * np.array(self.bits) + (begun - longer) * self.letter_bits
+
+    def _parse(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases as a plain parse counts them, phrases begun in any stretch,
+        and those of them with more than one letter."""
         pieces = [-(-len(t) // STRETCH) for t in texts]
         grid = np.full((sum(pieces), STRETCH), self.end, np.uint8)
         at = 0
@@ -107,8 +119,10 @@ class CrossParser:
         steps, active = np.ascontiguousarray(grid[order].T), np.searchsorted(-length[order], -np.arange(STRETCH), "left")
         doc = np.repeat(np.arange(len(texts)), pieces)[order]
         out = np.ones((len(texts), len(self.languages)))
+        begun, longer = np.zeros_like(out), np.zeros_like(out)
         for k, table in enumerate(self.tables):
-            state, count = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+            state, count, begins, grown = (np.zeros(len(order), np.int64) for _ in range(4))
+            single = np.zeros(len(order), bool)
             start = np.maximum(table[:self.width], 0)
             for symbols, n in zip(steps, active):
                 if not n:
@@ -117,9 +131,14 @@ class CrossParser:
                 following = table[state[:n] + s]
                 stop = following < 0
                 count[:n] += stop
+                begin = stop | (state[:n] == 0)
+                begins[:n] += begin
+                grown[:n] += single[:n] & ~begin
+                single[:n] = begin
                 state[:n] = np.where(stop, start[s], following)
-            out[:, k] += np.bincount(doc, count, len(texts))
-        return out
+            for total, part in ((out, count), (begun, begins), (longer, grown)):
+                total[:, k] += np.bincount(doc, part, len(texts))
+        return out, begun, longer
 
     def classify(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and confidence of each text; ``und`` and 0 for those without a letter."""
@@ -127,7 +146,7 @@ class CrossParser:
         lettered = np.array([bool(p.any()) for p in points], bool)
         if not self.languages or not len(texts):
             return [UNKNOWN] * len(texts), np.zeros(len(texts))
-        cost = self.phrases(points) * np.array(self.bits)
+        cost = self.costs(points)
         weight = np.exp2(np.maximum(cost.min(1, keepdims=True) - cost, -1000))
         best = cost.argmin(1)
         return ([self.languages[b] if ok else UNKNOWN for b, ok in zip(best.tolist(), lettered)],
@@ -135,13 +154,20 @@ class CrossParser:
 
 
 def language_samples(labelled: DataFrame) -> dict[str, str]:
-    """Text to learn each value of ``lang`` from: passages of documents chosen
-    by the hash of their text, each text once.  Its size is bounded for each
-    language, whatever the number of documents."""
-    rows = labelled.where("lang is not null and text is not null").select("lang", "text").withColumn("_order", F.xxhash64("text"))
-    first = rows.withColumn("_rank", F.row_number().over(Window.partitionBy("lang").orderBy("_order"))).where(f"_rank <= {PASSAGES}")
+    """Text to learn each value of ``lang`` from: letters of passages anywhere in
+    distinct texts, which the hash of the text chooses.  Its size is bounded for
+    each language, whatever the number of documents.  A language whose texts
+    have no letters has an empty sample."""
+    rows = labelled.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_order"))
+    order = Window.partitionBy("lang").orderBy(F.desc("_lettered"), "_order")
+    first = (rows.select("lang", "_order", F.col("text").rlike(r"\p{L}").alias("_lettered")).distinct()
+             .withColumn("_rank", F.row_number().over(order)).where(f"_rank <= {PASSAGES}"))
+    letters = F.regexp_replace("text", r"[^\p{L}\p{M}]++", " ")
+    begin = F.pmod("_order", F.greatest(F.length(letters) - PASSAGE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    passages = (rows.join(F.broadcast(first), ["lang", "_order"]).groupBy("lang", "_rank")
+                .agg(F.min(F.substring(letters, begin, F.lit(PASSAGE_CHARS))).alias("passage")))
     found: dict[str, dict[str, None]] = defaultdict(dict)
-    for r in first.select("lang", "_rank", F.substring("text", 1, PASSAGE_CHARS).alias("passage")).orderBy("lang", "_rank").collect():
+    for r in passages.orderBy("lang", "_rank").collect():
         found[r.lang][r.passage] = None
     return {language: "\n".join(passages) for language, passages in found.items()}
 

@@ -47,3 +47,20 @@ def test_texts_without_letters_and_without_samples(spark):
     assert sorted((r.lang_pred, r.score > 0.5) for r in got) == [("en", True)] * 2 + [("und", False)] * 3
     assert {r.lang_pred for r in la.identify_languages(documents, {}).collect()} == {"und"}
     assert la.identify_languages(documents.limit(0), {"en": "a"}).count() == 0
+
+
+def test_samples_hold_distinct_texts_from_anywhere(spark):
+    # Made-up texts: a few with many copies, one whose letters come late, and some without letters.
+    name = lambda k: "".join("abcdefghij"[int(c)] for c in str(k + 100))
+    texts = [f"copied {name(k)}" for k in range(3) for _ in range(la.PASSAGES)] + [f"single {name(k)}" for k in range(10)]
+    texts += ["1 " * la.PASSAGE_CHARS + "late"] + [f"{k} !" for k in range(3 * la.PASSAGES)]
+    sample = la.language_samples(spark.createDataFrame([("en", t) for t in texts], "lang string, text string"))["en"]
+    assert {f"single {name(k)}" for k in range(10)} | {f"copied {name(k)}" for k in range(3)} | {"late"} == {p.strip() for p in sample.split("\n")} - {""}
+
+
+def test_small_samples_do_not_win():
+    rng = random.Random(7)
+    words = ["".join(rng.choices("etaoinshrdlu", k=rng.randint(2, 9))) for _ in range(3000)]
+    prose = lambda n: " ".join(rng.choices(words, k=n))
+    parser = la.CrossParser({"full": prose(6000), "none": "", "one": "e", "tiny": "the tin"})
+    assert parser.classify([prose(n) for n in (20, 100, 900)])[0] == ["full"] * 3
