@@ -5,6 +5,7 @@ characters per token, the share of tokens that fall back to single bytes, and
 the entropy of the token distribution.  What is ordinary depends on the
 language and on the length, so the corpus itself gives the band of each
 measure for each language and length class, and texts outside are rejected.
+Copies count once there, so that a frequent text can't narrow a band.
 A few plain rules on words reject texts that need no vocabulary to judge.
 """
 
@@ -76,14 +77,15 @@ def fertility_verdicts(documents: DataFrame, vocabulary: str) -> DataFrame:
     ``vocabulary`` is a sentencepiece model with byte fallback.  A missing text
     has no words and fails; a missing language is a group of its own.  Each row
     is judged alone, so repeated rows get equal verdicts."""
-    rows = documents.select("doc_id", "lang", "text")
+    rows = documents.select("doc_id", "lang", "text", F.xxhash64("text").alias("text_key"))
     measured = materialise(map_texts(rows, _measure(vocabulary), (
         "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
-        "chars_per_token double, byte_share double, entropy double"), ("doc_id", "lang")).select("document.*", "*").drop("document")
+        "chars_per_token double, byte_share double, entropy double"), ("doc_id", "lang", "text_key")).select("document.*", "*").drop("document")
         .withColumn("lang", F.coalesce("lang", F.lit("")))
         .withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))), "fertility")
     quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in SLACK]
-    bands = (measured.groupBy("lang", "length_class").agg(F.count("*").alias("members"), *quartiles)
+    distinct = measured.select("lang", "length_class", "text_key", *SLACK).distinct()
+    bands = (distinct.groupBy("lang", "length_class").agg(F.count("*").alias("members"), *quartiles)
              .where(F.col("members") >= MIN_GROUP))
     outside = F.lit(False)  # of the bands there are at most some twenty per language, so they are broadcast
     for measure, slack in SLACK.items():

@@ -45,3 +45,14 @@ def test_bands_reject_what_the_language_does_not_have(spark, monkeypatch):
     frame = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
     got = {r.doc_id: r.kept for r in fertility.fertility_verdicts(frame, vocabulary_path("piece_bpe_32k.model")).collect()}
     assert [k for k, kept in got.items() if not kept] == [120, 121]
+
+
+def test_copies_do_not_narrow_a_band(spark):
+    rng = random.Random(5)
+    # Made-up prose; one text has most of the rows.
+    short, long = ["a", "the", "of", "in", "to", "it", "we"], ["government", "development", "information", "understanding", "different"]
+    prose = lambda share: " ".join(rng.choice(long if rng.random() < share else short) for _ in range(90))
+    texts = [prose(k % 10 / 10) for k in range(100)]
+    frame = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts + texts[:1] * 900)], "doc_id long, text string, lang string")
+    got = fertility.fertility_verdicts(frame, vocabulary_path("piece_bpe_32k.model")).collect()
+    assert len(got) == 1000 and all(r.kept for r in got if not r.base_failed) and sum(not r.base_failed for r in got if r.doc_id < 100) > 50
