@@ -28,8 +28,10 @@ MIN_WORDS, MAX_REPEATED_PERCENT = 10, 20
 #: A band reaches this many interquartile ranges, and the measure's slack, beyond the quartiles.
 REACH = 3.0
 SLACK = {"chars_per_token": 0.2, "byte_share": 0.02, "entropy": 0.3}
-#: A language and length class with fewer documents gets no band and rejects none.
+#: A language and length class with fewer distinct texts takes its band from a wider group.
 MIN_GROUP = 30
+#: How many length classes to either side each wider group of a language takes in; then come all its texts, then the corpus.
+NEIGHBOURS = (0, 1, 3)
 
 
 def repeated_words(words: list[bytes]) -> int:
@@ -71,6 +73,25 @@ def _measure(vocabulary: str) -> Callable[[], Callable[[list[bytes]], list[pa.Ar
     return begin
 
 
+def _bands(measured: DataFrame) -> DataFrame:
+    """Quartiles of each measure for every language and length class, from the
+    narrowest group around it that has ``MIN_GROUP`` distinct texts, or else
+    from the corpus, whatever its size."""
+    group = lambda level, lang, length: F.struct(F.lit(level).alias("level"), lang.alias("lang"), length.cast("long").alias("length"))
+    lang, length, every = F.col("lang"), F.col("length_class"), F.lit(-1)
+    whole = [group(len(NEIGHBOURS), lang, every), group(len(NEIGHBOURS) + 1, F.lit(""), every)]
+    joined = [group(level, lang, length + k) for level, reach in enumerate(NEIGHBOURS) for k in range(-reach, reach + 1)]
+    quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in SLACK]
+    distinct = measured.select("lang", "length_class", "text_key", *SLACK).distinct()
+    groups = materialise(distinct.select(F.explode(F.array(*joined, *whole)).alias("group"), *SLACK)
+                         .groupBy("group").agg(F.count("*").alias("members"), *quartiles), "fertility")
+    usable = groups.where((F.col("members") >= MIN_GROUP) | (F.col("group.level") == len(NEIGHBOURS) + 1))
+    own = [group(level, lang, length) for level in range(len(NEIGHBOURS))]
+    classes = measured.select("lang", "length_class").distinct().withColumn("group", F.explode(F.array(*own, *whole)))
+    return classes.join(F.broadcast(usable), "group").groupBy("lang", "length_class").agg(
+        *(F.min_by(f"{m}_band", "group.level").alias(f"{m}_band") for m in SLACK))
+
+
 def fertility_verdicts(documents: DataFrame, vocabulary: str) -> DataFrame:
     """Per document: the word counts, the three measures, base_failed, and kept.
 
@@ -83,17 +104,13 @@ def fertility_verdicts(documents: DataFrame, vocabulary: str) -> DataFrame:
         "chars_per_token double, byte_share double, entropy double"), ("doc_id", "lang", "text_key")).select("document.*", "*").drop("document")
         .withColumn("lang", F.coalesce("lang", F.lit("")))
         .withColumn("length_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))), "fertility")
-    quartiles = [F.percentile_approx(m, [0.25, 0.75], 1000).alias(f"{m}_band") for m in SLACK]
-    distinct = measured.select("lang", "length_class", "text_key", *SLACK).distinct()
-    bands = (distinct.groupBy("lang", "length_class").agg(F.count("*").alias("members"), *quartiles)
-             .where(F.col("members") >= MIN_GROUP))
     outside = F.lit(False)  # of the bands there are at most some twenty per language, so they are broadcast
     for measure, slack in SLACK.items():
         low, high = F.col(f"{measure}_band")[0], F.col(f"{measure}_band")[1]
         reach = REACH * (high - low) + slack
         outside |= F.coalesce(~F.col(measure).between(low - reach, high + reach), F.lit(False))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    return measured.join(F.broadcast(bands), ["lang", "length_class"], "left").select(
+    return measured.join(F.broadcast(_bands(measured)), ["lang", "length_class"], "left").select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         (~failed & ~outside).alias("kept"), "chars_per_token", "byte_share", "entropy")
 

@@ -56,3 +56,13 @@ def test_copies_do_not_narrow_a_band(spark):
     frame = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts + texts[:1] * 900)], "doc_id long, text string, lang string")
     got = fertility.fertility_verdicts(frame, vocabulary_path("piece_bpe_32k.model")).collect()
     assert len(got) == 1000 and all(r.kept for r in got if not r.base_failed) and sum(not r.base_failed for r in got if r.doc_id < 100) > 50
+
+
+def test_small_classes_have_a_band(spark):
+    rng = random.Random(6)
+    # Made-up prose of ordinary length, then one long text of prose and one of junk, alone in their length classes.
+    prose = lambda n: " ".join(rng.choices(["morning", "river", "stone", "letter", "window", "under", "bright", "seven", "early", "paper", "garden", "road"], k=n))
+    texts = [prose(70) for _ in range(120)] + [prose(1000), " ".join("".join(rng.choices("𒀀𒁁𒂂𒃃𒄄", k=6)) for _ in range(900))]
+    frame = spark.createDataFrame([(k, t, "en") for k, t in enumerate(texts)], "doc_id long, text string, lang string")
+    got = {r.doc_id: r.kept for r in fertility.fertility_verdicts(frame, vocabulary_path("piece_bpe_32k.model")).collect()}
+    assert [k for k, kept in got.items() if not kept] == [121]
