@@ -27,11 +27,15 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, base: str) -> DataFr
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Of each group of near-duplicates, keep the document with the smallest
-    doc_id; of several rows with that id, the one whose text sorts first.  Rows
-    without a doc_id can't be told apart and stay."""
-    first = near_duplicate_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    order = Window.partitionBy("doc_id").orderBy("text", F.xxhash64(*docs.columns))
-    kept = docs.join(first, "doc_id", "left_semi").withColumn("_row", F.row_number().over(order)).where("_row = 1").drop("_row")
+    doc_id; of several texts of the group with that id, the one whose hash is
+    smallest.  Rows with one doc_id but different texts don't replace each
+    other.  Rows without a doc_id can't be told apart and stay."""
+    text_key = F.xxhash64("text").alias("_text_key")
+    row_key = F.when(F.col("doc_id").isNotNull(), F.struct("doc_id", text_key))
+    first = near_duplicate_groups(docs.select(row_key.alias("doc_id"), "text")).where("doc_id = component_id").select("doc_id.*").distinct()
+    order = Window.partitionBy("doc_id", "_text_key").orderBy(F.xxhash64(*docs.columns))
+    kept = (docs.select("*", text_key).join(first, ["doc_id", "_text_key"], "left_semi")
+            .withColumn("_row", F.row_number().over(order)).where("_row = 1").select(docs.columns))
     return kept.unionByName(docs.where("doc_id is null"))
 
 

@@ -38,6 +38,12 @@ def test_stages(spark, tmp_path):
         assert stage(spark, docs.limit(0), base).count() == 0
 
 
+def test_different_texts_with_one_id_stay(spark):
+    river, stone = (" ".join(f"{word}{k}" for k in range(80)) for word in ("river", "stone"))
+    docs = spark.createDataFrame([(1, river), (1, stone), (1, stone), (2, river)], "doc_id long, text string")
+    assert sorted(map(tuple, cp.keep_one_of_near_duplicates(spark, docs, "").collect())) == [(1, river), (1, stone)]
+
+
 @pytest.mark.parametrize("folder", ["odd"])
 def test_run(spark, folder):
     base = os.path.join(os.environ["TEST_DATA_DIR"], folder)
