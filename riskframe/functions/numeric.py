@@ -43,7 +43,17 @@ def safe_divide(a, b) -> Column:
 def finite_or_null(x) -> Column:
     """Clear NaN and infinities to null (other values unchanged)."""
     x = _c(x)
-    return F.when(F.isnan(x) | (x == F.lit(INF)) | (x == F.lit(-INF)), F.lit(None)).otherwise(x)
+    return F.when(F.abs(x) < F.lit(INF), x)  # NaN counts as larger than any number
+
+
+def finite_sql(x: str) -> str:
+    """``finite_or_null`` as SQL text, for tables with hundreds of columns."""
+    return f"case when abs({x}) < double('infinity') then {x} end"
+
+
+def quoted(name: str) -> str:
+    """A column name in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def flag(cond: Column) -> Column:

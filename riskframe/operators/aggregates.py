@@ -26,47 +26,38 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, FractionalType
 
-from riskframe.functions.numeric import finite_or_null
+from riskframe.functions.numeric import finite_sql, quoted
 
 Spec = Mapping[str, Sequence[str]]
 
 _DOUBLE_RESULTS = {"mean", "var", "std", "median", "skew", "kurt", "iqr"}
 
 
-def _agg_expr(func: str, v: Column, nonempty: Column | None, unique: bool) -> Column:
-    guard = (lambda e: e) if nonempty is None else (lambda e: F.when(nonempty, e))
-    if func == "min":
-        return F.min(v)
-    if func == "max":
-        return F.max(v)
-    if func == "mean":
-        return F.avg(v)
-    if func == "sum":
-        return guard(F.coalesce(F.sum(v), F.lit(0)))
-    if func == "var":
-        return F.var_samp(v)
-    if func == "std":
-        return F.stddev_samp(v)
-    if func == "median":
-        return F.median(v)
-    if func == "count":
-        return guard(F.count(v))
-    if func == "nunique":
-        return guard(F.count(v) if unique else F.count_distinct(v))
-    if func == "skew":
-        return F.skewness(v)
-    if func == "kurt":
-        return F.kurtosis(v)
-    if func == "iqr":
-        return F.percentile(v, 0.75) - F.percentile(v, 0.25)
-    raise ValueError(f"unknown aggregate function {func!r}")
-
-
-def spec_aggregates(df: DataFrame, spec: Spec, prefix: str = "", where: Column | None = None,
+#: SQL of the functions that need no guard for empty segments.
+_PLAIN = {"min": "min({v})", "max": "max({v})", "mean": "avg({v})", "var": "var_samp({v})", "std": "stddev_samp({v})",
+          "median": "median({v})", "skew": "skewness({v})", "kurt": "kurtosis({v})", "iqr": "percentile({v}, 0.75) - percentile({v}, 0.25)"}
+_COUNTS = {"sum": "coalesce(sum({v}), 0)", "count": "count({v})", "nunique": "count(distinct {v})"}
+
+
+def _agg_sql(func: str, v: str, where: str | None, unique: bool) -> str:
+    if func in _PLAIN:
+        return _PLAIN[func].format(v=v)
+    if func == "size":
+        sql = "count(1)" if where is None else f"count_if({where})"
+    elif func in _COUNTS:
+        sql = _COUNTS["count" if unique and func == "nunique" else func].format(v=v)
+    else:
+        raise ValueError(f"unknown aggregate function {func!r}")
+    return sql if where is None else f"case when count_if({where}) > 0 then {sql} end"
+
+
+def spec_aggregates(df: DataFrame, spec: Spec, prefix: str = "", where: str | None = None,
                     upper: bool = True, unique: Iterable[str] = (), clear_nonfinite: bool = True,
                     rename: Callable[[str], str] | None = None,
                     source: Mapping[str, str] | None = None) -> list[Column]:
-    """Compile ``spec`` into aggregate columns over ``df``.
+    """Compile ``spec`` into aggregate columns over ``df``, over the rows that
+    the boolean column ``where`` marks, if given.  Each aggregate is one SQL
+    expression, so hundreds of them are built quickly.
 
     Columns absent from ``df`` are skipped.  ``unique`` names columns known to
     be unique per row, whose distinct count is a plain count (no extra
@@ -78,26 +69,21 @@ def spec_aggregates(df: DataFrame, spec: Spec, prefix: str = "", where: Column |
     """
     types = {f.name: f.dataType for f in df.schema.fields}
     unique = set(unique)
-    nonempty = None if where is None else (F.count_if(where) > 0)
     out: list[Column] = []
     for col, funcs in spec.items():
         src = (source or {}).get(col, col)
         if src not in types:
             continue
-        base = F.col(f"`{src}`")
-        v = base if where is None else F.when(where, base)
+        v = quoted(src) if where is None else f"case when {where} then {quoted(src)} end"
         label = rename(col) if rename else col
         for func in funcs:
-            if func == "size":
-                e = F.count(F.lit(1)) if where is None else F.when(nonempty, F.count_if(where))
-            else:
-                e = _agg_expr(func, v, nonempty, src in unique)
+            e = _agg_sql(func, v, where, src in unique)
             floating = func in _DOUBLE_RESULTS or (
                 isinstance(types[src], FractionalType) and func in {"min", "max", "sum"})
             if clear_nonfinite and floating:
-                e = finite_or_null(e)
+                e = finite_sql(e)
             suffix = func.upper() if upper else func
-            out.append(e.alias(f"{prefix}{label}_{suffix}"))
+            out.append(F.expr(e).alias(f"{prefix}{label}_{suffix}"))
     return out
 
 
@@ -118,9 +104,11 @@ def aggregate_segments_wide(df: DataFrame, by: str | Sequence[str],
     joining the results: one scan, one shuffle, one row per group.
     """
     by = [by] if isinstance(by, str) else list(by)
+    marks = {f"_segment{k}": block[1] for k, block in enumerate(blocks) if block[1] is not None}
+    df = df.withColumns(marks)
     cols: list[Column] = []
-    for block in blocks:
-        prefix, where, spec = block[:3]
+    for k, block in enumerate(blocks):
+        prefix, spec, where = block[0], block[2], f"_segment{k}" if f"_segment{k}" in marks else None
         extra = block[3] if len(block) > 3 else {}
         cols.extend(spec_aggregates(df, spec, prefix, where=where, **{**kwargs, **extra}))
     return df.groupBy(*by).agg(*cols)

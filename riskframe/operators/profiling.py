@@ -14,17 +14,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, FractionalType, IntegralType, NumericType
 
+from riskframe.functions.numeric import finite_sql, quoted
+
 FLOAT32_MAX = 3.4028235e38
 # Integer storage types from narrowest to widest, with their bounds.
 INTEGER_TYPES = [("tinyint", -128, 127), ("smallint", -32768, 32767),
                  ("int", -2147483648, 2147483647), ("bigint", -9223372036854775808, 9223372036854775807)]
 
 
-def _missing(f) -> F.Column:
-    c = F.col(f"`{f.name}`")
-    if isinstance(f.dataType, (DoubleType, FloatType)):
-        return c.isNull() | F.isnan(c)
-    return c.isNull()
+def _floating(f) -> bool:
+    return isinstance(f.dataType, (DoubleType, FloatType))
+
+
+def _missing(f) -> str:
+    """SQL condition: the value is null, or NaN in a floating column."""
+    c = quoted(f.name)
+    return f"{c} is null or isnan({c})" if _floating(f) else f"{c} is null"
+
+
+def _number(f) -> str:
+    """SQL of a numeric column without NaN."""
+    c = quoted(f.name)
+    return f"nullif({c}, double('NaN'))" if _floating(f) else c
 
 
 def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[int, dict[str, int]]:
@@ -32,7 +43,7 @@ def null_counts(df: DataFrame, columns: Sequence[str] | None = None) -> tuple[in
     from one aggregate whose result is a single schema-sized row."""
     fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
     row = df.agg(F.count(F.lit(1)).alias("_n"),
-                 *[F.count_if(_missing(f)).alias(f"_{i}") for i, f in enumerate(fields)]).first()
+                 *[F.expr(f"count_if({_missing(f)})").alias(f"_{i}") for i, f in enumerate(fields)]).first()
     return row["_n"], {f.name: row[f"_{i}"] for i, f in enumerate(fields)}
 
 
@@ -46,20 +57,32 @@ def null_shares(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 1000) -> dict:
     """One aggregate pass: row count, missing rows per column, and for each
-    numeric column an approximate median (rank error about n / accuracy)."""
+    numeric column its minimum, maximum and an approximate median (rank error
+    about n / accuracy)."""
     fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, f in enumerate(fields):
-        aggs.append(F.count_if(_missing(f)).alias(f"_m{i}"))
+        aggs.append(F.expr(f"count_if({_missing(f)}) as _m{i}"))
         if isinstance(f.dataType, NumericType):
-            c = F.col(f"`{f.name}`")
-            if isinstance(f.dataType, FractionalType):
-                c = F.when(~F.isnan(c), c)
-            aggs.append(F.percentile_approx(c, 0.5, accuracy).alias(f"_q{i}"))
+            c = _number(f)
+            aggs += [F.expr(e) for e in (f"percentile_approx({c}, 0.5, {accuracy}) as _q{i}", f"min({c}) as _lo{i}", f"max({c}) as _hi{i}")]
     row = df.agg(*aggs).first()
     return {"rows": row["_n"],
             "missing": {f.name: row[f"_m{i}"] for i, f in enumerate(fields)},
-            "median": {f.name: row[f"_q{i}"] for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)}}
+            "median": {f.name: row[f"_q{i}"] for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)},
+            "range": {f.name: (row[f"_lo{i}"], row[f"_hi{i}"]) for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)}}
+
+
+def storage_type(field, low, high) -> str:
+    """The first integer type whose bounds strictly contain the two values, or
+    float when a floating column fits in single precision (half precision is
+    never chosen)."""
+    source = field.dataType.simpleString()
+    if low is None:
+        return source
+    if isinstance(field.dataType, IntegralType):
+        return next((name for name, least, most in INTEGER_TYPES if low > least and high < most), source)
+    return "float" if low > -FLOAT32_MAX and high < FLOAT32_MAX else "double"
 
 
 def quasi_constant_columns(df: DataFrame, threshold: float, columns: Sequence[str] | None = None,
@@ -143,9 +166,7 @@ def top_value_shares(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 
 def narrow_types(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
     """``column_name, source_type, min_value, max_value, narrow_type`` for the
-    numeric columns: the first integer type whose bounds strictly contain the
-    minimum and maximum, or float when a floating column's range fits in
-    single precision (half precision is never chosen)."""
+    numeric columns: the narrowest type that holds them (``storage_type``)."""
     fields = [f for f in df.schema.fields if isinstance(f.dataType, NumericType)
               and (columns is None or f.name in set(columns))]
     spark = df.sparkSession
@@ -154,43 +175,26 @@ def narrow_types(df: DataFrame, columns: Iterable[str] | None = None) -> DataFra
         return spark.createDataFrame([], schema)
     aggs = []
     for i, f in enumerate(fields):
-        c = F.col(f"`{f.name}`")
-        if isinstance(f.dataType, FractionalType):
-            c = F.when(~F.isnan(c), c)
-        aggs += [F.min(c).cast("double").alias(f"_min{i}"), F.max(c).cast("double").alias(f"_max{i}")]
+        c = _number(f)
+        aggs += [F.expr(f"double(min({c})) as _min{i}"), F.expr(f"double(max({c})) as _max{i}")]
     row = df.agg(*aggs).first()
     rows = []
     for i, f in enumerate(fields):
         lo, hi = row[f"_min{i}"], row[f"_max{i}"]
-        src = f.dataType.simpleString()
-        if lo is None:
-            choice = src
-        elif isinstance(f.dataType, IntegralType):
-            choice = next((name for name, low, high in INTEGER_TYPES if lo > low and hi < high), src)
-        else:
-            choice = "float" if (lo > -FLOAT32_MAX and hi < FLOAT32_MAX) else "double"
-        rows.append((f.name, src, lo, hi, choice))
+        rows.append((f.name, f.dataType.simpleString(), lo, hi, storage_type(f, lo, hi)))
     return spark.createDataFrame(rows, schema)
 
 
 def apply_types(df: DataFrame, types: dict[str, str]) -> DataFrame:
     """Cast columns to the chosen storage types in one projection."""
-    return df.select(*[F.col(f"`{c}`").cast(types[c]).alias(c) if c in types else F.col(f"`{c}`")
-                       for c in df.columns])
+    return df.select(*[F.expr(f"cast({quoted(c)} as {types[c]}) as {quoted(c)}") if c in types else quoted(c) for c in df.columns])
 
 
 def clear_nonfinite_columns(df: DataFrame, rename: Sequence[str] | None = None) -> tuple[DataFrame, list[str]]:
     """Clear NaN and infinities in every floating column, in one projection
     that can also rename the columns.  Returns the new frame and the
     floating columns touched."""
-    floating = [f.name for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    floating = [f.name for f in df.schema.fields if _floating(f)]
     names = list(rename) if rename is not None else df.columns
-    inf = float("inf")
-    cols = []
-    for c, name in zip(df.columns, names):
-        x = F.col(f"`{c}`")
-        if c in floating:
-            cols.append(F.when(F.isnan(x) | (F.abs(x) == F.lit(inf)), F.lit(None)).otherwise(x).alias(name))
-        else:
-            cols.append(x.alias(name))
-    return df.select(*cols), floating
+    cleared = {c: finite_sql(quoted(c)) for c in floating}
+    return df.select(*[F.expr(f"{cleared.get(c, quoted(c))} as {quoted(name)}") for c, name in zip(df.columns, names)]), floating

@@ -16,7 +16,8 @@ works on its own partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import time
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -78,6 +79,14 @@ def score_python_model(df: DataFrame, model, id_col: str, target_col: str | None
     return inp.mapInPandas(run, _schema(with_target))
 
 
+def _onnx_session(model_bytes: bytes):
+    """A session on one thread, as Spark already runs a task on every core."""
+    import onnxruntime as ort
+    options = ort.SessionOptions()
+    options.intra_op_num_threads = 1
+    return ort.InferenceSession(model_bytes, sess_options=options, providers=["CPUExecutionProvider"])
+
+
 def score_onnx_model(df: DataFrame, model_bytes: bytes, id_col: str, target_col: str | None = None,
                      features: Sequence[str] | None = None) -> DataFrame:
     """Score with an exported ONNX classifier on float32 features in table
@@ -89,11 +98,10 @@ def score_onnx_model(df: DataFrame, model_bytes: bytes, id_col: str, target_col:
     keep = [id_col] + ([target_col] if with_target else [])
     inp = df.select(*keep, *[F.col(f"`{c}`").cast("float").alias(c) for c in features])
 
+    ship_package(df.sparkSession)
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        import onnxruntime as ort
-        opts = ort.SessionOptions()
-        opts.intra_op_num_threads = 1
-        sess = ort.InferenceSession(bc.value, sess_options=opts, providers=["CPUExecutionProvider"])
+        sess = _onnx_session(bc.value)
         name = sess.get_inputs()[0].name
         for pdf in batches:
             x = pdf[features].to_numpy(dtype=np.float32, na_value=np.nan)
@@ -110,3 +118,65 @@ def score_onnx_model(df: DataFrame, model_bytes: bytes, id_col: str, target_col:
                 out["true_class"] = pdf[target_col].astype("Int32")
             yield out
     return inp.mapInPandas(run, _schema(with_target))
+
+
+def _predictor(model):
+    """The model as a function of a feature matrix, and the type it takes."""
+    if isinstance(model, (bytes, bytearray)):
+        session = _onnx_session(bytes(model))
+        name = session.get_inputs()[0].name
+        return (lambda x: session.run(None, {name: x})), np.float32
+    return model.predict_proba, np.float64
+
+
+def inference_timings(df: DataFrame, models: Mapping[str, object], batch_sizes: Sequence[int] = (100, 1_000, 10_000),
+                      exclude: Sequence[str] = ()) -> DataFrame:
+    """Time the models alone, by batch size: engine, batch_size, rows, batches,
+    mean_batch_ms and rows_per_second.
+
+    ``models`` names Python classifiers with ``predict_proba`` and exported ONNX
+    bytes.  Every row of ``df`` is scored once per model and size, all in one
+    pass: a task cuts its rows into batches of exactly that size, but for the
+    last.  Reading, converting and loading are not timed; neither is a first
+    call on zeros.  Tasks report sums, so timings of any number of tasks merge.
+    """
+    features = feature_columns(df, exclude)
+    sizes = sorted(set(batch_sizes))
+    spark = df.sparkSession
+    bc = spark.sparkContext.broadcast(dict(models))
+    ship_package(spark)
+
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        predictors = {name: _predictor(model) for name, model in bc.value.items()}
+        for predict, kind in predictors.values():
+            predict(np.zeros((1, len(features)), kind))
+        held = {size: np.empty((0, len(features))) for size in sizes}
+        spent = {(name, size): [0, 0, 0.0] for name in predictors for size in sizes}
+
+        def score(size: int, x: np.ndarray) -> None:
+            for name, (predict, kind) in predictors.items():
+                batch = np.ascontiguousarray(x, kind)
+                begin = time.perf_counter()
+                predict(batch)
+                seconds = time.perf_counter() - begin
+                total = spent[name, size]
+                total[:] = total[0] + len(x), total[1] + 1, total[2] + seconds
+
+        for frame in frames:
+            x = frame.to_numpy(dtype=np.float64, na_value=np.nan)
+            for size in sizes:
+                rows = np.concatenate([held[size], x])
+                whole = len(rows) - len(rows) % size
+                for k in range(0, whole, size):
+                    score(size, rows[k:k + size])
+                held[size] = rows[whole:]
+        for size, rest in held.items():
+            if len(rest):
+                score(size, rest)
+        yield pd.DataFrame([(*key, *total) for key, total in spent.items()], columns=["engine", "batch_size", "rows", "batches", "seconds"])
+
+    data = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in features])
+    sums = (data.mapInPandas(run, "engine string, batch_size int, rows bigint, batches bigint, seconds double")
+            .groupBy("engine", "batch_size").agg(*[F.sum(c).alias(c) for c in ("rows", "batches", "seconds")]).where("batches > 0"))
+    return sums.select("engine", "batch_size", "rows", "batches", (1000 * F.col("seconds") / F.col("batches")).alias("mean_batch_ms"),
+                       (F.col("rows") / F.col("seconds")).alias("rows_per_second"))

@@ -9,8 +9,10 @@ most k rows per task.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,20 +34,25 @@ def latest_per_group(df: DataFrame, keys, order: Sequence[Column]) -> DataFrame:
     return top_n_per_group(df, keys, order, 1, "_rank").drop("_rank")
 
 
+def group_stats(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
+    """Statistics (mean, median, std or sum) of each group, one row per group
+    whose keys are all present."""
+    complete = F.lit(True)
+    for k in keys:
+        complete = complete & F.col(k).isNotNull()
+    return df.where(complete).groupBy(*keys).agg(*aggs)
+
+
 def group_stats_joined(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
-    """Attach group statistics to every row (mean, median, std or sum over the
-    row's group).  Rows with a missing key belong to no group and get nulls.
+    """Attach group statistics to every row.  Rows with a missing key belong
+    to no group and get nulls.
 
     The statistics are aggregated once per group (partial aggregation before
     the shuffle) and joined back on the keys; AQE turns the join into a
     broadcast only when the measured group table is small.
     """
     keys = list(keys)
-    complete = None
-    for k in keys:
-        c = F.col(k).isNotNull()
-        complete = c if complete is None else complete & c
-    stats = df.where(complete).groupBy(*keys).agg(*aggs)
+    stats = group_stats(df, keys, aggs)
     added = [c for c in stats.columns if c not in keys]
     return df.join(stats, keys, "left").select(*df.columns, *added)
 
@@ -79,15 +86,18 @@ def running_totals(df: DataFrame, group: str, order: str, values: Sequence[str],
     ``order`` (which must be unique within a group), computed without putting
     a whole group into one task.
 
-    Quantiles of ``order`` over all rows, fixed once as literals, cut each group
-    into parts of bounded size; each part computes local running sums, part
-    totals give offsets, and the offsets are joined back.  ``order`` is numeric.
+    Quantiles of ``order`` over all rows, fixed once, cut each group into parts
+    of bounded size; a binary search finds the part of a row.  Each part
+    computes local running sums, part totals give offsets, and the offsets are
+    joined back.  ``order`` is numeric.
     """
     spark = df.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    edges = sorted(set(df.select(F.col(order).cast("double").alias("_order")).approxQuantile("_order", [k / parts for k in range(1, parts)], 0.25 / parts)))
-    part = F.size(F.filter(F.array(*map(F.lit, edges)), lambda edge: edge <= F.col(order))) if edges else F.lit(0)
-    ranged = df.withColumn("_part", part)
+    placed = df.withColumn("_order", F.col(order).cast("double"))
+    edges = sorted(set(placed.approxQuantile("_order", [k / parts for k in range(1, parts)], 0.25 / parts)))
+    finite = [e for e in edges if math.isfinite(e)]
+    cut = Bucketizer(splits=[-math.inf, *finite, math.inf], inputCol="_order", outputCol="_part", handleInvalid="keep")
+    ranged = (cut.transform(placed) if finite else placed.withColumn("_part", F.lit(0.0))).drop("_order")
     w_local = (Window.partitionBy("_part", group).orderBy(order)
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = ranged.select("*", *[F.sum(v).over(w_local).alias(f"_local_{v}") for v in values])

@@ -3,13 +3,16 @@ statistics, label codes and the assembled application block."""
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import null_if, safe_divide
 from riskframe.functions.rowwise import age_band, row_excess_kurtosis, row_nan_stats, row_sum_present
-from riskframe.operators.encoding import apply_label_codes, fitted_label_codes, label_codes, string_columns
-from riskframe.operators.windows import exact_group_median, group_stats_joined
+from riskframe.operators.encoding import apply_label_codes, label_codes, string_columns
+from riskframe.operators.windows import exact_group_median, group_stats, group_stats_joined
+from riskframe.sources.sinks import stored
 from riskframe.sources.tables import read_table
 
 ID = "SK_ID_CURR"
@@ -123,41 +126,54 @@ PEER_STATISTICS = [
 ]
 
 
-def add_peer_statistics(df: DataFrame, keys=PEER_KEYS, approx: bool = False) -> DataFrame:
-    """Nine statistics of each applicant's peer group, joined back to each row.
+def peer_statistics(df: DataFrame, keys=PEER_KEYS) -> DataFrame:
+    """Nine statistics of each peer group, one row per group.
 
     Means and standard deviations are one partial aggregate.  The exact
     median comes from value counts and distributed running totals, so a peer
     group holding a large share of all applicants is never gathered in one
-    task; ``approx`` uses a mergeable quantile sketch instead."""
+    task."""
     keys = list(keys)
-    aggs = [fn(col).alias(name) for name, fn, col in PEER_STATISTICS if fn is not F.median]
-    if approx:
-        aggs += [F.percentile_approx(col, 0.5, 10000).alias(name)
-                 for name, fn, col in PEER_STATISTICS if fn is F.median]
-        out = group_stats_joined(df, keys, aggs)
-    else:
-        out = group_stats_joined(df, keys, aggs)
-        for name, fn, col in PEER_STATISTICS:
-            if fn is F.median:
-                out = out.join(exact_group_median(df, keys, col, name), keys, "left").select(*out.columns, name)
-    return out.select(*df.columns, *[name for name, _, _ in PEER_STATISTICS])
-
-
-def application_block(app: DataFrame) -> DataFrame:
+    out = group_stats(df, keys, [fn(col).alias(name) for name, fn, col in PEER_STATISTICS if fn is not F.median])
+    for name, fn, col in PEER_STATISTICS:
+        if fn is F.median:
+            out = out.join(exact_group_median(df, keys, col, name), keys, "left")
+    return out.select(*keys, *[name for name, _, _ in PEER_STATISTICS])
+
+
+def add_peer_statistics(df: DataFrame, peers: DataFrame) -> DataFrame:
+    """Join the statistics of its peer group to each row; a row with a missing
+    key or of an unknown group gets nulls."""
+    names = [c for c in peers.columns if c not in PEER_KEYS]
+    return df.join(peers, PEER_KEYS, "left").select(*df.columns, *names)
+
+
+@dataclass
+class ApplicationState:
+    """What an application's features take from other applications: the codes
+    of text values and the statistics of peer groups."""
+    codes: DataFrame
+    peers: DataFrame
+
+
+def fit_application_state(app: DataFrame) -> ApplicationState:
+    clean = clean_applications(app)
+    return ApplicationState(stored(label_codes(clean, string_columns(app), ID), "label-codes"), peer_statistics(with_peer_inputs(clean)))
+
+
+def application_block(app: DataFrame, state: ApplicationState | None = None) -> DataFrame:
     """The application features: cleaning, document counts and kurtosis, age
     band, external-score statistics, ratios, peer statistics, label codes and
-    the drop list, in that order."""
-    text_cols = string_columns(app)
+    the drop list, in that order.  Codes and peer statistics come from
+    ``state``, or from these applications themselves."""
+    state = state or fit_application_state(app)
     clean = clean_applications(app)
-    # the codes depend only on the cleaned rows, so fit them before enrichment
-    codes = fitted_label_codes(label_codes(clean, text_cols, ID))
     df = clean.withColumns(document_stats_columns(clean))
     df = df.withColumn("AGE_RANGE", age_band("DAYS_BIRTH"))
     df = df.withColumns(ext_source_columns())
     df = df.withColumns(ratio_columns())
-    df = add_peer_statistics(df)
-    df = apply_label_codes(df, codes, text_cols)
+    df = add_peer_statistics(df, state.peers)
+    df = apply_label_codes(df, state.codes, string_columns(app))
     return df.drop(*[c for c in APPLICATION_DROP_COLUMNS if c in df.columns])
 
 
@@ -194,7 +210,7 @@ def application_ratios(spark: SparkSession, base: str) -> DataFrame:
 
 def peer_group_stats(spark: SparkSession, base: str) -> DataFrame:
     df = with_peer_inputs(clean_applications(read_table(spark, base, "application_train")))
-    return add_peer_statistics(df).select(ID, *[name for name, _, _ in PEER_STATISTICS])
+    return add_peer_statistics(df, peer_statistics(df)).select(ID, *[name for name, _, _ in PEER_STATISTICS])
 
 
 def peer_group_stats_approx(spark: SparkSession, base: str, accuracy: int = 10000) -> DataFrame:

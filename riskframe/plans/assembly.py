@@ -6,23 +6,25 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
 
-from riskframe.functions.numeric import safe_divide
+from riskframe.functions.numeric import quoted, safe_divide
 from riskframe.functions.text import sanitize_names
-from riskframe.operators.profiling import (apply_types, clear_nonfinite_columns, column_profile, narrow_types,
-                                           quasi_constant_columns)
+from riskframe.operators.profiling import (apply_types, clear_nonfinite_columns, column_profile, quasi_constant_columns,
+                                           storage_type)
 from riskframe.operators.aggregates import aggregate_segments_wide
 from riskframe.operators.selection import kth_smallest
 from riskframe.plans.application import application_block, clean_applications
 from riskframe.plans.bureau import bureau_block
 from riskframe.plans.credit_card import card_block
+from riskframe.plans.feature_state import FeatureState, fit_feature_state
 from riskframe.plans.installments import installments_block
 from riskframe.plans.pos_cash import pos_block
 from riskframe.plans.previous import application_ratios, approved, previous_block
-from riskframe.session import checkpoint_root, scratch_path
-from riskframe.sources.sinks import read_back, replace_table
+from riskframe.session import scratch_path
+from riskframe.sources.sinks import read_back, replace_table, stored
 from riskframe.sources.tables import read_table
 
 LOG = logging.getLogger(__name__)
@@ -63,11 +65,27 @@ FINAL_DROP_COLUMNS = [
     "DEF_60_CNT_SOCIAL_CIRCLE", "ID_TO_BIRTH_RATIO", "NEW_DOC_KURT", "GROUP_ANNUITY_MEAN",
 ]
 
+# Features that the finished table adds to the assembled one.
+LAST_FEATURES = ["ANNUITY_CREDIT_RATIO", "DEF_ESCALATION"]
+
 SPARSE_LIMIT = 0.4
 QUASI_CONSTANT_LIMIT = 0.99
 PROTECTED = [ID, TARGET]
 
 
+def read_raw_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
+    return {t: read_table(spark, base, t) for t in RAW_TABLES}
+
+
+def rows_of(applications: DataFrame, t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The given applications and every child row that belongs to them
+    (monthly balances through the kept credits)."""
+    ids = applications.select(ID)
+    parts = {"application_train": applications, **{c: t[c].join(ids, ID, "left_semi").select(*t[c].columns) for c in CHILD_TABLES}}
+    balances, credits = t["bureau_balance"], parts["bureau"].select("SK_ID_BUREAU").where("SK_ID_BUREAU is not null")
+    return {**parts, "bureau_balance": balances.join(credits, "SK_ID_BUREAU", "left_semi").select(*balances.columns)}
+
+
 def cross_ratios(df: DataFrame) -> DataFrame:
     """The sixteen cross-source ratios; missing inputs or zero denominators
     give null and no ratio is infinite."""
@@ -75,15 +93,17 @@ def cross_ratios(df: DataFrame) -> DataFrame:
                            if num in df.columns and den in df.columns})
 
 
-def feature_blocks(t: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def feature_blocks(t: dict[str, DataFrame], state: FeatureState | None = None) -> dict[str, DataFrame]:
     """The features that each source gives, one row per applicant in each
-    block, from the raw tables by name."""
+    block, from the raw tables by name.  What a row takes from others comes
+    from ``state``, or from these tables."""
+    state = state or fit_feature_state(t)
     pay = t["installments_payments"]
     return {
-        "application": application_block(t["application_train"]),
-        "bureau": bureau_block(t["bureau"], t["bureau_balance"]),
-        "previous": previous_block(t["previous_application"], pay),
-        "pos": pos_block(t["pos_cash_balance"]),
+        "application": application_block(t["application_train"], state.applications),
+        "bureau": bureau_block(t["bureau"], t["bureau_balance"], state.credits),
+        "previous": previous_block(t["previous_application"], pay, categories=state.loan_categories),
+        "pos": pos_block(t["pos_cash_balance"], state.loan_statuses),
         "instalments": installments_block(pay),
         "cards": card_block(t["credit_card_balance"]),
     }
@@ -98,9 +118,20 @@ def join_blocks(blocks: dict[str, DataFrame]) -> DataFrame:
     return cross_ratios(df)
 
 
-def assemble(t: dict[str, DataFrame]) -> DataFrame:
-    """The feature table before names are cleaned and columns are dropped."""
-    return join_blocks(feature_blocks(t))
+def assemble(t: dict[str, DataFrame], state: FeatureState | None = None) -> DataFrame:
+    """The feature table before columns are dropped, stored by columns: names
+    are clean, no value is infinite, and the last two features are added.
+
+    Each block is stored first, so the join reads plain tables and no plan
+    spans all sources."""
+    wide = join_blocks({name: stored(block, f"{name}-features") for name, block in feature_blocks(t, state).items()})
+    observed, observation = observe_nonfinite(wide)
+    df, _ = clear_nonfinite_columns(observed, rename=sanitize_names(wide.columns, case_insensitive=True))
+    annuity_share = safe_divide("GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN")
+    escalation = F.col("DEF_60_CNT_SOCIAL_CIRCLE") - F.col("DEF_30_CNT_SOCIAL_CIRCLE")
+    df = stored(df.withColumns(dict(zip(LAST_FEATURES, (annuity_share, escalation)))), "feature-table")
+    LOG.info("feature table: %s infinite or NaN cells cleared", observation.get.get("nonfinite_cells"))
+    return df
 
 
 def table_shape(spark: SparkSession, blocks: dict[str, DataFrame]) -> DataFrame:
@@ -115,72 +146,51 @@ def table_shape(spark: SparkSession, blocks: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "block string, features bigint, feature_names array<string>")
 
 
-def finish(spark: SparkSession, wide: DataFrame, narrow: bool = True, prune: bool = True) -> DataFrame:
-    """Clear infinities, sanitize names, narrow types, then drop
-    sparse and quasi-constant columns and add the last two features.
-
-    The wide table is materialised once (a reliable checkpoint in the shared
-    checkpoint folder) so that the profiles and the final projection do not
-    recompute the joins."""
-    observed, observation = observe_nonfinite(wide)
-    df, _ = clear_nonfinite_columns(observed, rename=sanitize_names(wide.columns, case_insensitive=True))
-    checkpoint_root(spark)
-    df = df.checkpoint(eager=True)
-    LOG.info("feature table: %s infinite or NaN cells cleared", observation.get.get("nonfinite_cells"))
-    extra = {}
-    if {"GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN"} <= set(df.columns):
-        extra["ANNUITY_CREDIT_RATIO"] = safe_divide("GROUP_ANNUITY_MEAN", "GROUP_CREDIT_MEAN")
-    if {"DEF_60_CNT_SOCIAL_CIRCLE", "DEF_30_CNT_SOCIAL_CIRCLE"} <= set(df.columns):
-        extra["DEF_ESCALATION"] = F.col("DEF_60_CNT_SOCIAL_CIRCLE") - F.col("DEF_30_CNT_SOCIAL_CIRCLE")
-    drop: list[str] = []
+def finish(df: DataFrame, narrow: bool = True, prune: bool = True) -> DataFrame:
+    """Drop sparse, quasi-constant and redundant columns of the assembled table
+    and store numbers in the narrowest type.  One profile of the stored table
+    decides both."""
+    profile = column_profile(df)
+    drop = {*FINAL_DROP_COLUMNS}
     if prune:
-        sparse, quasi, _ = pruning_decisions(df)
-        drop = sparse + quasi
-    out = df.withColumns(extra).drop(*drop)
-    if narrow:
-        types = {r["column_name"]: r["narrow_type"] for r in narrow_types(out).collect()
-                 if r["narrow_type"] != r["source_type"]}
-        out = apply_types(out, types)
-    return out.drop(*[c for c in FINAL_DROP_COLUMNS if c in out.columns])
+        sparse, quasi = pruning_decisions(df, profile)
+        drop.update(sparse, quasi)
+    out = df.drop(*drop)
+    if not narrow:
+        return out
+    fields = {f.name: f for f in out.schema.fields}
+    return apply_types(out, {c: storage_type(fields[c], *ends) for c, ends in profile["range"].items() if c in fields})
 
 
 def observe_nonfinite(df: DataFrame):
     """Attach an observation counting the infinite or NaN cells of the
     floating columns; it is filled by the first action on the frame, at no
     extra pass."""
-    from pyspark.sql import Observation
-    from pyspark.sql.types import DoubleType, FloatType
-    terms = [F.when(F.isnan(F.col(f"`{f.name}`")) | (F.abs(F.col(f"`{f.name}`")) == F.lit(float("inf"))), 1)
-             .otherwise(0) for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    while len(terms) > 1:  # a balanced sum keeps the expression shallow
-        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
-    obs = Observation("cleared")
-    total = terms[0] if terms else F.lit(0)
-    return df.observe(obs, F.sum(total).alias("nonfinite_cells")), obs
-
-
-def pruning_decisions(df: DataFrame) -> tuple[list[str], list[str], dict]:
+    floating = [quoted(f.name) for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
+    cells = F.expr(f"filter(array({', '.join(f'double({c})' for c in floating)}), x -> isnan(x) or abs(x) = double('infinity'))")
+    observation = Observation("cleared")
+    return df.observe(observation, F.sum(F.size(cells)).alias("nonfinite_cells")), observation
+
+
+def pruning_decisions(df: DataFrame, profile: dict) -> tuple[list[str], list[str]]:
     """Columns dropped as sparse (more than 40 % missing) and, among the rest,
-    as quasi-constant (one value on at least 99 % of rows), with the profile
-    they were decided from."""
-    profile = column_profile(df)
+    as quasi-constant (one value on at least 99 % of rows).  The last two
+    features always stay."""
     n = profile["rows"]
-    sparse = [c for c, k in profile["missing"].items() if n and k / n > SPARSE_LIMIT]
-    kept = [c for c in df.columns if c not in sparse]
-    quasi = quasi_constant_columns(df, QUASI_CONSTANT_LIMIT, kept, protected=PROTECTED, profile=profile)
-    return sparse, quasi, profile
-
-
-def pruning_report(spark: SparkSession, wide: DataFrame) -> DataFrame:
-    """Per column of the assembled table (cleared and renamed as the build
-    does): missing share and which pruning rule drops it."""
-    df, _ = clear_nonfinite_columns(wide, rename=sanitize_names(wide.columns, case_insensitive=True))
-    checkpoint_root(spark)
-    df = df.checkpoint(eager=True)
-    sparse, quasi, profile = pruning_decisions(df)
+    judged = [c for c in df.columns if c not in LAST_FEATURES]
+    sparse = [c for c in judged if n and profile["missing"][c] / n > SPARSE_LIMIT]
+    kept = [c for c in judged if c not in sparse]
+    return sparse, quasi_constant_columns(df, QUASI_CONSTANT_LIMIT, kept, protected=PROTECTED, profile=profile)
+
+
+def pruning_report(df: DataFrame) -> DataFrame:
+    """Per column of the assembled table: missing share and which pruning rule
+    drops it."""
+    profile = column_profile(df)
+    sparse, quasi = pruning_decisions(df, profile)
     n = profile["rows"]
-    rows = [(c, (profile["missing"][c] / n) if n else None, c in sparse, c in quasi) for c in df.columns]
-    return spark.createDataFrame(rows, "column_name string, null_share double, sparse boolean, quasi_constant boolean")
+    rows = [(c, (profile["missing"][c] / n) if n else None, c in sparse, c in quasi) for c in df.columns if c not in LAST_FEATURES]
+    return df.sparkSession.createDataFrame(rows, "column_name string, null_share double, sparse boolean, quasi_constant boolean")
 
 
 def history_counts(app: DataFrame, children: dict[str, DataFrame]) -> DataFrame:
@@ -221,14 +231,10 @@ def orphan_counts(parent: DataFrame, child: DataFrame, key: str, name: str) -> D
 
 # ---------------------------------------------------------------- jobs
 
-def _raw(spark, base):
-    return {t: read_table(spark, base, t) for t in RAW_TABLES}
-
-
 def cross_ratio_features(spark: SparkSession, base: str) -> DataFrame:
     """The cross ratios per cleaned application, from the bureau,
     approved-loan and instalment aggregates they need."""
-    t = _raw(spark, base)
+    t = read_raw_tables(spark, base)
     app = clean_applications(t["application_train"]).withColumn(
         "CREDIT_TO_ANNUITY_RATIO", safe_divide("AMT_CREDIT", "AMT_ANNUITY"))
     bur = aggregate_segments_wide(t["bureau"], ID, [
@@ -253,33 +259,29 @@ def credit_to_income_exposure(spark: SparkSession, base: str) -> DataFrame:
 
 
 def feature_table_build(spark: SparkSession, base: str, narrow: bool = True, prune: bool = True) -> DataFrame:
-    t = _raw(spark, base)
-    wide = assemble(t)
-    return finish(spark, wide, narrow=narrow, prune=prune)
+    return finish(assemble(read_raw_tables(spark, base)), narrow=narrow, prune=prune)
 
 
 def feature_table_shape(spark: SparkSession, base: str) -> DataFrame:
     """The features that each source gives to the assembled table, before
     sparse and quasi-constant ones are dropped: the input schema to pin for a
     model."""
-    return table_shape(spark, feature_blocks(_raw(spark, base)))
+    return table_shape(spark, feature_blocks(read_raw_tables(spark, base)))
 
 
 def feature_pruning_report(spark: SparkSession, base: str) -> DataFrame:
     """Which columns of the assembled feature table the build keeps, and why
     the others go: the pruning rules applied to the unpruned table."""
-    t = _raw(spark, base)
-    wide = assemble(t)
-    return pruning_report(spark, wide)
+    return pruning_report(assemble(read_raw_tables(spark, base)))
 
 
 def applicant_history_counts(spark: SparkSession, base: str) -> DataFrame:
-    t = _raw(spark, base)
+    t = read_raw_tables(spark, base)
     return history_counts(t["application_train"], t)
 
 
 def orphan_child_rows(spark: SparkSession, base: str) -> DataFrame:
-    t = _raw(spark, base)
+    t = read_raw_tables(spark, base)
     parts = [orphan_counts(t["application_train"], t[c], ID, c) for c in CHILD_TABLES]
     parts.append(orphan_counts(t["bureau"], t["bureau_balance"], "SK_ID_BUREAU", "bureau_balance"))
     out = parts[0]
@@ -295,14 +297,8 @@ def extract_subset(spark: SparkSession, tables: dict[str, DataFrame], n: int, ou
     app = tables["application_train"]
     cut = kth_smallest(app, ID, n)
     kept = app if cut is None else app.where(F.col(ID) <= F.lit(cut))
-    ids = kept.select(ID)
-    parts = {"application_train": kept}
-    for c in CHILD_TABLES:
-        child = tables[c] if cut is None else tables[c].where(F.col(ID) <= F.lit(cut))  # pruned at the scan
-        parts[c] = child.join(ids, ID, "left_semi").select(*tables[c].columns)
-    credits = parts["bureau"].select("SK_ID_BUREAU").where(F.col("SK_ID_BUREAU").isNotNull())
-    parts["bureau_balance"] = (tables["bureau_balance"].join(credits, "SK_ID_BUREAU", "left_semi")
-                               .select(*tables["bureau_balance"].columns))
+    below = {name: df if cut is None or ID not in df.columns else df.where(F.col(ID) <= F.lit(cut)) for name, df in tables.items()}  # pruned at the scan
+    parts = rows_of(kept, below)
     counts = []
     for name in RAW_TABLES:
         path = f"{out_dir}/{name}.parquet"
@@ -316,7 +312,7 @@ def extract_subset(spark: SparkSession, tables: dict[str, DataFrame], n: int, ou
 
 
 def debug_subset(spark: SparkSession, base: str, n: int = 30_000) -> DataFrame:
-    return extract_subset(spark, _raw(spark, base), n, scratch_path(spark, "debug_subset"))
+    return extract_subset(spark, read_raw_tables(spark, base), n, scratch_path(spark, "debug_subset"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB, raw tables as views)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import finite_or_null, ieee_divide, safe_divide
 from riskframe.operators.aggregates import aggregate_segments_long, aggregate_segments_wide
-from riskframe.operators.encoding import fit_one_hot
+from riskframe.operators.encoding import OneHotModel, fit_one_hot
 from riskframe.plans import specs
 from riskframe.sources.tables import read_table
 
@@ -27,6 +29,7 @@ CREDIT_TYPE_SEGMENTS = {
 }
 # Periods, in months, of the recent-credit blocks (a month is 30 days).
 BUREAU_PERIODS = [6, 12]
+CREDIT_CATEGORIES = ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"]
 # Measures averaged over credits with the same history length.
 COHORT_MEASURES = ["AMT_CREDIT_MAX_OVERDUE", "AMT_CREDIT_SUM_OVERDUE", "AMT_CREDIT_SUM",
                    "AMT_CREDIT_SUM_DEBT", "DEBT_PERCENTAGE", "DEBT_CREDIT_DIFF", "STATUS_0", "STATUS_12345"]
@@ -78,21 +81,30 @@ def cohort_means(credits: DataFrame) -> DataFrame:
                  *[finite_or_null(F.avg(m)).alias(f"LL_{m}") for m in COHORT_MEASURES]))
 
 
-def enriched_credits(bureau: DataFrame, bb: DataFrame) -> DataFrame:
+@dataclass
+class CreditState:
+    """What a credit's features take from other credits: the category values
+    that become columns and the means of credits with equal history length."""
+    categories: OneHotModel
+    cohorts: DataFrame
+
+
+def fit_credit_state(bureau: DataFrame, bb: DataFrame) -> CreditState:
+    return CreditState(fit_one_hot(bureau, CREDIT_CATEGORIES), cohort_means(with_status_shares(credit_ratios(bureau), bb)).drop("credits"))
+
+
+def enriched_credits(bureau: DataFrame, bb: DataFrame, state: CreditState) -> DataFrame:
     """Credits with ratios, one-hot categories, status shares and cohort means."""
-    credits = credit_ratios(bureau)
-    model = fit_one_hot(bureau, ["CREDIT_ACTIVE", "CREDIT_CURRENCY", "CREDIT_TYPE"])
-    credits = model.transform(credits, drop_source=False)
-    credits = with_status_shares(credits, bb)
-    cohorts = cohort_means(credits).drop("credits")
-    return credits.join(cohorts, "MONTHS_BALANCE_SIZE", "left")
+    credits = state.categories.transform(credit_ratios(bureau), drop_source=False)
+    return with_status_shares(credits, bb).join(state.cohorts, "MONTHS_BALANCE_SIZE", "left")
 
 
-def bureau_block(bureau: DataFrame, bb: DataFrame) -> DataFrame:
+def bureau_block(bureau: DataFrame, bb: DataFrame, state: CreditState | None = None) -> DataFrame:
     """The bureau features per applicant, all segments in one aggregate:
     overall, active, closed, per credit type and the last 6 and 12 months,
-    plus the latest credit's maximum overdue and two debt-over-credit ratios."""
-    credits = enriched_credits(bureau, bb)
+    plus the latest credit's maximum overdue and two debt-over-credit ratios.
+    Categories and cohorts come from ``state``, or from these credits."""
+    credits = enriched_credits(bureau, bb, state or fit_credit_state(bureau, bb))
     blocks = [("BUREAU_", None, specs.BUREAU_AGG),
               ("BUREAU_ACTIVE_", F.col("CREDIT_ACTIVE") == "Active", specs.BUREAU_ACTIVE_AGG),
               ("BUREAU_CLOSED_", F.col("CREDIT_ACTIVE") == "Closed", specs.BUREAU_CLOSED_AGG)]

@@ -51,7 +51,7 @@ def card_block(cc: DataFrame) -> DataFrame:
     df = with_recent_cards(usage_ratios(cc))
     cols = spec_aggregates(df, specs.CREDIT_CARD_AGG, "CC_")
     for m in CARD_PERIODS:
-        cols += spec_aggregates(df, specs.CREDIT_CARD_TIME_AGG, f"INS_{m}M_", where=F.col(f"_recent_{m}"))
+        cols += spec_aggregates(df, specs.CREDIT_CARD_TIME_AGG, f"INS_{m}M_", where=f"_recent_{m}")
     return df.groupBy(ID).agg(*cols).join(latest_month(cc), ID, "left")
 
 

@@ -108,7 +108,7 @@ def installments_block(pay: DataFrame) -> DataFrame:
     flags = with_recent_loans(payment_flags(pay), RECENT_PERIODS)
     cols = spec_aggregates(flags, specs.INSTALLMENTS_AGG, "INS_")
     for m in RECENT_PERIODS:
-        cols += spec_aggregates(flags, specs.INSTALLMENTS_TIME_AGG, f"INS_{m}M_", where=F.col(f"_recent_{m}"))
+        cols += spec_aggregates(flags, specs.INSTALLMENTS_TIME_AGG, f"INS_{m}M_", where=f"_recent_{m}")
     agg = flags.groupBy(ID).agg(*cols)
     return (agg.join(trends(flags), ID, "left")
             .join(last_loan_stats(flags), ID, "left"))

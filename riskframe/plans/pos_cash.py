@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import flag, safe_divide
 from riskframe.operators.aggregates import aggregate_spec, spec_aggregates
-from riskframe.operators.encoding import fit_one_hot
+from riskframe.operators.encoding import OneHotModel, fit_one_hot
 from riskframe.operators.windows import top_n_per_group
 from riskframe.plans import specs
 from riskframe.sources.tables import read_table
 
 ID = "SK_ID_CURR"
 LOAN = "SK_ID_PREV"
+STATUS_COLUMNS = ["NAME_CONTRACT_STATUS"]
 # Status shares left out of the POS block.
 POS_DROPPED_SHARES = ["POS_NAME_CONTRACT_STATUS_Canceled_MEAN", "POS_NAME_CONTRACT_STATUS_Amortized debt_MEAN",
                       "POS_NAME_CONTRACT_STATUS_XNA_MEAN"]
@@ -71,11 +72,12 @@ def recent_loans_late(pos: DataFrame, order: str = LOAN, n: int = RECENT_LOANS)
     return top.groupBy(ID).agg(F.avg("late_months").alias("LATE_PAYMENT_SUM"))
 
 
-def pos_block(pos: DataFrame) -> DataFrame:
+def pos_block(pos: DataFrame, categories: OneHotModel | None = None) -> DataFrame:
     """POS features per applicant: the spec aggregates with status shares,
-    the per-loan rollups and the late months of the three latest loans."""
+    the per-loan rollups and the late months of the three latest loans.
+    Shares cover the statuses in ``categories``, or those of ``pos``."""
     pos = with_late_flag(pos)
-    model = fit_one_hot(pos, ["NAME_CONTRACT_STATUS"])
+    model = categories or fit_one_hot(pos, STATUS_COLUMNS)
     enc = model.transform(pos, drop_source=False)
     spec = {**specs.POS_CASH_AGG, **{d: ["mean"] for d in model.dummy_names}}
     agg = aggregate_spec(enc, ID, spec, "POS_")

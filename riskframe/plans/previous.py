@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import ieee_divide, null_if, safe_divide
 from riskframe.functions.text import sanitize_names
 from riskframe.operators.aggregates import aggregate_segments_long, aggregate_segments_wide
-from riskframe.operators.encoding import category_values, fit_one_hot
+from riskframe.operators.encoding import OneHotModel, category_values, fit_one_hot
 from riskframe.plans import specs
 from riskframe.sources.tables import read_table
 
@@ -29,7 +29,6 @@ LOAN_TYPE_SEGMENTS = {"Consumer": "Consumer loans", "Cash": "Cash loans"}
 PREVIOUS_PERIODS = [12, 24]
 
 
-
 def approved() -> F.Column:
     return F.col("NAME_CONTRACT_STATUS") == "Approved"
 
@@ -82,18 +81,19 @@ def with_repayment(prev: DataFrame, pay: DataFrame, divide=ieee_divide) -> DataF
     })
 
 
-def previous_block(prev: DataFrame, pay: DataFrame, include_late: bool = False) -> DataFrame:
+def previous_block(prev: DataFrame, pay: DataFrame, include_late: bool = False, categories: OneHotModel | None = None) -> DataFrame:
     """The previous-application features per applicant in one conditional
     aggregate: overall (with category shares), active, approved, refused,
     per loan type and the last 12 and 24 months.  Active and approved loans
     are read with raw day values, as the model was trained on them; the
-    others with cleaned ones.  The late-loan block is optional."""
+    others with cleaned ones.  The late-loan block is optional.  Category
+    shares cover the values in ``categories``, or those of ``prev``."""
     raw_days = {c: f"_raw_{c}" for c in DAY_COLUMNS}
     df = application_ratios(prev).withColumns({v: F.col(k) for k, v in raw_days.items()})
     df = df.withColumn("_raw_DAYS_LAST_DUE_DIFF", F.col("DAYS_LAST_DUE_1ST_VERSION") - F.col("DAYS_LAST_DUE"))
     active = approved() & (F.col("DAYS_LAST_DUE") == DAYS_SENTINEL)
     df = df.withColumn("_active", F.coalesce(active, F.lit(False)))
-    model = fit_one_hot(prev, CATEGORY_COLUMNS)
+    model = categories or fit_one_hot(prev, CATEGORY_COLUMNS)
     df = model.transform(df, drop_source=False)
     df = with_repayment(df, pay)
     df = df.withColumns({c: null_if(c, DAYS_SENTINEL) for c in DAY_COLUMNS})
@@ -170,8 +170,8 @@ def previous_category_shares(spark: SparkSession, base: str) -> DataFrame:
 
 def late_previous_loans(spark: SparkSession, base: str) -> DataFrame:
     """Statistics of earlier loans with at least one instalment paid after
-    its due day (raw day values)."""
-    prev = application_ratios(read_table(spark, base, "previous_application"))
+    its due day."""
+    prev = application_ratios(clean_previous(read_table(spark, base, "previous_application")))
     pay = read_table(spark, base, "installments_payments")
     late_ids = pay.where((F.col("DAYS_ENTRY_PAYMENT") - F.col("DAYS_INSTALMENT")) > 0).select(LOAN)
     late = prev.join(late_ids, LOAN, "left_semi")
@@ -314,9 +314,9 @@ WITH late AS (
 SELECT SK_ID_CURR,
        max(DAYS_DECISION) AS PREV_LATE_DAYS_DECISION_MAX, avg(DAYS_DECISION) AS PREV_LATE_DAYS_DECISION_MEAN,
        min(DAYS_DECISION) AS PREV_LATE_DAYS_DECISION_MIN,
-       max(DAYS_LAST_DUE_1ST_VERSION) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MAX,
-       avg(DAYS_LAST_DUE_1ST_VERSION) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MEAN,
-       min(DAYS_LAST_DUE_1ST_VERSION) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MIN,
+       max(nullif(DAYS_LAST_DUE_1ST_VERSION, 365243)) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MAX,
+       avg(nullif(DAYS_LAST_DUE_1ST_VERSION, 365243)) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MEAN,
+       min(nullif(DAYS_LAST_DUE_1ST_VERSION, 365243)) AS PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MIN,
        min(APPLICATION_CREDIT_DIFF) AS PREV_LATE_APPLICATION_CREDIT_DIFF_MIN,
        {_share("NAME_CONTRACT_TYPE = 'Consumer loans'")} AS PREV_LATE_NAME_CONTRACT_TYPE_Consumer_loans_MEAN,
        {_share("NAME_CONTRACT_TYPE = 'Cash loans'")} AS PREV_LATE_NAME_CONTRACT_TYPE_Cash_loans_MEAN,

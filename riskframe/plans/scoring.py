@@ -1,14 +1,26 @@
-"""Scoring the feature table and replacing the stored predictions."""
+"""Scoring the feature table, storing the scores, and scoring new applications
+with features and a classifier fixed on earlier ones."""
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from riskframe.operators.scoring import score_onnx_model, score_python_model, score_spark_model
-from riskframe.sources.sinks import read_back, replace_table
+from riskframe.functions.numeric import quoted
+from riskframe.operators.scoring import feature_columns, score_onnx_model, score_python_model, score_spark_model
+from riskframe.plans.assembly import assemble, finish, read_raw_tables, rows_of
+from riskframe.plans.drift import CURRENT, REFERENCE, split_by_id
+from riskframe.plans.feature_state import FeatureState, fit_feature_state
+from riskframe.session import checkpoint_root, scratch_path
+from riskframe.sources.sinks import stored
+from riskframe.sources.versions import replace_current, upsert
 
 ID = "SK_ID_CURR"
 TARGET = "TARGET"
+TREES, TREE_DEPTH = 40, 5
 
 
 def score_table(features: DataFrame, model) -> DataFrame:
@@ -21,8 +33,61 @@ def score_table(features: DataFrame, model) -> DataFrame:
     return score_python_model(features, model, ID, target)
 
 
-def score_and_store(spark: SparkSession, features: DataFrame, model, predictions_path: str) -> DataFrame:
+def score_and_store(features: DataFrame, model, predictions_path: str) -> DataFrame:
     """Replace the predictions table at ``predictions_path`` with fresh
     scores and return the stored table."""
-    replace_table(score_table(features, model), predictions_path)
-    return read_back(spark, predictions_path)
+    return replace_current(score_table(features, model), predictions_path)
+
+
+def train_classifier(features: DataFrame) -> PipelineModel:
+    """Fit a random forest on the rows of a feature table whose target is 0 or
+    1.  Missing features take the column's mean; columns without any value
+    are left out.  The fitted pipeline holds its columns and their order."""
+    rows = features.where(F.col(TARGET).isin(0, 1))
+    rows = rows.select(TARGET, *[F.expr(f"double({quoted(c)}) as {quoted(c)}") for c in feature_columns(features, [ID, TARGET])])
+    present = rows.agg(*[F.expr(f"count({quoted(c)}) > 0 as {quoted(c)}") for c in rows.columns]).first().asDict()
+    used = [c for c in rows.columns if c != TARGET and present[c]]
+    filled = [f"filled_{k}" for k in range(len(used))]
+    return Pipeline(stages=[
+        Imputer(inputCols=used, outputCols=filled, strategy="mean"),
+        VectorAssembler(inputCols=filled, outputCol="features"),
+        RandomForestClassifier(labelCol=TARGET, numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=42),
+    ]).fit(rows)
+
+
+def fit_on_earlier(tables: dict[str, DataFrame], path: str) -> None:
+    """Fix features and classifier on earlier applications: fit the feature
+    state and the classifier on the raw tables and save both below ``path``."""
+    spark = tables["application_train"].sparkSession
+    state = fit_feature_state(tables)
+    features = finish(assemble(tables, state), narrow=False)
+    state.features = features.columns
+    state.save(spark, f"{path}/features")
+    train_classifier(features).save(f"{path}/classifier")
+
+
+def score_new(tables: dict[str, DataFrame], path: str, predictions_path: str) -> DataFrame:
+    """Score the applications in the raw tables with the features and the
+    classifier saved below ``path``, and put the scores into the stored
+    predictions in place of older ones of the same applicants.  Returns the new
+    scores, one row per application."""
+    spark = tables["application_train"].sparkSession
+    state = FeatureState.load(spark, f"{path}/features")
+    features = assemble(tables, state)
+    kept = features.select(*[F.expr(f"double({quoted(c)}) as {quoted(c)}") if c not in (ID, TARGET) else c for c in state.features])
+    scores = stored(score_table(kept, PipelineModel.load(f"{path}/classifier")), "new-scores")
+    upsert(scores, predictions_path, ["sk_id_curr"])
+    return scores
+
+
+# ---------------------------------------------------------------- jobs
+
+def score_new_applications(spark: SparkSession, base: str, predictions_path: str | None = None) -> DataFrame:
+    """Take the 70 % of applications with the lowest ids as the earlier ones,
+    fix features and classifier on them, and score all others as new."""
+    raw = read_raw_tables(spark, base)
+    sided = split_by_id(raw["application_train"])
+    earlier, new = (sided.where(F.col("side") == side).drop("side") for side in (REFERENCE, CURRENT))
+    path = scratch_path(spark, "scoring-state")
+    fit_on_earlier(rows_of(earlier, raw), path)
+    return score_new(rows_of(new, raw), path, predictions_path or f"{checkpoint_root(spark)}/predictions")

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from riskframe.session import scratch_path
+
 # Text timestamps keep microseconds, so a table survives a CSV round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -23,3 +25,11 @@ def append_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
 
 def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return spark.read.format(fmt).load(path)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a result that several steps read to a new folder below the
+    checkpoint folder, by columns, and read it back."""
+    path = f"{scratch_path(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

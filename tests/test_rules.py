@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from riskframe.functions.numeric import clip_at_zero, finite_or_null, flag, ieee_divide, safe_divide
 from riskframe.functions.rowwise import age_band, row_excess_kurtosis, row_nan_stats, row_sum_present
 from riskframe.functions.text import clean_name, id_from_text, id_text_reason, sanitize_names
+from riskframe.operators.encoding import apply_label_codes, label_codes
+from riskframe.operators.windows import running_totals
+from riskframe.plans.previous import late_previous_loans
 
 
 def _one(spark, rows, schema, expr):
@@ -96,3 +99,30 @@ def test_name_cleaning_and_collisions():
     assert sanitize_names(["x y", "x_y", "x-y"]) == ["x_y", "x_y_1", "x_y_2"]
     assert sanitize_names(["A b", "a_B"]) == ["A_b", "a_B"]
     assert sanitize_names(["A b", "a_B"], case_insensitive=True) == ["A_b", "a_B_1"]
+
+
+def test_label_codes_of_many_values(spark):
+    """A column with 100,000 values is coded without collecting them."""
+    frame = spark.range(100_000).selectExpr("id", "concat('v', id) as a", "if(id % 2 = 0, 'x', null) as b")
+    codes = label_codes(frame, ["a", "b"], "id")
+    got = apply_label_codes(frame.union(spark.createDataFrame([(100_000, "new", "new")], frame.schema)), codes, ["a", "b"])
+    wrong = got.where("a != if(id < 100000, id, -1) or b != if(id % 2 = 0 and id < 100000, 0, -1)")
+    assert got.columns == frame.columns and got.count() == 100_001 and wrong.count() == 0
+
+
+def test_running_totals_of_hot_groups(spark):
+    rows = [("a", float(k), 1) for k in range(500)] + [("b", v, 2) for v in (float("-inf"), -1e300, 0.0, 250.5, float("inf"))]
+    got = running_totals(spark.createDataFrame(rows, "g string, x double, n long"), "g", "x", ["n"], partitions=40).collect()
+    assert {(r.g, r.x): r.cum_n for r in got} == {**{("a", float(k)): k + 1 for k in range(500)}, **{("b", r[1]): 2 * k for k, r in enumerate(rows[500:], 1)}}
+
+
+def test_late_loans_ignore_the_placeholder_day(spark, tmp_path):
+    # made-up loans, one with the placeholder for "no date"
+    prev = spark.createDataFrame([(1, 9, 365243.0), (2, 9, -50.0), (3, 9, -10.0)], "SK_ID_PREV long, SK_ID_CURR long, DAYS_LAST_DUE_1ST_VERSION double")
+    others = {c: F.lit(-5.0) for c in ("DAYS_FIRST_DRAWING", "DAYS_FIRST_DUE", "DAYS_LAST_DUE", "DAYS_TERMINATION", "DAYS_DECISION", "AMT_APPLICATION",
+                                       "AMT_CREDIT", "AMT_ANNUITY", "AMT_DOWN_PAYMENT", "CNT_PAYMENT")}
+    prev.withColumns(others).withColumn("NAME_CONTRACT_TYPE", F.lit("Cash loans")).write.parquet(f"{tmp_path}/previous_application.parquet")
+    spark.createDataFrame([(1, 3.0, 1.0), (2, 3.0, 1.0), (3, 1.0, 1.0)], "SK_ID_PREV long, DAYS_ENTRY_PAYMENT double, DAYS_INSTALMENT double").write.parquet(
+        f"{tmp_path}/installments_payments.parquet")
+    row = late_previous_loans(spark, str(tmp_path)).first()
+    assert (row.PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MAX, row.PREV_LATE_DAYS_LAST_DUE_1ST_VERSION_MEAN) == (-50.0, -50.0)

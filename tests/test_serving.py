@@ -7,13 +7,16 @@ import os
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 
+from riskframe.operators.scoring import inference_timings
 from riskframe.plans import assembly, monitoring
 from riskframe.plans.scoring import score_and_store, score_table
 from riskframe.sources.tables import read_table
+from riskframe.sources.versions import current_table, replace_current, upsert
 
 
 class StubModel:
@@ -46,9 +49,37 @@ def test_stub_model_scores_have_the_output_columns(spark):
 
 def test_scores_replace_the_stored_table(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="run-scores-"), "predictions")
-    score_and_store(spark, _features(spark), StubModel(), path)
-    again = score_and_store(spark, _features(spark), StubModel(), path)
-    assert again.count() == 3
+    assert current_table(spark, path) is None
+    first = score_and_store(_features(spark), StubModel(), path)
+    score_and_store(_features(spark).where("SK_ID_CURR != 100001"), StubModel(), path)
+    assert current_table(spark, path).count() == 2
+    assert first.count() == 3  # who still reads the old version can go on
+
+
+def test_a_failed_run_leaves_the_old_table(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-scores-"), "predictions")
+    old = replace_current(spark.range(5), path)
+    with pytest.raises(Exception):
+        replace_current(spark.range(9).selectExpr("if(id = 8, raise_error('made-up failure'), id) as id"), path)
+    assert {r.id for r in current_table(spark, path).collect()} == {r.id for r in old.collect()} == set(range(5))
+
+
+def test_upsert_replaces_adds_and_keeps(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-scores-"), "scores")
+    for rows in ([(1, "a"), (2, "b")], [(2, "c"), (3, "d")], []):
+        upsert(spark.createDataFrame(rows, "id int, v string"), path, ["id"])
+    assert {tuple(r) for r in current_table(spark, path).collect()} == {(1, "a"), (2, "c"), (3, "d")}
+
+
+def test_timings_cover_every_row_in_whole_batches(spark):
+    frame = spark.range(1050).selectExpr("id as SK_ID_CURR", "1 + id % 3 as a", "double(null) as b").repartition(3)
+    model = StubModel()
+    model.table = {**model.table, 0.0: (1, 0)}
+    got = {(r.engine, r.batch_size): r for r in inference_timings(frame, {"stub": model}, (10, 400), ["SK_ID_CURR"]).collect()}
+    assert got.keys() == {("stub", 10), ("stub", 400)}
+    for (_, size), r in got.items():
+        assert r.rows == 1050 and 1050 / size <= r.batches <= 1050 / size + 3 and r.mean_batch_ms > 0
+        assert abs(r.rows_per_second * r.batches * r.mean_batch_ms / 1000 - 1050) < 1e-3
 
 
 def test_threshold_boundary_and_labels(spark):
