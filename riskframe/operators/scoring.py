@@ -142,12 +142,11 @@ def inference_timings(df: DataFrame, models: Mapping[str, object], batch_sizes:
     """
     features = feature_columns(df, exclude)
     sizes = sorted(set(batch_sizes))
-    spark = df.sparkSession
-    bc = spark.sparkContext.broadcast(dict(models))
-    ship_package(spark)
+    models = dict(models)  # travels with the tasks
+    ship_package(df.sparkSession)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        predictors = {name: _predictor(model) for name, model in bc.value.items()}
+        predictors = {name: _predictor(model) for name, model in models.items()}
         for predict, kind in predictors.values():
             predict(np.zeros((1, len(features)), kind))
         held = {size: np.empty((0, len(features))) for size in sizes}
