@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -55,12 +56,13 @@ class TokenCache:
 
     Corpora repeat words, so encoding a chunk once and copying its ids is
     several times faster than encoding whole texts.  The first ``limit`` chunks
-    are remembered, which bounds the memory of a worker and has room for all
-    frequent ones; others are encoded wherever they occur.
+    with up to ``letters`` characters in all are remembered, which bounds the
+    memory of a worker and has room for all frequent ones; others are encoded
+    wherever they occur.
     """
 
-    def __init__(self, encode_batch: Callable[[list[str]], Iterable[list[int]]], limit: int = 800_000) -> None:
-        self._encode, self._limit = encode_batch, limit
+    def __init__(self, encode_batch: Callable[[list[str]], Iterable[list[int]]], limit: int = 800_000, letters: int = 20_000_000) -> None:
+        self._encode, self._limit, self._letters = encode_batch, limit, letters
         self._slots = _Slots()
         self._ids = np.empty(1 << 16, np.uint32)
         self._start = np.zeros(1 << 14, np.int64)
@@ -86,7 +88,9 @@ class TokenCache:
         self._ids[self._used:end] = np.concatenate(encoded)
         self._start[first:len(self._slots)] = self._used + np.cumsum(counts) - counts
         self._count[first:len(self._slots)] = counts
-        if len(self._slots) <= self._limit:
+        letters = sum(map(len, fresh))
+        if len(self._slots) <= self._limit and letters <= self._letters:
+            self._letters -= letters
             self._used = end
             fresh.clear()
 
@@ -105,6 +109,32 @@ class TokenCache:
         return self._ids[where], counts
 
 
+def encode_texts(cache: TokenCache, split: Callable[[str], list[str]], texts: Iterable[str | None],
+                 together: int = 100_000) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+    """Chunks, ids and ids per chunk of each text; a missing one is empty.
+    Short texts are encoded together, about so many chunks at a time."""
+    def encoded(group: list[list[str]]) -> Iterator[tuple[list[str], np.ndarray, np.ndarray]]:
+        ids, counts = cache.encode([chunk for chunks in group for chunk in chunks])
+        at = done = 0
+        for chunks in group:
+            own = counts[at:at + len(chunks)]
+            at, begin = at + len(chunks), done
+            done += int(own.sum())
+            yield chunks, ids[begin:done], own
+
+    group: list[list[str]] = []
+    size = 0
+    for text in texts:
+        group.append(split(text or ""))
+        size += len(group[-1])
+        if size >= together:
+            yield from encoded(group)
+            group, size = [], 0
+    yield from encoded(group)
+
+
+#: A word of plain letters, which may follow a space, and the signs that end it.
+_WORD_AND_SIGNS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]{0,16})")
 #: How byte-level vocabularies write bytes: printable ones as they are, the others from code point 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_CHARACTERS = {b: 256 + k for k, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
@@ -115,8 +145,9 @@ def library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     """Encode chunks with a byte-level ``tokenizers`` vocabulary file.  Strings
     of special tokens inside a text are ordinary text.
 
-    A word of plain letters is one unit to the vocabulary's split pattern, so it
-    goes to the merge rules directly, which halves its time."""
+    A word of plain letters is one unit to the vocabulary's split pattern, and so
+    are the signs after it, so both go to the merge rules directly, which takes
+    about half the time."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
@@ -124,14 +155,19 @@ def library_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     tokenizer.encode_special_tokens = True
     merge, lower_case = tokenizer.model.tokenize, tokenizer.normalizer is not None
 
+    @lru_cache(1 << 14)
+    def signs_ids(signs: str) -> list[int]:
+        return [t.id for t in merge(signs)]
+
     def encode(texts: list[str]) -> list[list[int]]:
         out: list[list[int]] = []
         others = []
         for k, text in enumerate(texts):
-            word = text[1:] if text[:1] == " " else text
-            if word.isalpha() and max(word) < "\u0100":
-                written = (word.lower() if lower_case else text).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
-                out.append([t.id for t in merge(written)])
+            if found := _WORD_AND_SIGNS.fullmatch(text):
+                word, signs = found.groups()
+                written = (word.lower() if lower_case else word).encode().decode("latin-1").translate(_BYTE_CHARACTERS)
+                ids = [t.id for t in merge(written)]
+                out.append(ids + signs_ids(signs) if signs else ids)
             else:
                 out.append([])
                 others.append(k)

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from riskframe.llm.common import WHITE, library_cache, read_documents, vocabulary_path
+from riskframe.llm.common import WHITE, encode_texts, library_cache, read_documents, vocabulary_path
 
 MAX_TOKENS = 4096
 #: Cost, in tokens of padding, of ending a window inside a document or a sentence.
@@ -145,9 +145,7 @@ def pack_documents(documents: DataFrame, vocabulary: str, max_tokens: int = MAX_
                     "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = _WORD.findall(text or "")
-                ids, counts = cache.encode(words)
+            for doc_id, (words, ids, counts) in zip(batch.column(0).to_pylist(), encode_texts(cache, _WORD.findall, batch.column(1).to_pylist())):
                 ids = np.append(ids, np.uint32(end_id))
                 stops = np.fromiter((w.endswith(_STOPS) for w in words), bool, len(words))
                 ends = np.cumsum(counts)[stops]

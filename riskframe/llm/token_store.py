@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from riskframe.llm.common import WHITE, library_cache, read_documents, vocabulary_path
+from riskframe.llm.common import WHITE, encode_texts, library_cache, read_documents, vocabulary_path
 from riskframe.session import scratch_path
 
 SCALE_BITS = 20
@@ -156,16 +156,6 @@ def shifted_crc32(crc: int, following: int) -> int:
     return crc
 
 
-def _encoder(vocabulary: str, end_id: int):
-    cache = library_cache(vocabulary)
-
-    def encode(text: str | None) -> np.ndarray:
-        ids, _ = cache.encode(_CHUNK.findall(text or ""))
-        return np.append(ids, np.uint32(end_id))
-
-    return encode
-
-
 def _coded_group(blocks: list[tuple[np.ndarray, list[dict]]]) -> dict:
     """The frequency table of some blocks' ids, and the blocks coded with it."""
     counts = np.bincount(np.concatenate([ids for ids, _ in blocks]))
@@ -202,7 +192,7 @@ def write_store(documents: DataFrame, path: str, vocabulary: str, end_id: int =
     doc_id order (equal ids by text, missing ids first), into a store at
     ``path``.  Other columns are ignored; a missing text counts as empty."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard = _encoder(vocabulary, end_id), TaskContext.get().partitionId()
+        cache, shard = library_cache(vocabulary), TaskContext.get().partitionId()
         blocks: list[tuple[np.ndarray, list[dict]]] = []
         held: list[np.ndarray] = []
         pieces: list[dict] = []
@@ -214,8 +204,8 @@ def write_store(documents: DataFrame, path: str, vocabulary: str, end_id: int =
             return pa.RecordBatch.from_pylist([row], _GROUPS)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text)
+            for doc_id, (_, ids, _) in zip(batch.column(0).to_pylist(), encode_texts(cache, _CHUNK.findall, batch.column(1).to_pylist())):
+                ids = np.append(ids, np.uint32(end_id))
                 done = 0
                 while done < len(ids):
                     part = ids[done:done + room]

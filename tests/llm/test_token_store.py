@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import string
 import zlib
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from riskframe.llm import token_store as ts
-from riskframe.llm.common import TokenCache, library_cache, library_encoder, vocabulary_path
+from riskframe.llm.common import TokenCache, encode_texts, library_cache, library_encoder, vocabulary_path
 from riskframe.session import scratch_path
 
 VOCABULARY = vocabulary_path("byte_bpe_50k.json")
@@ -29,11 +30,11 @@ def plain_ids(text):
 
 
 def test_cached_encoding_equals_the_library_on_random_text():
-    encode = ts._encoder(VOCABULARY, ts.END_ID)
+    encode = lambda text: [*next(encode_texts(library_cache(VOCABULARY), ts._CHUNK.findall, [text]))[1], ts.END_ID]
     rng = random.Random(3)
     for text in [*ODD, *("".join(rng.choices("ab1'! \n\t\xa0 é\x1c\x85.", k=60)) for _ in range(300)),
                  *(" ".join("".join(rng.choices("abtheingÉéßñªœΣс", k=rng.randint(1, 12))) for _ in range(8)) for _ in range(300))]:
-        assert encode(text).tolist() == plain_ids(text), repr(text)
+        assert encode(text) == plain_ids(text), repr(text)
 
 
 def test_cache_beyond_its_limit():
@@ -95,3 +96,13 @@ def test_empty_table(spark):
     path = f"{scratch_path(spark, 'store')}/ids"
     ts.write_store(spark.createDataFrame([], "doc_id long, text string"), path, VOCABULARY)
     assert ts.read_store(spark, path).count() == 0
+
+
+def test_words_with_signs_encode_as_in_whole_texts():
+    """Ids of single chunks, with any signs after a word, and a cache that is full."""
+    texts = ["One, two... three!? (four) é—five, don't stop''", None, "", "x" + "#" * 400, "naïve$$$ ***", "東京は" * 50, "a<|endoftext|>b"]
+    texts += [f"word{a}{b} ßß{b}{a}" for a in string.punctuation for b in string.punctuation]
+    for letters in (0, 100, 10**6):
+        cache = TokenCache(library_encoder(VOCABULARY), letters=letters)
+        got = [ids.tolist() for _, ids, _ in encode_texts(cache, ts._CHUNK.findall, texts * 2, together=50)]
+        assert got == [plain_ids(t)[:-1] for t in texts * 2]
