@@ -15,6 +15,7 @@ All work on texts is in Spark's own functions.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from functools import partial
 from itertools import product
 
@@ -28,7 +29,7 @@ KINDS = ("email", "ip", "card", "phone", "secret")
 _PATTERNS = {
     "email": r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": r"(?:(?<![0-9])|\G)[0-9]++(?:\.[0-9]++){3}",
-    "card": r"[0-9](?:[\x20-]?[0-9])++",
+    "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: A string of 12 or more letters, digits and signs with a digit among them.
@@ -45,18 +46,23 @@ LABELERS = {"format": 0.001, "announced": 0.05, "assigned": 0.1, "mixed": 0.3}
 ROUNDS = 50
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """All matches: array of (start, end, value), in code points.  Splitting at
-    the matches leaves the gaps, whose lengths give the places."""
+def _matches(text: Column, pattern: str, keep: Callable[[Column], Column]) -> Column:
+    """The matches whose value is to be kept: array of (start, end, value), in
+    code points.  Splitting at the matches leaves the gaps, whose lengths give
+    the places.  Only kept matches are gathered on the way, so a text full of
+    others takes time in proportion to its length."""
     values, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
-    def add(found: Column, pair: Column) -> Column:
-        start = F.coalesce(F.try_element_at(found, F.lit(-1))["end"], F.lit(0)) + F.length(pair["gap"])
-        return F.concat(found, F.array(F.struct(start.alias("start"), (start + F.length(pair["value"])).alias("end"), pair["value"].alias("value"))))
+    def add(state: Column, pair: Column) -> Column:
+        start = state["at"] + F.length(pair["gap"])
+        end = start + F.length(pair["value"])
+        match = F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))
+        return F.struct(end.alias("at"), F.when(keep(pair["value"]), F.concat(state["found"], F.array(match))).otherwise(state["found"]).alias("found"))
 
     pairs = F.zip_with(values, F.slice(gaps, 1, F.size(values)), lambda v, g: F.struct(v.alias("value"), g.alias("gap")))
-    return F.when(text.rlike(pattern), F.aggregate(pairs, none, add)).otherwise(none)
+    start = F.struct(F.lit(0).alias("at"), none.alias("found"))
+    return F.when(text.rlike(pattern), F.aggregate(pairs, start, add, lambda state: state["found"])).otherwise(none)
 
 
 def _luhn(digits: Column) -> Column:
@@ -68,8 +74,7 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add) % 10 == 0
 
 
-def _valid(kind: str, match: Column) -> Column:
-    value = match["value"]
+def _valid(kind: str, value: Column) -> Column:
     digits = F.regexp_replace(value, "[^0-9]", "")
     return {"email": F.lit(True), "ip": value.rlike(rf"^{_BYTE_PART}(?:\.{_BYTE_PART}){{3}}$"),
             "card": F.when(F.length(digits).between(14, 19), _luhn(digits)).otherwise(False),
@@ -83,8 +88,8 @@ def _spans(kind: str, found: Column) -> Column:
 def with_pattern_spans(documents: DataFrame) -> DataFrame:
     """Add ``_text`` (a missing text is empty) and ``_base``, the spans (start,
     rank, end, kind) of the four fixed kinds in order of place and kind."""
-    found = documents.withColumn("_text", F.coalesce("text", F.lit(""))).withColumns({f"_{k}": _matches(F.col("_text"), p) for k, p in _PATTERNS.items()})
-    spans = [_spans(k, F.filter(f"_{k}", partial(_valid, k))) for k in _PATTERNS]
+    found = documents.withColumn("_text", F.coalesce("text", F.lit(""))).withColumns({f"_{k}": _matches(F.col("_text"), p, partial(_valid, k)) for k, p in _PATTERNS.items()})
+    spans = [_spans(k, F.col(f"_{k}")) for k in _PATTERNS]
     return found.withColumn("_base", F.array_sort(F.concat(*spans))).drop(*(f"_{k}" for k in _PATTERNS))
 
 
@@ -108,7 +113,7 @@ def _candidates(rows: DataFrame) -> DataFrame:
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), key.alias("key"))
 
     free = lambda m: ~F.exists("_base", lambda b: (b["start"] < m["end"]) & (b["end"] > m["start"]))
-    return rows.withColumn("_found", _matches(F.col("_text"), _CANDIDATE)).withColumn("_candidates", F.transform(F.filter("_found", free), look)).drop("_found")
+    return rows.withColumn("_found", _matches(F.col("_text"), _CANDIDATE, lambda value: F.lit(True))).withColumn("_candidates", F.transform(F.filter("_found", free), look)).drop("_found")
 
 
 def _keys() -> dict[int, tuple[tuple[int, ...], tuple[int, ...]]]:

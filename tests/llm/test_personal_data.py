@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 
 from pyspark.sql import functions as F
 
@@ -42,6 +43,14 @@ def test_pattern_spans_equal_plain_search(spark):
     assert got[2] == "" and got[4] == "email:0:40003" and got[5] == ""
 
 
+def test_a_text_full_of_numbers(spark):
+    """A made-up table of 200,000 numbers with one card number among them."""
+    text = "\n".join(f"{k % 977}\t{k % 89}.5" for k in range(100_000)) + "\n4111 1111 1111 1111\n"
+    begin = time.perf_counter()
+    row = spark.createDataFrame([(text,)], "text string").transform(pd.with_pattern_spans).select(pd._listed("_base")).first()
+    assert row[0] == f"card:{len(text) - 20}:{len(text) - 1}" and time.perf_counter() - begin < 60
+
+
 def test_secrets_are_found_and_ordinary_strings_left(spark):
     rng = random.Random(9)
     hexes = lambda n: "".join(rng.choices("0123456789abcdef", k=n))
