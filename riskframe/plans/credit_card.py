@@ -75,14 +75,19 @@ def card_recent_activity(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("months", F.col("months").cast("int"))
 
 
-def card_summary(spark: SparkSession, base: str) -> DataFrame:
-    df = usage_ratios(read_table(spark, base, "credit_card_balance"))
+def usage_summary(months: DataFrame) -> DataFrame:
+    """Per applicant, the main figures of the card months ``months``."""
+    df = usage_ratios(months)
     spec = {"MONTHS_BALANCE": ["min"], "AMT_BALANCE": ["max"], "AMT_CREDIT_LIMIT_ACTUAL": ["max"],
             "AMT_DRAWINGS_CURRENT": ["sum"], "AMT_PAYMENT_TOTAL_CURRENT": ["var"], "SK_DPD": ["max", "mean"],
             "LATE_PAYMENT": ["sum"], "LIMIT_USE": ["mean"], "PAYMENT_DIV_MIN": ["min"]}
     return df.groupBy(ID).agg(*spec_aggregates(df, spec, "CC_"))
 
 
+def card_summary(spark: SparkSession, base: str) -> DataFrame:
+    return usage_summary(read_table(spark, base, "credit_card_balance"))
+
+
 def credit_card_features(spark: SparkSession, base: str) -> DataFrame:
     return card_block(read_table(spark, base, "credit_card_balance"))
 

@@ -180,14 +180,19 @@ def recent_loan_instalments(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("months", F.col("months").cast("int"))
 
 
-def instalment_summary(spark: SparkSession, base: str) -> DataFrame:
-    flags = _flags(spark, base)
+def payment_summary(pay: DataFrame) -> DataFrame:
+    """Per applicant, the main figures of the payment rows ``pay``."""
+    flags = payment_flags(pay)
     spec = {"SK_ID_PREV": ["nunique", "size"], "DAYS_ENTRY_PAYMENT": ["max"], "AMT_INSTALMENT": ["sum"],
             "AMT_PAYMENT": ["min", "max", "mean"], "DPD": ["max"], "DBD": ["mean"], "PAID_OVER": ["mean"],
             "LATE_PAYMENT": ["sum"], "SIGNIFICANT_LATE_PAYMENT": ["mean"]}
     return flags.groupBy(ID).agg(*spec_aggregates(flags, spec, "INS_"))
 
 
+def instalment_summary(spark: SparkSession, base: str) -> DataFrame:
+    return payment_summary(read_table(spark, base, "installments_payments"))
+
+
 def per_group_user_function(spark: SparkSession, base: str) -> DataFrame:
     return trends_with_user_function(_flags(spark, base))
 

@@ -96,8 +96,9 @@ def pos_recent_loans_late(spark: SparkSession, base: str) -> DataFrame:
     return recent_loans_late(read_table(spark, base, "pos_cash_balance"))
 
 
-def pos_status_shares(spark: SparkSession, base: str) -> DataFrame:
-    pos = with_late_flag(read_table(spark, base, "pos_cash_balance"))
+def status_summary(months: DataFrame) -> DataFrame:
+    """Per applicant, months, days past due and status shares of the loan months ``months``."""
+    pos = with_late_flag(months)
     status = F.col("NAME_CONTRACT_STATUS")
     return pos.groupBy(ID).agg(
         *spec_aggregates(pos, specs.POS_CASH_AGG, "POS_"),
@@ -105,6 +106,10 @@ def pos_status_shares(spark: SparkSession, base: str) -> DataFrame:
         F.avg(F.when(status == "Active", 1.0).otherwise(0.0)).alias("POS_ACTIVE_SHARE"))
 
 
+def pos_status_shares(spark: SparkSession, base: str) -> DataFrame:
+    return status_summary(read_table(spark, base, "pos_cash_balance"))
+
+
 def pos_cash_features(spark: SparkSession, base: str) -> DataFrame:
     return pos_block(read_table(spark, base, "pos_cash_balance"))
 

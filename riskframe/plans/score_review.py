@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.rowwise import age_band
 from riskframe.operators.windows import running_totals
-from riskframe.plans.monitoring import decision
+from riskframe.plans.monitoring import DECISION_THRESHOLD, decision
 from riskframe.sources.tables import read_table
 
 BANDS = 10
@@ -66,6 +66,34 @@ def decision_fairness(spark: SparkSession, base: str) -> DataFrame:
         F.avg(F.when(F.col("outcome") == 1, 1 - F.col("flagged"))).alias("missed_share"))
 
 
+def cheapest_threshold(pred: DataFrame, miss_cost: float = 10.0) -> DataFrame:
+    """The served threshold beside the one at which wrong decisions cost least,
+    where a missed default costs ``miss_cost`` false alarms.  Of equally cheap
+    thresholds the one that flags fewest applicants wins; null flags nobody."""
+    rows = _cumulated(with_outcome(pred))
+
+    def outcome(threshold, flagged, missed, alarms):
+        cost = miss_cost * missed + alarms
+        return F.struct(cost.cast("double").alias("cost"), flagged.alias("flagged"), threshold.alias("threshold"),
+                        missed.alias("missed_defaults"), alarms.alias("false_alarms"))
+
+    below_bad, below_good = F.col("cum_bad") - F.col("bad"), F.col("cum_good") - F.col("good")
+    alarms = F.col("others") - below_good
+    each = outcome(F.col("score"), F.col("defaults") - below_bad + alarms, below_bad, alarms)
+    over = F.col("score") >= DECISION_THRESHOLD
+    total = lambda rows, where=F.lit(True): F.coalesce(F.sum(F.when(where, rows)), F.lit(0))
+    none = F.lit(0).cast("long")
+    served = outcome(F.lit(DECISION_THRESHOLD), total(F.col("bad") + F.col("good"), over), total(F.col("bad"), ~over), total(F.col("good"), over))
+    nobody = outcome(F.lit(None).cast("double"), none, total(F.col("bad")), none)
+    both = rows.agg(served.alias("served"), F.least(F.coalesce(F.min(each), nobody), nobody).alias("best"))
+    policies = F.explode(F.array(*[F.struct(F.lit(p).alias("policy"), F.col(p).alias("is")) for p in ("served", "best")]))
+    return both.select(policies.alias("p")).select("p.policy", *[f"p.is.{c}" for c in ("threshold", "flagged", "missed_defaults", "false_alarms", "cost")])
+
+
+def decision_threshold(spark: SparkSession, base: str) -> DataFrame:
+    return cheapest_threshold(read_table(spark, base, "predictions"))
+
+
 def outdated_decisions(spark: SparkSession, base: str) -> DataFrame:
     """The decision each user last saw for an applicant beside today's."""
     valid = F.col("proba_class_1").between(0, 1)
@@ -103,3 +131,11 @@ p AS (SELECT sk_id_curr, proba_class_1 AS c FROM predictions WHERE proba_class_1
 SELECT user_id, l.sk_id_curr, requested_at AS last_requested_at, proba_class_1 AS served_score, (proba_class_1 >= 0.0913)::INT AS served_decision,
        c AS current_score, (c >= 0.0913)::INT AS current_decision, (proba_class_1 >= 0.0913) IS DISTINCT FROM (c >= 0.0913) AS outdated
 FROM l LEFT JOIN p ON l.sk_id_curr = p.sk_id_curr"""
+
+DECISION_THRESHOLD_SQL = f"""{_SCORED},
+t AS (SELECT 'served' AS policy, 0.0913::DOUBLE AS threshold UNION ALL SELECT DISTINCT 'best', p FROM s UNION ALL SELECT 'best', NULL),
+c AS (SELECT policy, threshold, count(*) FILTER (p >= threshold) AS flagged,
+             count(*) FILTER (s.t = 1 AND (threshold IS NULL OR p < threshold)) AS missed_defaults, count(*) FILTER (s.t = 0 AND p >= threshold) AS false_alarms
+      FROM t LEFT JOIN s ON true GROUP BY ALL)
+SELECT policy, threshold, flagged, missed_defaults, false_alarms, (10 * missed_defaults + false_alarms)::DOUBLE AS cost FROM c
+QUALIFY row_number() OVER (PARTITION BY policy ORDER BY cost, flagged) = 1"""
