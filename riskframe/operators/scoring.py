@@ -41,10 +41,11 @@ def _output(df: DataFrame, id_col: str, target_col: str | None, label, p1) -> Da
 
 
 def score_spark_model(df: DataFrame, model, id_col: str, target_col: str | None = None) -> DataFrame:
-    """Score with a Spark ML model producing ``probability`` and ``prediction``."""
+    """Score with a Spark ML model producing ``probability`` and ``prediction``.
+    A model that was fitted without any default gives everyone 0."""
     from pyspark.ml.functions import vector_to_array
     scored = model.transform(df)
-    p1 = vector_to_array("probability")[1]
+    p1 = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
     return _output(scored, id_col, target_col, F.col("prediction"), p1)
 
 
