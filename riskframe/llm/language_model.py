@@ -74,11 +74,25 @@ class Vocabulary:
     within: np.ndarray
 
 
+def _most_frequent(counts: DataFrame, number: int) -> list:
+    """The ``number`` most frequent words.  A coarse histogram of the counts
+    first leaves out words that can't be among them, as Spark sends the top rows
+    of every partition to the driver."""
+    size = F.floor(F.log2("n") * 16)
+    left = number
+    for r in counts.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():  # at most 16 rows for each doubling
+        left -= r["count"]
+        if left <= 0:
+            counts = counts.where(size >= r["size"])
+            break
+    return counts.orderBy(F.desc("n"), "word").limit(number).collect()
+
+
 def _vocabulary(counts: DataFrame) -> tuple[Vocabulary, DataFrame]:
     """The vocabulary, and per class of endings the log10 of what known words
     share (``known``, to add to a count's log10) and of an unseen word (``unseen``)."""
     total = counts.agg(F.sum("n").alias("tokens"), F.count("*").alias("size")).first()
-    near = counts.orderBy(F.desc("n"), "word").limit(NEAR_WORDS).collect()  # bounded by NEAR_WORDS
+    near = _most_frequent(counts, NEAR_WORDS)
     words = {bytes(r.word): k for k, r in enumerate(near)}
     count = np.array([r.n for r in near], float)
     word_class = np.array([k if k < CLASS_WORDS else _ending(w) for w, k in words.items()], np.int64)
@@ -206,12 +220,23 @@ def _seeded(histograms: np.ndarray, share: np.ndarray) -> StateModel:
     return StateModel(np.full(STATES, 1 / STATES), np.full((STATES, STATES), 0.05 / (STATES - 1)) + np.eye(STATES) * (0.95 - 0.05 / (STATES - 1)), emit)
 
 
+def _seed_texts(texts: DataFrame) -> list[bytes]:
+    """Beginnings of up to ``SEED_TEXTS`` distinct texts, chosen by hash.  Only
+    about twice as many are sorted, whatever the size of the corpus."""
+    hashed = texts.select(F.xxhash64("classes").alias("hash"), F.substring("classes", 1, 2 * STRETCH).alias("begin"))
+    distinct = hashed.agg(F.approx_count_distinct("hash")).first()[0]
+    if distinct > 2 * SEED_TEXTS:
+        hashed = hashed.where(F.col("hash") < int(2**64 * (2 * SEED_TEXTS / distinct)) - 2**63)
+    chosen = hashed.groupBy("hash").agg(F.min("begin").alias("begin")).orderBy("hash").limit(SEED_TEXTS)
+    return [bytes(r.begin) for r in chosen.collect()]
+
+
 def train_states(coded: DataFrame, rounds: int = ROUNDS) -> StateModel:
     """Baum-Welch over the ``classes`` of all rows.  A sample of texts only
     seeds the states; every round sums expected counts over every row."""
     texts = coded.select("classes")
-    seeds = texts.orderBy(F.xxhash64("classes")).select(F.substring("classes", 1, 2 * STRETCH).alias("classes")).limit(SEED_TEXTS).collect()
-    histograms = np.array([np.bincount(np.frombuffer(r.classes, np.uint16), minlength=CLASSES) for r in seeds], float).reshape(len(seeds), CLASSES)
+    seeds = _seed_texts(texts)
+    histograms = np.array([np.bincount(np.frombuffer(begin, np.uint16), minlength=CLASSES) for begin in seeds], float).reshape(len(seeds), CLASSES)
     share = histograms.sum(0) + ADD
     model = _seeded(histograms, share / share.sum())
     names = [f"s{k}" for k in range(STATES)]
@@ -235,11 +260,12 @@ def train_states(coded: DataFrame, rounds: int = ROUNDS) -> StateModel:
             for batch in batches:
                 for data in batch.column(0).to_pylist():
                     classes = np.frombuffer(data, np.uint16)
-                    held += [classes[k:k + STRETCH] for k in range(0, len(classes), STRETCH)]
-                    size += len(classes)
-                    while size > CHUNK:
-                        add()
-                        size = 0
+                    for k in range(0, len(classes), STRETCH):
+                        held.append(classes[k:k + STRETCH])
+                        size += len(held[-1])
+                        if size > CHUNK:
+                            add()
+                            size = 0
             if held:
                 add()
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(total))), *map(pa.array, total.T.copy())], ["row", *names])
