@@ -1,20 +1,23 @@
 """Column profiles that decide pruning and storage types: missing shares,
 the share of the most frequent value, and the narrowest numeric type.
 
-Each profile is one or two distributed aggregates whose result is a single
-schema-sized row, collected to build a small per-column table; no data row
+Each profile is one or two distributed aggregates whose result has the size
+of the schema, collected to build a small per-column table; no data row
 reaches the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, FractionalType, IntegralType, NumericType
 
 from riskframe.functions.numeric import finite_sql, quoted
+from riskframe.session import ship_package
 
 FLOAT32_MAX = 3.4028235e38
 # Integer storage types from narrowest to widest, with their bounds.
@@ -55,22 +58,63 @@ def null_shares(df: DataFrame, columns: Sequence[str] | None = None) -> DataFram
     return df.sparkSession.createDataFrame(rows, "column_name string, null_share double")
 
 
-def column_profile(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 1000) -> dict:
-    """One aggregate pass: row count, missing rows per column, and for each
-    numeric column its minimum, maximum and an approximate median (rank error
-    about n / accuracy)."""
+def _majority(values: np.ndarray) -> tuple:
+    """The only value that can fill more than half of ``values``, and by how
+    many it outnumbers all others (0: no value does)."""
+    middle = np.partition(values, len(values) // 2)[len(values) // 2]
+    return middle.item(), max(0, 2 * int((values == middle).sum()) - len(values))
+
+
+def _profile_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Profile each column of a partition.  Majorities of two batches are one
+    value with both leads, or the one with the greater lead, less the other's."""
+    found: dict[int, list] = {}
+    for batch in batches:
+        for i, column in enumerate(batch.columns):
+            part = found.setdefault(i, [i, 0, 0, None, None, None, 0])
+            part[1] += len(column)
+            part[2] += column.null_count
+            if column.null_count == len(column) or pa.types.is_boolean(column.type):
+                continue
+            values = column.drop_null().to_numpy(zero_copy_only=False)
+            low, high = float(values.min()), float(values.max())
+            part[3], part[4] = (low, high) if part[3] is None else (min(part[3], low), max(part[4], high))
+            value, lead = _majority(values)
+            if value == part[5]:
+                part[6] += lead
+            elif lead > part[6]:
+                part[5], part[6] = value, lead - part[6]
+            else:
+                part[6] -= lead
+    rows = [(*part[:5], None if part[5] is None else repr(part[5] + 0), part[6]) for part in found.values()]  # -0.0 + 0 is 0.0
+    types = [pa.int32(), pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.string(), pa.int64()]
+    if rows:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["slot", "n", "missing", "low", "high", "value", "lead"])
+
+
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> dict:
+    """One pass over the table: row count, missing rows per column, and for each
+    numeric column its minimum, maximum and ``common``, the only value that can
+    fill more than half of its present rows, as text.
+
+    Tables have hundreds of columns, so each partition is profiled by columns,
+    and one row per partition and column is aggregated."""
     fields = [f for f in df.schema.fields if columns is None or f.name in set(columns)]
-    aggs = [F.count(F.lit(1)).alias("_n")]
-    for i, f in enumerate(fields):
-        aggs.append(F.expr(f"count_if({_missing(f)}) as _m{i}"))
-        if isinstance(f.dataType, NumericType):
-            c = _number(f)
-            aggs += [F.expr(e) for e in (f"percentile_approx({c}, 0.5, {accuracy}) as _q{i}", f"min({c}) as _lo{i}", f"max({c}) as _hi{i}")]
-    row = df.agg(*aggs).first()
-    return {"rows": row["_n"],
-            "missing": {f.name: row[f"_m{i}"] for i, f in enumerate(fields)},
-            "median": {f.name: row[f"_q{i}"] for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)},
-            "range": {f.name: (row[f"_lo{i}"], row[f"_hi{i}"]) for i, f in enumerate(fields) if isinstance(f.dataType, NumericType)}}
+    numeric = [isinstance(f.dataType, NumericType) for f in fields]
+    casts = ["bigint" if isinstance(f.dataType, IntegralType) else "double" for f in fields]
+    ship_package(df.sparkSession)
+    parts = df.select(*[F.expr(f"cast({_number(f)} as {cast}) as _{i}" if number else f"if({_missing(f)}, null, true) as _{i}")
+                        for i, (f, number, cast) in enumerate(zip(fields, numeric, casts))]).mapInArrow(
+        _profile_batches, "slot int, n long, missing long, low double, high double, value string, lead long")
+    # A value with more than half of all rows leads by more than all others together.
+    values = parts.groupBy("slot", "value").agg(*[F.expr(e) for e in ("sum(n) as n", "sum(missing) as missing", "min(low) as low", "max(high) as high", "sum(lead) as lead")])
+    rows = {r.slot: r for r in values.groupBy("slot").agg(*[F.expr(e) for e in (
+        "sum(n) as n", "sum(missing) as missing", "min(low) as low", "max(high) as high", "max_by(value, lead) as value")]).collect()}
+    get = lambda i, name, empty=None: getattr(rows[i], name) if i in rows else empty
+    return {"rows": get(0, "n", 0),
+            "missing": {f.name: get(i, "missing", 0) for i, f in enumerate(fields)},
+            "common": {f.name: get(i, "value") for i, f in enumerate(fields) if numeric[i]},
+            "range": {f.name: (get(i, "low"), get(i, "high")) for i, f in enumerate(fields) if numeric[i]}}
 
 
 def storage_type(field, low, high) -> str:
@@ -90,10 +134,9 @@ def quasi_constant_columns(df: DataFrame, threshold: float, columns: Sequence[st
     """Columns whose most frequent value (missing counted as one value)
     covers at least ``threshold`` of the rows, decided exactly.
 
-    A value covering at least half of the rows is the median of the column,
-    so the approximate median (rank error far below the margin) is the only
-    candidate a numeric column can have; text columns take their candidates
-    from ``freqItems``.  One more aggregate counts the candidates exactly."""
+    A numeric column has one candidate, the only value that can fill more than
+    half of its present rows; text columns take their candidates from
+    ``freqItems``.  One more aggregate counts the candidates exactly."""
     cols = [c for c in (columns or df.columns) if c not in set(protected)]
     if not cols:
         return []
@@ -102,19 +145,19 @@ def quasi_constant_columns(df: DataFrame, threshold: float, columns: Sequence[st
     text = [c for c in cols if not isinstance(types[c].dataType, NumericType)]
     candidates: dict[str, list] = {c: [] for c in cols}
     for c in cols:
-        v = profile["median"].get(c)
+        v = profile["common"].get(c)
         if v is not None:
-            candidates[c].append(v)
+            candidates[c].append(F.lit(v).cast(types[c].dataType))
     if text:
         support = max(1e-4, threshold - 0.01)
         freq = df.select(*[F.col(f"`{c}`").alias(f"_{i}") for i, c in enumerate(text)]) \
             .freqItems([f"_{i}" for i in range(len(text))], support).first()
         for i, c in enumerate(text):
-            candidates[c] += [v for v in (freq[f"_{i}_freqItems"] or []) if v is not None]
+            candidates[c] += [F.lit(v) for v in (freq[f"_{i}_freqItems"] or []) if v is not None]
     aggs, slots = [], []
     for i, c in enumerate(cols):
         for j, v in enumerate(candidates[c]):
-            aggs.append(F.count_if(F.col(f"`{c}`") == F.lit(v)).alias(f"_c{i}_{j}"))
+            aggs.append(F.count_if(F.col(f"`{c}`") == v).alias(f"_c{i}_{j}"))
             slots.append((c, f"_c{i}_{j}"))
     hits = df.agg(*aggs).first() if aggs else None
     n = profile["rows"]
