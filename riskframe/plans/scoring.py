@@ -3,14 +3,14 @@ with features and a classifier fixed on earlier ones."""
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.feature import Imputer, VectorAssembler
+import numpy as np
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import quoted
 from riskframe.operators.scoring import feature_columns, score_onnx_model, score_python_model, score_spark_model
+from riskframe.operators.training import classifier_of_columns, feature_sums, grow_forest, means_of, pack_features
 from riskframe.plans.assembly import assemble, finish, read_raw_tables, rows_of
 from riskframe.plans.drift import CURRENT, REFERENCE, split_by_id
 from riskframe.plans.feature_state import FeatureState, fit_feature_state
@@ -43,16 +43,14 @@ def train_classifier(features: DataFrame) -> PipelineModel:
     """Fit a random forest on the rows of a feature table whose target is 0 or
     1.  Missing features take the column's mean; columns without any value
     are left out.  The fitted pipeline holds its columns and their order."""
-    rows = features.where(F.col(TARGET).isin(0, 1))
-    rows = rows.select(TARGET, *[F.expr(f"double({quoted(c)}) as {quoted(c)}") for c in feature_columns(features, [ID, TARGET])])
-    present = rows.agg(*[F.expr(f"count({quoted(c)}) > 0 as {quoted(c)}") for c in rows.columns]).first().asDict()
-    used = [c for c in rows.columns if c != TARGET and present[c]]
-    filled = [f"filled_{k}" for k in range(len(used))]
-    return Pipeline(stages=[
-        Imputer(inputCols=used, outputCols=filled, strategy="mean"),
-        VectorAssembler(inputCols=filled, outputCol="features"),
-        RandomForestClassifier(labelCol=TARGET, numTrees=TREES, maxDepth=TREE_DEPTH, featureSubsetStrategy="onethird", seed=42),
-    ]).fit(rows)
+    names = feature_columns(features, [ID, TARGET])
+    rows = stored(pack_features(features.where(F.col(TARGET).isin(0, 1)), names, [TARGET]), "training-features")
+    return classifier_of_rows(rows, names, means_of(feature_sums(rows, len(names), "0").values(), len(names)))
+
+
+def classifier_of_rows(rows: DataFrame, names: list[str], means: np.ndarray) -> PipelineModel:
+    """Fit the classifier on packed rows, given the names and means of their features."""
+    return classifier_of_columns(rows.sparkSession, names, means, grow_forest(rows, means, TARGET, TREES, TREE_DEPTH))
 
 
 def fit_on_earlier(tables: dict[str, DataFrame], path: str) -> None:
