@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.numeric import quoted
 from riskframe.operators.scoring import feature_columns
+from riskframe.operators.training import feature_sums, filled_features, grow_forest, means_of, pack_features
 from riskframe.operators.windows import running_totals
 from riskframe.plans.assembly import feature_table_build
-from riskframe.plans.scoring import ID, TARGET, score_table, train_classifier
+from riskframe.plans.scoring import ID, TARGET, TREE_DEPTH, TREES, classifier_of_rows, score_table
 from riskframe.session import scratch_path
 from riskframe.sources.sinks import stored
 
@@ -33,32 +35,40 @@ def as_doubles(features: DataFrame) -> DataFrame:
     return features.select(*[F.expr(f"double({quoted(c)}) as {quoted(c)}") if c in numeric else F.expr(quoted(c)) for c in features.columns])
 
 
-def saved_classifier(features: DataFrame, path: str) -> PipelineModel:
-    """Train a classifier, save it to a new folder and load it again.  A model
-    just fitted refers to its training data and session, which can't be sent to
-    tasks; a loaded one doesn't."""
-    train_classifier(features).save(path)
-    return PipelineModel.load(path)
-
-
-def held_out_scores(features: DataFrame, folds: int = FOLDS) -> DataFrame:
-    """Score each applicant whose target is 0 or 1 with a classifier trained on
-    the other folds only: sk_id_curr, fold, proba_class_1 and true_class."""
+def rows_with_folds(features: DataFrame, names: list[str], folds: int = FOLDS) -> DataFrame:
+    """The applicants whose target is 0 or 1, with their fold and packed features, stored once for all classifiers."""
     known = features.where(F.col(TARGET).isin(0, 1))
-    rows = stored(as_doubles(known).join(folds_of_ids(known, folds), ID), "folded-features")
-    models = scratch_path(features.sparkSession, "fold-classifiers")
+    packed = pack_features(known, names, [ID, TARGET])
+    return stored(packed.join(folds_of_ids(known, folds), ID, "left").select(ID, TARGET, "fold", "values"), "folded-features")
 
-    def scored(fold: int) -> DataFrame:
-        inside = F.col("fold") == fold
-        model = saved_classifier(rows.where(~inside).drop("fold"), f"{models}/fold-{fold}")
-        return score_table(rows.where(inside).drop("fold"), model).select("sk_id_curr", F.lit(fold).alias("fold"), "proba_class_1", "true_class")
 
-    present = sorted(r.fold for r in rows.select("fold").distinct().collect())  # at most ``folds`` rows
+def scores_by_fold(rows: DataFrame, sums: dict[int | None, np.ndarray], size: int) -> DataFrame:
+    """Score the applicants of each fold with a forest that was grown on the
+    other folds only, and with feature means of those folds."""
+    present = sorted(fold for fold in sums if fold is not None)
     if len(present) < 2:
         raise ValueError("held-out scores need applicants in two folds or more")
+    forests = scratch_path(rows.sparkSession, "fold-classifiers")
+
+    def scored(fold: int) -> DataFrame:
+        means = means_of([sums[k] for k in present if k != fold], size)
+        path = f"{forests}/fold-{fold}"
+        # A model just fitted refers to its training data and session, which can't be sent to tasks; a loaded one doesn't.
+        grow_forest(rows.where(F.col("fold") != fold), means, TARGET, TREES, TREE_DEPTH).save(path)
+        scores = score_table(filled_features(rows.where(F.col("fold") == fold), means), RandomForestClassificationModel.load(path))
+        return scores.select("sk_id_curr", F.lit(fold).alias("fold"), "proba_class_1", "true_class")
+
     return stored(reduce(DataFrame.union, map(scored, present)), "held-out-scores")
 
 
+def held_out_scores(features: DataFrame, folds: int = FOLDS) -> DataFrame:
+    """Score each applicant whose target is 0 or 1 with a classifier trained on
+    the other folds only: sk_id_curr, fold, proba_class_1 and true_class."""
+    names = feature_columns(features, [ID, TARGET])
+    rows = rows_with_folds(features, names, folds)
+    return scores_by_fold(rows, feature_sums(rows, len(names), "fold"), len(names))
+
+
 def area_by_fold(scores: DataFrame) -> DataFrame:
     """Applicants, defaults and area under the ROC curve of each fold; the area
     is null where a fold has one class only.  Equal scores count half."""
@@ -77,11 +87,15 @@ def train_and_validate(features: DataFrame, path: str, folds: int = FOLDS) -> Da
     The new folder ``path`` gets ``fold_quality`` (see ``area_by_fold``),
     ``classifier``, a pipeline that ``score_table`` takes, and ``columns``, the
     names of its features in order."""
-    scores = held_out_scores(features, folds)
+    names = feature_columns(features, [ID, TARGET])
+    rows = rows_with_folds(features, names, folds)
+    sums = feature_sums(rows, len(names), "fold")
+    scores = scores_by_fold(rows, sums, len(names))
     area_by_fold(scores).coalesce(1).write.parquet(f"{path}/fold_quality")
-    model = saved_classifier(features, f"{path}/classifier")
-    names = list(enumerate(model.stages[0].getInputCols()))
-    features.sparkSession.createDataFrame(names, "position int, feature string").coalesce(1).write.parquet(f"{path}/columns")
+    model = classifier_of_rows(rows, names, means_of(sums.values(), len(names)))
+    model.save(f"{path}/classifier")
+    used = list(enumerate(model.stages[0].getInputCols()))
+    features.sparkSession.createDataFrame(used, "position int, feature string").coalesce(1).write.parquet(f"{path}/columns")
     return scores
 
 
