@@ -39,7 +39,7 @@ def rows_with_folds(features: DataFrame, names: list[str], folds: int = FOLDS) -
     """The applicants whose target is 0 or 1, with their fold and packed features, stored once for all classifiers."""
     known = features.where(F.col(TARGET).isin(0, 1))
     packed = pack_features(known, names, [ID, TARGET])
-    return stored(packed.join(folds_of_ids(known, folds), ID, "left").select(ID, TARGET, "fold", "values"), "folded-features")
+    return stored(packed.join(folds_of_ids(known, folds), ID, "left").select(ID, TARGET, "fold", "values").sortWithinPartitions(ID), "folded-features")
 
 
 def scores_by_fold(rows: DataFrame, sums: dict[int | None, np.ndarray], size: int) -> DataFrame:
