@@ -111,11 +111,17 @@ def feature_blocks(t: dict[str, DataFrame], state: FeatureState | None = None) -
 
 def join_blocks(blocks: dict[str, DataFrame]) -> DataFrame:
     """One row per cleaned application, left-joined to the other blocks, with
-    the cross ratios."""
+    the cross ratios.
+
+    The features of a block pass through the joins as one struct, so no join
+    copies hundreds of columns one by one."""
     df, *others = blocks.values()
-    for block in others:
-        df = df.join(block, ID, "left")
-    return cross_ratios(df)
+    columns = [ID, *[quoted(c) for c in df.columns if c != ID]]
+    for k, block in enumerate(others):
+        features = [quoted(c) for c in block.columns if c != ID]
+        df = df.join(block.select(ID, F.struct(*features).alias(f"_block{k}")), ID, "left")
+        columns += [f"_block{k}.{c}" for c in features]
+    return cross_ratios(df.select(*columns))
 
 
 def assemble(t: dict[str, DataFrame], state: FeatureState | None = None) -> DataFrame:
@@ -166,10 +172,11 @@ def observe_nonfinite(df: DataFrame):
     """Attach an observation counting the infinite or NaN cells of the
     floating columns; it is filled by the first action on the frame, at no
     extra pass."""
-    floating = [quoted(f.name) for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))]
-    cells = F.expr(f"filter(array({', '.join(f'double({c})' for c in floating)}), x -> isnan(x) or abs(x) = double('infinity'))")
+    cells = [f"if(abs({quoted(f.name)}) >= double('infinity'), 1, 0)" for f in df.schema.fields if isinstance(f.dataType, (DoubleType, FloatType))] or ["0"]
+    while len(cells) > 1:  # added in pairs, as one long sum would nest too deeply
+        cells = [f"({' + '.join(cells[k:k + 2])})" for k in range(0, len(cells), 2)]
     observation = Observation("cleared")
-    return df.observe(observation, F.sum(F.size(cells)).alias("nonfinite_cells")), observation
+    return df.withColumn("_cells", F.expr(cells[0])).observe(observation, F.sum("_cells").alias("nonfinite_cells")).drop("_cells"), observation
 
 
 def pruning_decisions(df: DataFrame, profile: dict) -> tuple[list[str], list[str]]:

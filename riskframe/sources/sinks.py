@@ -29,7 +29,10 @@ def read_back(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result that several steps read to a new folder below the
-    checkpoint folder, by columns, and read it back."""
+    checkpoint folder, by columns, and read it back.
+
+    Values are written plainly: a dictionary for each of hundreds of columns
+    takes longer to build than it saves in a table read a few times."""
     path = f"{scratch_path(df.sparkSession, name)}/data"
-    df.write.parquet(path)
+    df.write.option("parquet.enable.dictionary", "false").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -8,6 +8,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows
@@ -19,6 +20,7 @@ from riskframe.operators.selection import kth_smallest
 from riskframe.operators.windows import running_totals
 from riskframe.plans.previous import category_shares_long
 from riskframe.plans import application, assembly, drift, installments, monitoring, previous, profiles
+from riskframe.sources.sinks import stored
 from riskframe.sources.tables import read_table
 
 FOLDERS = ["sf0.01", "odd"]
@@ -319,3 +321,28 @@ def test_cleared_cells_are_counted(spark):
     observed, obs = assembly.observe_nonfinite(df)
     observed.write.format("noop").mode("overwrite").save()
     assert obs.get["nonfinite_cells"] == 3
+
+
+def test_blocks_pass_through_joins_whole(spark):
+    app = spark.createDataFrame([(1.0, 7), (2.0, 8), (3.0, 7), (4.0, None)], "AMT_CREDIT double, SK_ID_CURR long")
+    blocks = {"application": app,
+              "loans": spark.createDataFrame([(7, 5, None), (9, 6, "x")], "SK_ID_CURR long, `A b` int, C string"),
+              "cards": spark.createDataFrame([(0.5, 8)], "D double, SK_ID_CURR long")}
+    wide = assembly.join_blocks(blocks)
+    assert wide.columns == ["SK_ID_CURR", "AMT_CREDIT", "A b", "C", "D"]
+    assert sorted(map(tuple, wide.collect()), key=lambda r: r[1]) == [
+        (7, 1.0, 5, None, None), (8, 2.0, None, None, 0.5), (7, 3.0, 5, None, None), (None, 4.0, None, None, None)]
+    plans, widths = [wide._jdf.queryExecution().optimizedPlan()], []
+    while plans:
+        plan = plans.pop()
+        widths += [plan.output().size()] if plan.nodeName() == "Join" else []
+        plans += [plan.children().apply(k) for k in range(plan.children().size())]
+    assert len(widths) == 2 and max(widths) <= 2 + 2 * 2  # two columns of the application; key and features of each block
+
+
+def test_stored_tables_have_no_dictionaries(spark):
+    kept = stored(spark.range(1000).selectExpr("id % 3 as a", "double(id % 5) as b"), "plain")
+    files = [pq.ParquetFile(f.removeprefix("file://")) for f in kept.inputFiles()]
+    groups = [f.metadata.row_group(k) for f in files for k in range(f.metadata.num_row_groups)]
+    assert groups and not any(g.column(c).has_dictionary_page for g in groups for c in range(2))
+    assert kept.groupBy("a").count().count() == 3 and kept.count() == 1000
